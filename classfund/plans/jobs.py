@@ -14,7 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import lookups, rankings, rollups
+from ..operators import approximate, cleaning, lookups, profiling, rankings, rollups
 from ..tables import load_tables
 
 
@@ -118,3 +118,89 @@ def top_projects_by_amount(spark: SparkSession, root: str, k: int = 10) -> DataF
 
 def donor_city_share(spark: SparkSession, root: str) -> DataFrame:
     return rankings.donor_city_share(load_tables(spark, root))
+
+
+# Profiling -----------------------------------------------------------------
+
+def table_shapes(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.table_shapes(load_tables(spark, root))
+
+
+def profile_columns(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.profile_columns(load_tables(spark, root))
+
+
+def value_counts(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.value_counts(load_tables(spark, root))
+
+
+def repeated_rows_report(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.repeated_rows_report(load_tables(spark, root))
+
+
+def teacher_first_posts_by_day(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.teacher_first_posts_by_day(load_tables(spark, root))
+
+
+def teacher_first_posts_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.teacher_first_posts_by_year(load_tables(spark, root))
+
+
+def teacher_dates_out_of_range(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.teacher_dates_out_of_range(load_tables(spark, root))
+
+
+def schools_missing_lunch(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.schools_missing_lunch(load_tables(spark, root))
+
+
+def states_missing_lunch(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.states_missing_lunch(load_tables(spark, root))
+
+
+def lunch_distribution_by_state(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.lunch_distribution_by_state(load_tables(spark, root))
+
+
+def status_variants(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.status_variants(load_tables(spark, root))
+
+
+# Cleaning ------------------------------------------------------------------
+
+def fill_teacher_nulls(spark: SparkSession, root: str) -> DataFrame:
+    return cleaning.fill_teacher_nulls(load_tables(spark, root))
+
+
+def fill_resource_text_nulls(spark: SparkSession, root: str) -> DataFrame:
+    return cleaning.fill_resource_text_nulls(load_tables(spark, root))
+
+
+def mask_resource_rows(spark: SparkSession, root: str) -> DataFrame:
+    return cleaning.mask_resource_rows(load_tables(spark, root))
+
+
+def impute_lunch_by_county(spark: SparkSession, root: str) -> DataFrame:
+    return cleaning.impute_lunch_by_county(load_tables(spark, root))
+
+
+def orphan_donations(spark: SparkSession, root: str) -> DataFrame:
+    return cleaning.orphan_donations(load_tables(spark, root))
+
+
+def projects_missing_refs(spark: SparkSession, root: str) -> DataFrame:
+    return cleaning.projects_missing_refs(load_tables(spark, root))
+
+
+# Approximate statistics ----------------------------------------------------
+
+def approx_distinct_donors_by_state(spark: SparkSession, root: str) -> DataFrame:
+    return approximate.approx_distinct_donors_by_state(load_tables(spark, root))
+
+
+def approx_donation_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approximate.approx_donation_quantiles(load_tables(spark, root))
+
+
+def approx_profile_distinct(spark: SparkSession, root: str) -> DataFrame:
+    return approximate.approx_profile_distinct(load_tables(spark, root))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from classfund.operators import lookups, rankings, rollups
+from classfund.operators import cleaning, lookups, profiling, rankings, rollups
 from classfund.plans import jobs
 
 from .conftest import assert_same_result, data_root
@@ -34,6 +34,23 @@ CASES = [
     (jobs.top_projects_by_donation_count, rankings.TOP_PROJECTS_BY_DONATION_COUNT_SQL),
     (jobs.top_projects_by_amount, rankings.TOP_PROJECTS_BY_AMOUNT_SQL),
     (jobs.donor_city_share, rankings.DONOR_CITY_SHARE_SQL),
+    (jobs.table_shapes, profiling.TABLE_SHAPES_SQL),
+    (jobs.profile_columns, profiling.PROFILE_COLUMNS_SQL),
+    (jobs.value_counts, profiling.VALUE_COUNTS_SQL),
+    (jobs.repeated_rows_report, profiling.REPEATED_ROWS_REPORT_SQL),
+    (jobs.teacher_first_posts_by_day, profiling.TEACHER_FIRST_POSTS_BY_DAY_SQL),
+    (jobs.teacher_first_posts_by_year, profiling.TEACHER_FIRST_POSTS_BY_YEAR_SQL),
+    (jobs.teacher_dates_out_of_range, profiling.TEACHER_DATES_OUT_OF_RANGE_SQL),
+    (jobs.schools_missing_lunch, profiling.SCHOOLS_MISSING_LUNCH_SQL),
+    (jobs.states_missing_lunch, profiling.STATES_MISSING_LUNCH_SQL),
+    (jobs.lunch_distribution_by_state, profiling.LUNCH_DISTRIBUTION_BY_STATE_SQL),
+    (jobs.status_variants, profiling.STATUS_VARIANTS_SQL),
+    (jobs.fill_teacher_nulls, cleaning.FILL_TEACHER_NULLS_SQL),
+    (jobs.fill_resource_text_nulls, cleaning.FILL_RESOURCE_TEXT_NULLS_SQL),
+    (jobs.mask_resource_rows, cleaning.MASK_RESOURCE_ROWS_SQL),
+    (jobs.impute_lunch_by_county, cleaning.IMPUTE_LUNCH_BY_COUNTY_SQL),
+    (jobs.orphan_donations, cleaning.ORPHAN_DONATIONS_SQL),
+    (jobs.projects_missing_refs, cleaning.PROJECTS_MISSING_REFS_SQL),
 ]
 
 
