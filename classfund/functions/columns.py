@@ -47,7 +47,7 @@ def cast_or_null(c: str | Column, data_type: str) -> Column:
 def strict_iso_date(text: str | Column) -> Column:
     """The date for text that is exactly a valid YYYY-MM-DD date, else null."""
     t = col(text)
-    return F.when(t.rlike(ISO_DATE), F.try_to_date(t, F.lit("yyyy-MM-dd")))
+    return F.when(t.rlike(ISO_DATE), F.try_to_date(t, "yyyy-MM-dd"))
 
 
 def is_blank(text: str | Column) -> Column:
@@ -78,7 +78,7 @@ def text_or_none(c: str | Column) -> Column:
 
 def money_text(c: str | Column) -> Column:
     """An amount with exactly two decimals, 'None' when null."""
-    return F.coalesce(F.format_string("%.2f", col(c).cast("decimal(38,2)")), F.lit(NONE_TEXT))
+    return F.coalesce(col(c).cast("decimal(38,2)").cast("string"), F.lit(NONE_TEXT))
 
 
 def format_timestamp(c: str | Column) -> Column:

@@ -253,6 +253,21 @@ WHERE school_percentage_free_lunch IS NOT NULL AND school_state IS NOT NULL GROU
 """
 
 
+def late_donation_requests(t: Tables, threshold_seconds: int = 3600) -> DataFrame:
+    """Donation requests that arrived more than ``threshold_seconds`` after they were sent."""
+    sent, arrived = F.col("sent_at"), F.col("arrived_at")
+    late = t.donation_requests.where(arrived > sent + F.make_dt_interval(secs=F.lit(threshold_seconds)))
+    return late.select("request_id", "sent_at", "arrived_at",
+                       F.timestamp_diff("SECOND", sent, arrived).alias("delay_seconds"))
+
+
+LATE_DONATION_REQUESTS_SQL = """
+SELECT request_id, sent_at, arrived_at,
+       CAST(floor(date_diff('microsecond', sent_at, arrived_at) / 1000000) AS BIGINT) AS delay_seconds
+FROM donation_requests WHERE arrived_at > sent_at + INTERVAL 3600 SECOND
+"""
+
+
 KNOWN_STATUSES = ["Live", "Fully Funded", "Expired"]
 
 

@@ -14,8 +14,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import approximate, cleaning, lookups, profiling, rankings, rollups
-from ..tables import load_tables
+from ..functions.validation import validate_donation_requests, validate_project_requests
+from ..operators import approximate, cleaning, lookups, profiling, rankings, reports, rollups, writes
+from ..session import fresh_dir
+from ..streaming import requests as streams
+from ..tables import load_tables, read_table
 
 
 # Lookups -------------------------------------------------------------------
@@ -204,3 +207,105 @@ def approx_donation_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_profile_distinct(spark: SparkSession, root: str) -> DataFrame:
     return approximate.approx_profile_distinct(load_tables(spark, root))
+
+
+# Display output ------------------------------------------------------------
+
+def project_labels(spark: SparkSession, root: str) -> DataFrame:
+    return reports.project_labels(load_tables(spark, root))
+
+
+def project_report_lines(spark: SparkSession, root: str, project_id: str = lookups.DEFAULT_PROJECT) -> DataFrame:
+    return reports.project_report_lines(load_tables(spark, root), project_id)
+
+
+def export_status_json(spark: SparkSession, root: str, status: str = lookups.DEFAULT_STATUS,
+                       folder: str | None = None) -> DataFrame:
+    """Writes to ``folder`` (default: a new folder under the shared work root)."""
+    return reports.export_status_json(spark, load_tables(spark, root), folder or fresh_dir(spark, "status-json"),
+                                      status)
+
+
+# Writes --------------------------------------------------------------------
+# Each write targets folders given by the caller; by default a new folder
+# under the shared work root, so the source tables are only ever read.
+
+def apply_project_requests(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Validate project requests, append accepted ones under ``out``/projects; returns them."""
+    out = out or fresh_dir(spark, "project-requests")
+    return writes.apply_project_requests(spark, read_table(spark, root, "project_requests"),
+                                         f"{out}/projects", f"{out}/rejected")
+
+
+def apply_donation_requests(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Validate donation requests, append accepted ones under ``out``/donations; returns them."""
+    out = out or fresh_dir(spark, "donation-requests")
+    return writes.apply_donation_requests(spark, read_table(spark, root, "donation_requests"),
+                                          f"{out}/donations", f"{out}/rejected")
+
+
+def apply_prefix_changes(spark: SparkSession, root: str, snapshot: str | None = None) -> DataFrame:
+    """Write a new teachers snapshot with the prefix requests applied; returns it read back."""
+    snapshot = snapshot or fresh_dir(spark, "teachers-snapshot")
+    t = load_tables(spark, root)
+    writes.apply_prefix_changes(t.teachers, t.prefix_requests, snapshot)
+    return spark.read.parquet(snapshot)
+
+
+def clean_donations(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the validated donations table (and the set-aside orphans); returns it read back."""
+    t = load_tables(spark, root)
+    clean, _ = writes.clean_donations(t.donations, t.projects, out or fresh_dir(spark, "clean-donations"))
+    return spark.read.parquet(clean)
+
+
+def late_donation_requests(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.late_donation_requests(load_tables(spark, root))
+
+
+# Streams -------------------------------------------------------------------
+# Each stream job runs its query until it has caught up with the source,
+# keeping its checkpoint under ``out``, and returns the resulting table.
+# Rerunning with the same ``out`` resumes from the checkpoint.
+
+def stream_donation_requests(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    out = out or fresh_dir(spark, "donation-stream")
+    source = streams.read_request_stream(spark, root, "donation_requests")
+    streams.stream_donation_requests(spark, source, f"{out}/donations", f"{out}/rejected", f"{out}/checkpoints")
+    ids = validate_donation_requests(read_table(spark, root, "donation_requests")).select("request_id", "donation_id")
+    return spark.read.parquet(f"{out}/donations").join(ids, "donation_id").select(
+        "request_id", "donation_id", "project_id", "donor_id", "donation_included_optional_donation",
+        "donation_amount", "donor_cart_sequence", "donation_received_date")
+
+
+def stream_project_requests(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    out = out or fresh_dir(spark, "project-stream")
+    source = streams.read_request_stream(spark, root, "project_requests")
+    streams.stream_project_requests(spark, source, f"{out}/projects", f"{out}/rejected", f"{out}/checkpoints")
+    ids = validate_project_requests(read_table(spark, root, "project_requests")).select("request_id", "project_id")
+    return spark.read.parquet(f"{out}/projects").join(ids, "project_id").select(
+        "request_id", "project_id", "school_id", "teacher_id", "project_type", "project_title", "project_essay",
+        "project_short_description", "project_need_statement", "project_subject_category_tree",
+        "project_subject_subcategory_tree", "project_grade_level_category", "project_resource_category",
+        "project_cost", "project_posted_date", "project_expiration_date", "project_current_status")
+
+
+def stream_project_totals(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    out = out or fresh_dir(spark, "project-totals-stream")
+    source = streams.read_request_stream(spark, root, "donation_requests")
+    streams.stream_project_totals(spark, source, f"{out}/totals", f"{out}/checkpoint")
+    return streams.read_upsert_log(spark, f"{out}/totals", ["project_id"])
+
+
+def stream_hourly_donations(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    out = out or fresh_dir(spark, "hourly-stream")
+    source = streams.read_request_stream(spark, root, "donation_requests")
+    streams.stream_hourly_donations(spark, source, f"{out}/hours", f"{out}/checkpoint")
+    return streams.read_upsert_log(spark, f"{out}/hours", ["hour_start"])
+
+
+def stream_prefix_changes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    out = out or fresh_dir(spark, "prefix-stream")
+    source = streams.read_request_stream(spark, root, "prefix_requests")
+    streams.stream_prefix_changes(spark, source, f"{out}/latest", f"{out}/checkpoint")
+    return streams.teachers_with_streamed_prefixes(spark, read_table(spark, root, "teachers"), f"{out}/latest")

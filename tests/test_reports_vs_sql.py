@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from classfund.operators import cleaning, lookups, profiling, rankings, rollups
+from classfund.operators import cleaning, lookups, profiling, rankings, reports, rollups
 from classfund.plans import jobs
 
 from .conftest import assert_same_result, data_root
@@ -59,3 +59,23 @@ CASES = [
 def test_report_matches_sql(spark, job, sql, data_set):
     root = data_root(data_set)
     assert_same_result(job(spark, root), root, sql)
+
+
+@pytest.mark.parametrize("data_set", ["sf0.01", "odd"])
+def test_display_output(spark, data_set):
+    root = data_root(data_set)
+    assert_same_result(jobs.project_labels(spark, root), root, reports.PROJECT_LABELS_SQL)
+    assert_same_result(jobs.project_report_lines(spark, root), root, reports.PROJECT_REPORT_LINES_SQL)
+
+
+def test_report_lines_of_unknown_project_are_empty(spark):
+    assert jobs.project_report_lines(spark, data_root("sf0.01"), "no-such-project").count() == 0
+
+
+@pytest.mark.parametrize("data_set", ["sf0.01", "odd"])
+def test_status_json_round_trip(spark, data_set, tmp_path):
+    root = data_root(data_set)
+    out = jobs.export_status_json(spark, root, folder=str(tmp_path / "json"))
+    assert_same_result(out, root, reports.EXPORT_STATUS_JSON_SQL)
+    lines = [r.json for r in out.collect()]
+    assert all("\n" not in line and line.startswith('{"project_id":') for line in lines)
