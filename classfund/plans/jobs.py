@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..functions.validation import validate_donation_requests, validate_project_requests
 from ..operators import approximate, cleaning, lookups, profiling, rankings, reports, rollups, writes
 from ..session import fresh_dir
+from ..sources import exports
 from ..streaming import requests as streams
 from ..tables import load_tables, read_table
 
@@ -263,6 +264,39 @@ def late_donation_requests(spark: SparkSession, root: str) -> DataFrame:
     return profiling.late_donation_requests(load_tables(spark, root))
 
 
+# Raw CSV exports -----------------------------------------------------------
+
+def _ingest(spark: SparkSession, root: str, parse, columns: list[str], name: str, out: str | None) -> DataFrame:
+    typed, _ = exports.ingest_export(parse(read_table(spark, root, "export_lines")), columns,
+                                     out or fresh_dir(spark, name))
+    return spark.read.parquet(typed).select("file_name", "line_number", *columns)
+
+
+def ingest_school_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Parse the schools export into typed rows (written with the rejects); returns the typed rows."""
+    return _ingest(spark, root, exports.ingest_schools, exports.SCHOOL_COLUMNS, "schools-export", out)
+
+
+def ingest_donor_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _ingest(spark, root, exports.ingest_donors, exports.DONOR_COLUMNS, "donors-export", out)
+
+
+def ingest_teacher_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _ingest(spark, root, exports.ingest_teachers, exports.TEACHER_COLUMNS, "teachers-export", out)
+
+
+def export_rejects(spark: SparkSession, root: str) -> DataFrame:
+    return exports.export_rejects(read_table(spark, root, "export_lines"))
+
+
+def export_inferred_schema(spark: SparkSession, root: str) -> DataFrame:
+    return exports.inferred_schema(read_table(spark, root, "export_lines"))
+
+
+def read_export_permissive(spark: SparkSession, root: str) -> DataFrame:
+    return exports.read_permissive_schools(read_table(spark, root, "export_lines"))
+
+
 # Streams -------------------------------------------------------------------
 # Each stream job runs its query until it has caught up with the source,
 # keeping its checkpoint under ``out``, and returns the resulting table.
