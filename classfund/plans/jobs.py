@@ -15,7 +15,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.validation import validate_donation_requests, validate_project_requests
-from ..operators import approximate, cleaning, lookups, profiling, rankings, reports, rollups, writes
+from ..operators import (approximate, cleaning, clustering, features, funding, lookups, profiling, rankings,
+                         reports, rollups, writes)
 from ..session import fresh_dir
 from ..sources import exports
 from ..streaming import requests as streams
@@ -264,6 +265,60 @@ def late_donation_requests(spark: SparkSession, root: str) -> DataFrame:
     return profiling.late_donation_requests(load_tables(spark, root))
 
 
+# Models --------------------------------------------------------------------
+
+def index_categories(spark: SparkSession, root: str) -> DataFrame:
+    return features.index_categories(load_tables(spark, root))
+
+
+def one_hot_categories(spark: SparkSession, root: str) -> DataFrame:
+    return features.one_hot_categories(load_tables(spark, root))
+
+
+def cluster_projects(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
+    return clustering.cluster_projects(load_tables(spark, root), k)
+
+
+def silhouette_by_grade(spark: SparkSession, root: str) -> DataFrame:
+    return clustering.silhouette_by_grade(load_tables(spark, root))
+
+
+def select_cluster_count(spark: SparkSession, root: str) -> DataFrame:
+    return clustering.select_cluster_count(load_tables(spark, root))
+
+
+def find_similar(spark: SparkSession, root: str, project_id: str = lookups.DEFAULT_PROJECT,
+                 k: int | None = None) -> DataFrame:
+    return clustering.find_similar(load_tables(spark, root), project_id, k)
+
+
+def funding_training_set(spark: SparkSession, root: str) -> DataFrame:
+    return funding.funding_training_set(load_tables(spark, root))
+
+
+def funding_features(spark: SparkSession, root: str) -> DataFrame:
+    return funding.funding_features(load_tables(spark, root))
+
+
+def train_funding_model(spark: SparkSession, root: str) -> DataFrame:
+    """The fitted model's intercept and 13 coefficients."""
+    return funding.train_funding_model(load_tables(spark, root)).coefficients(spark)
+
+
+def predict_percentage(spark: SparkSession, root: str, project_id: str | None = None) -> DataFrame:
+    """Train once on the closed projects, then score every project (or one)."""
+    t = load_tables(spark, root)
+    return funding.predict_percentage(t, funding.train_funding_model(t), project_id)
+
+
+def save_and_score_funding_model(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Train, save model and encoding to ``folder``, reload without retraining and score every project."""
+    t = load_tables(spark, root)
+    folder = folder or fresh_dir(spark, "funding-model")
+    funding.train_funding_model(t).save(folder)
+    return funding.predict_percentage(t, funding.FundingModel.load(spark, folder))
+
+
 # Raw CSV exports -----------------------------------------------------------
 
 def _ingest(spark: SparkSession, root: str, parse, columns: list[str], name: str, out: str | None) -> DataFrame:
