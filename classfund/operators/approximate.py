@@ -1,30 +1,38 @@
 """Approximate statistics for quick looks at full scale: distinct donors per
 state, donation quantiles per year, and distinct values of every column.
 
-Each uses a mergeable sketch (HyperLogLog++ for distinct counts, a
-Greenwald-Khanna summary for quantiles) that Spark builds per task and
-merges, so only small sketches cross the shuffle however skewed the keys.
-The error bounds are parameters.
+Each uses a mergeable sketch (an Apache DataSketches HLL for distinct
+counts, a Greenwald-Khanna summary for quantiles) that Spark builds per
+task and merges, so only small sketches cross the shuffle however skewed
+the keys. The error bounds are parameters.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..schemas import DOMAIN_TABLES
 from ..tables import Tables, one_per
 
-# Relative standard deviation of the distinct-count sketches: keeps every
-# estimate well within 5% of the exact count.
-DISTINCT_RSD = 0.01
+# log2 of the HLL sketch size: 2^14 buckets give a relative standard error
+# of about 0.8%, so 5% is over six standard errors. The sketch is an object
+# buffer of a few kilobytes, cheap to build and merge for many columns at
+# once (the fixed-width HyperLogLog++ buffer made one wide aggregation
+# compile and run far slower).
+SKETCH_LG_K = 14
 # Rank accuracy of the quantile summaries: 1 / accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_donors_by_state(t: Tables, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct(column: str, lg_k: int = SKETCH_LG_K) -> Column:
+    """Estimated number of distinct non-null values; values compare by their text."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(column).cast("string"), lg_k)).cast("double")
+
+
+def approx_distinct_donors_by_state(t: Tables, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Estimated distinct donors of each school state's projects.
 
     Donations are placed in states through project -> school; copies of a
@@ -35,7 +43,7 @@ def approx_distinct_donors_by_state(t: Tables, rsd: float = DISTINCT_RSD) -> Dat
         "project_id", "school_state")
     placed = t.donations.select("project_id", "donor_id").join(states, "project_id")
     return placed.groupBy("school_state").agg(
-        F.approx_count_distinct("donor_id", rsd).cast("double").alias("donors_estimate"))
+        approx_distinct("donor_id", lg_k).alias("donors_estimate"))
 
 
 APPROX_DONATION_QUANTILES = [0.5, 0.9, 0.99]
@@ -56,7 +64,7 @@ def approx_donation_quantiles(t: Tables, accuracy: int = QUANTILE_ACCURACY) -> D
     )
 
 
-def approx_profile_distinct(t: Tables, tables: tuple[str, ...] = DOMAIN_TABLES, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_profile_distinct(t: Tables, tables: tuple[str, ...] = DOMAIN_TABLES, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Exact rows and nulls, estimated distinct non-null values, for every column of each table.
 
     One aggregation per table computes all of its columns in a single scan.
@@ -67,7 +75,7 @@ def approx_profile_distinct(t: Tables, tables: tuple[str, ...] = DOMAIN_TABLES,
         per_column = F.array(*[
             F.struct(F.lit(c).alias("column_name"),
                      F.count_if(F.col(c).isNull()).alias("nulls"),
-                     F.approx_count_distinct(c, rsd).cast("double").alias("distinct_estimate"))
+                     approx_distinct(c, lg_k).alias("distinct_estimate"))
             for c in df.columns])
         parts.append(
             df.agg(F.count(F.lit(1)).alias("rows"), per_column.alias("_cols"))
