@@ -18,6 +18,7 @@ of all pairs of points.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
@@ -132,18 +133,25 @@ def silhouette_by_grade(t: Tables) -> DataFrame:
     return t.spark.createDataFrame([(points, clusters, score)], "projects bigint, clusters int, silhouette double")
 
 
-def score_cluster_counts(t: Tables, ks: range = range(2, 10), seed: int = 1):
-    """For each k: (k, non-empty clusters, silhouette, fitted clustering), over one cached tuple table."""
+def score_cluster_counts(t: Tables, ks: range = range(2, 10), seed: int = 1, parallelism: int | None = None):
+    """For each k: (k, non-empty clusters, silhouette, fitted clustering), over one cached tuple table.
+
+    The fits are independent, so they are submitted from a small thread
+    pool, as MLlib's tuning estimators do with their ``parallelism``
+    setting; each fit is itself a distributed job.
+    """
     tuples = weighted_tuples(category_points(t), POINT).cache()
+
+    def score(k: int):
+        clustering = fit_clusters(tuples, POINT, k, seed)
+        _, clusters, value = silhouette(tuples, POINT, clustering.assign())
+        return k, clusters, value, clustering
+
     try:
-        scored = []
-        for k in ks:
-            clustering = fit_clusters(tuples, POINT, k, seed)
-            _, clusters, score = silhouette(tuples, POINT, clustering.assign())
-            scored.append((k, clusters, score, clustering))
+        with ThreadPoolExecutor(max_workers=parallelism or len(ks)) as pool:
+            return list(pool.map(score, ks))
     finally:
         tuples.unpersist()
-    return scored
 
 
 def select_cluster_count(t: Tables, ks: range = range(2, 10), seed: int = 1) -> DataFrame:

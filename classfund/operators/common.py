@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import ensure_checkpoint_dir
 from ..tables import one_per
 
 TOTAL = "decimal(28,2)"
@@ -65,6 +66,7 @@ def rank_within(df: DataFrame, groups: list[str], order: list[Column], rank_name
     positioned = sorted_rows.withColumn("_part", F.spark_partition_id()).withColumn(
         "_pos", F.monotonically_increasing_id())
     if checkpoint:
+        ensure_checkpoint_dir(df.sparkSession)
         positioned = positioned.checkpoint(eager=True)
     starts = (
         positioned.groupBy("_part", *groups)

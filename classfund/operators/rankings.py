@@ -8,7 +8,7 @@ Spark merges into ``k`` rows; only those rows are joined to titles.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..tables import Tables, one_per
@@ -122,10 +122,14 @@ def _known_project_totals(t: Tables) -> DataFrame:
 
 
 def _with_titles(t: Tables, top: DataFrame, *columns: str) -> DataFrame:
-    # ``top`` holds at most k rows, so broadcasting it is bounded by k.
-    titles = t.projects.select("project_id", *columns).join(F.broadcast(top.select("project_id")),
-                                                             "project_id", "left_semi")
-    return top.join(one_per(titles, "project_id"), "project_id")
+    """Attach project columns to the top-k rows.
+
+    ``top`` holds at most k rows, so it is broadcast (a bound of k) and the
+    projects scan streams past it without a shuffle; ``top`` is used once,
+    so the aggregation under it runs once.
+    """
+    joined = t.projects.select("project_id", *columns).join(F.broadcast(top), "project_id")
+    return one_per(joined, "project_id")
 
 
 def top_projects_by_donation_count(t: Tables, k: int = 10) -> DataFrame:
@@ -167,16 +171,18 @@ FROM t JOIN p USING (project_id) ORDER BY rank LIMIT 10
 def donor_city_share(t: Tables) -> DataFrame:
     """Donors per state and city, and each city's share of its state's donors.
 
-    The state window runs over (state, city) counts, not over donors, so its
-    groups are bounded by the number of cities in a state.
+    State totals are an aggregation of the per-city counts joined back on the
+    state, so a state holding most donors is still combined map-side.
     """
     per_city = (
         t.donors.where(F.col("donor_state").isNotNull() & F.col("donor_city").isNotNull())
         .groupBy("donor_state", "donor_city")
         .agg(F.count_distinct("donor_id").alias("donors"))
     )
-    state_total = F.sum("donors").over(Window.partitionBy("donor_state"))
-    return per_city.withColumn("share", F.col("donors").cast("double") / state_total.cast("double"))
+    per_state = per_city.groupBy("donor_state").agg(F.sum("donors").alias("_state_donors"))
+    return per_city.join(per_state, "donor_state").select(
+        "donor_state", "donor_city", "donors",
+        (F.col("donors").cast("double") / F.col("_state_donors").cast("double")).alias("share"))
 
 
 DONOR_CITY_SHARE_SQL = """

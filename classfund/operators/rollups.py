@@ -98,34 +98,30 @@ FROM s LEFT JOIN g USING (school_id)
 """
 
 
-def _project_states(t: Tables) -> DataFrame:
-    """project_id -> school_state for projects whose school is known and has a state."""
-    schools = one_per(t.schools.where(F.col("school_state").isNotNull())
-                      .select("school_id", "school_state"), "school_id")
-    projects = t.projects.select("project_id", "school_id")
-    return projects.join(schools, "school_id").select("project_id", "school_state")
-
-
 def state_funding_summary(t: Tables) -> DataFrame:
-    """Per school state: schools, projects, cost requested, money donated, distinct donors."""
+    """Per school state: schools, projects, cost requested, money donated, distinct donors.
+
+    Donations go through one pipeline: one row per donation id, then one row
+    per (project, donor) pair with its amount, placed in states through the
+    project -> state map; money and distinct donors come from the same rows.
+    """
     schools = one_per(t.schools.where(F.col("school_state").isNotNull())
                       .select("school_id", "school_state"), "school_id")
     school_counts = schools.groupBy("school_state").agg(F.count(F.lit(1)).alias("schools"))
-    projects = (
-        _projects_with_totals(t, "school_id", "project_cost")
+    placed_projects = one_per(t.projects.select("project_id", "school_id", "project_cost"), "project_id") \
         .join(schools, "school_id")
-        .groupBy("school_state")
-        .agg(F.count(F.lit(1)).alias("projects"), F.sum("project_cost").alias("total_cost"),
-             F.sum("total_donated").alias("total_donated"))
+    projects = placed_projects.groupBy("school_state").agg(
+        F.count(F.lit(1)).alias("projects"), F.sum("project_cost").alias("total_cost"))
+    pairs = (
+        distinct_donations(t.donations, "project_id", "donor_id", "donation_amount")
+        .groupBy("project_id", "donor_id").agg(F.sum("donation_amount").alias("amount"))
     )
-    # Distinct donors: reduce donations to distinct (project, donor) pairs
-    # first, place the pairs in states, then count distinct donors per state.
-    pairs = t.donations.where(F.col("donor_id").isNotNull()).select("project_id", "donor_id").distinct()
-    donors = (
-        pairs.join(_project_states(t), "project_id")
-        .groupBy("school_state").agg(F.count_distinct("donor_id").alias("donors"))
+    gifts = (
+        pairs.join(placed_projects.select("project_id", "school_state"), "project_id")
+        .groupBy("school_state")
+        .agg(F.sum("amount").alias("total_donated"), F.count_distinct("donor_id").alias("donors"))
     )
-    return school_counts.join(projects, "school_state", "left").join(donors, "school_state", "left").select(
+    return school_counts.join(projects, "school_state", "left").join(gifts, "school_state", "left").select(
         "school_state", "schools",
         F.coalesce("projects", F.lit(0).cast("bigint")).alias("projects"),
         F.coalesce(F.col("total_cost").cast(TOTAL), _zero()).alias("total_cost"),

@@ -63,6 +63,12 @@ def work_root(spark: SparkSession) -> str:
     return folder
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make ``DataFrame.checkpoint`` usable: register the shared work folder if none is set."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{work_root(spark)}/checkpoints")
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, uniquely named folder path under the work root (not yet created)."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex}"
