@@ -26,6 +26,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from ..tables import Tables
 from .features import CATEGORY_CODES, categorised_projects, fit_category_indexer
 
@@ -117,11 +118,7 @@ def silhouette(tuples: DataFrame, dims: list[str], cluster: Column) -> tuple[int
 def cluster_projects(t: Tables, k: int = 4, seed: int = 1) -> DataFrame:
     """Each categorised project's cluster (0 to k - 1) in a stable k-means partition."""
     points = category_points(t)
-    tuples = weighted_tuples(points, POINT).cache()
-    try:
-        clustering = fit_clusters(tuples, POINT, k, seed)
-    finally:
-        tuples.unpersist()
+    clustering = fit_clusters(materialize(weighted_tuples(points, POINT)), POINT, k, seed)
     return points.select("project_id", clustering.assign().alias("cluster"))
 
 
@@ -134,24 +131,21 @@ def silhouette_by_grade(t: Tables) -> DataFrame:
 
 
 def score_cluster_counts(t: Tables, ks: range = range(2, 10), seed: int = 1, parallelism: int | None = None):
-    """For each k: (k, non-empty clusters, silhouette, fitted clustering), over one cached tuple table.
+    """For each k: (k, non-empty clusters, silhouette, fitted clustering), over one materialized tuple table.
 
     The fits are independent, so they are submitted from a small thread
     pool, as MLlib's tuning estimators do with their ``parallelism``
     setting; each fit is itself a distributed job.
     """
-    tuples = weighted_tuples(category_points(t), POINT).cache()
+    tuples = materialize(weighted_tuples(category_points(t), POINT))
 
     def score(k: int):
         clustering = fit_clusters(tuples, POINT, k, seed)
         _, clusters, value = silhouette(tuples, POINT, clustering.assign())
         return k, clusters, value, clustering
 
-    try:
-        with ThreadPoolExecutor(max_workers=parallelism or len(ks)) as pool:
-            return list(pool.map(score, ks))
-    finally:
-        tuples.unpersist()
+    with ThreadPoolExecutor(max_workers=parallelism or len(ks)) as pool:
+        return list(pool.map(score, ks))
 
 
 def select_cluster_count(t: Tables, ks: range = range(2, 10), seed: int = 1) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import percentage_funded
+from ..session import materialize
 from ..tables import Tables, one_per
 from .common import donation_totals
 from .features import FrequencyCodes
@@ -141,7 +142,7 @@ def assemble(encoded: DataFrame) -> DataFrame:
 
 def funding_features(t: Tables) -> DataFrame:
     """Each training row as its 13-number feature vector and label."""
-    training = funding_training_set(t)
+    training = materialize(funding_training_set(t))
     encoded = assemble(FundingEncoding.fit(training).transform(training))
     return encoded.select("project_id", vector_to_array("features").alias("features"),
                           F.col("percentage_funded").alias("label"))
@@ -176,15 +177,12 @@ def train_funding_model(t: Tables) -> FundingModel:
     Codes and fill-in means come from all training rows, as in
     :func:`funding_features`; the regression uses the rows with a label.
     """
-    training = funding_training_set(t).cache()
-    try:
-        encoding = FundingEncoding.fit(training)
-        data = assemble(encoding.transform(training.where(F.col("percentage_funded").isNotNull()))).select(
-            "features", F.col("percentage_funded").alias("label"))
-        regression = LinearRegression(maxIter=MAX_ITER, regParam=REG_PARAM, elasticNetParam=ELASTIC_NET,
-                                      featuresCol="features", labelCol="label").fit(data)
-    finally:
-        training.unpersist()
+    training = materialize(funding_training_set(t))
+    encoding = FundingEncoding.fit(training)
+    data = materialize(assemble(encoding.transform(training.where(F.col("percentage_funded").isNotNull())))
+                       .select("features", F.col("percentage_funded").alias("label")))
+    regression = LinearRegression(maxIter=MAX_ITER, regParam=REG_PARAM, elasticNetParam=ELASTIC_NET,
+                                  featuresCol="features", labelCol="label").fit(data)
     return FundingModel(encoding, regression)
 
 

@@ -12,7 +12,7 @@ import logging
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
@@ -69,6 +69,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(f"{work_root(spark)}/checkpoints")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and continue from there.
+
+    Used for inputs that iterative work reads many times (model training
+    rows, k-means tuples). Unlike ``cache()``, the result keeps the partition
+    count adaptive execution chose, survives the loss of an executor without
+    recomputing, and cuts the lineage.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, uniquely named folder path under the work root (not yet created)."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex}"
