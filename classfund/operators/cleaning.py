@@ -125,6 +125,33 @@ WHERE NOT EXISTS (SELECT 1 FROM projects p WHERE p.project_id = d.project_id)
 """
 
 
+def donations_before_posting(t: Tables) -> DataFrame:
+    """Donations received on a day before their project was posted, and how many days early.
+
+    A gift cannot precede its project, so these rows point at a wrong
+    posting or receipt date. One row per distinct donation of a known
+    project with both dates present.
+    """
+    gifts = one_per(t.donations.where(F.col("donation_received_date").isNotNull())
+                    .select("donation_id", "project_id", "donation_received_date"), "donation_id")
+    posted = one_per(t.projects.where(F.col("project_posted_date").isNotNull())
+                     .select("project_id", "project_posted_date"), "project_id")
+    received_day = F.to_date("donation_received_date")
+    return gifts.join(posted, "project_id").where(received_day < F.col("project_posted_date")).select(
+        "donation_id", "project_id", "donation_received_date", "project_posted_date",
+        F.datediff("project_posted_date", received_day).alias("days_early"))
+
+
+DONATIONS_BEFORE_POSTING_SQL = """
+WITH p AS (SELECT DISTINCT project_id, project_posted_date FROM projects WHERE project_posted_date IS NOT NULL),
+     d AS (SELECT DISTINCT donation_id, project_id, donation_received_date FROM donations
+           WHERE donation_received_date IS NOT NULL)
+SELECT d.donation_id, d.project_id, d.donation_received_date, p.project_posted_date,
+       CAST(p.project_posted_date - CAST(d.donation_received_date AS DATE) AS INTEGER) AS days_early
+FROM d JOIN p USING (project_id) WHERE CAST(d.donation_received_date AS DATE) < p.project_posted_date
+"""
+
+
 def projects_missing_refs(t: Tables) -> DataFrame:
     """Projects whose school or teacher is null or absent from its table."""
     projects = one_per(t.projects.select("project_id", "school_id", "teacher_id"), "project_id")

@@ -18,7 +18,7 @@ from ..functions.validation import validate_donation_requests, validate_project_
 from ..operators import (approximate, cleaning, clustering, features, funding, lookups, profiling, rankings,
                          reports, rollups, writes)
 from ..session import fresh_dir
-from ..sources import exports
+from ..sources import exports, files
 from ..streaming import requests as streams
 from ..tables import load_tables, read_table
 
@@ -197,6 +197,25 @@ def projects_missing_refs(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.projects_missing_refs(load_tables(spark, root))
 
 
+def donations_before_posting(spark: SparkSession, root: str) -> DataFrame:
+    return cleaning.donations_before_posting(load_tables(spark, root))
+
+
+# Connectors ----------------------------------------------------------------
+
+def sql_over_views(spark: SparkSession, root: str, status: str = lookups.DEFAULT_STATUS) -> DataFrame:
+    """The status lookup written in SQL over the tables, with the status as a bound parameter."""
+    return files.sql_over_tables(load_tables(spark, root), files.STATUS_LOOKUP, {"status": status})
+
+
+def scan_csv_typed(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Round trip of the CSV connector: the typed schools export written as CSV, read back typed."""
+    typed = ingest_school_export(spark, root)
+    folder = folder or fresh_dir(spark, "schools-csv")
+    files.write_csv(typed, folder)
+    return files.scan_csv_typed(spark, folder, typed.schema)
+
+
 # Approximate statistics ----------------------------------------------------
 
 def approx_distinct_donors_by_state(spark: SparkSession, root: str) -> DataFrame:
