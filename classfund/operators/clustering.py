@@ -160,12 +160,17 @@ def select_cluster_count(t: Tables, ks: range = range(2, 10), seed: int = 1) ->
 def find_similar(t: Tables, project_id: str, k: int | None = None, seed: int = 1) -> DataFrame:
     """Non-Expired projects in the same cluster as ``project_id`` (the project included).
 
-    ``k`` defaults to the silhouette choice of :func:`select_cluster_count`.
-    An unknown or uncategorised project gives no rows.
+    ``k`` defaults to the silhouette choice of :func:`select_cluster_count`,
+    and the clustering that won is used as scored (not refitted). An unknown
+    or uncategorised project gives no rows.
     """
+    points = category_points(t)
     if k is None:
-        k = select_cluster_count(t, seed=seed).where("chosen").first()["k"]
-    clustered = cluster_projects(t, k, seed)
+        scored = [s for s in score_cluster_counts(t, seed=seed) if s[2] is not None]
+        clustering = max(scored, key=lambda s: (s[2], -s[0]))[3]
+    else:
+        clustering = fit_clusters(materialize(weighted_tuples(points, POINT)), POINT, k, seed)
+    clustered = points.select("project_id", clustering.assign().alias("cluster"))
     target = clustered.where(F.col("project_id") == F.lit(project_id)).select("cluster")
     # ``target`` is at most one row, so broadcasting it is bounded.
     same = clustered.join(F.broadcast(target), "cluster", "left_semi")
