@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import ISO_DATE, strict_iso_date
+from ..session import materialize
 
 # Lines per chunk of the prefix scans; bounds the rows any window sorts.
 CHUNK_LINES = 50_000
@@ -42,19 +43,19 @@ DONORS_EXPORT = "donors_export_"
 TEACHERS_EXPORT = "teachers_export_"
 
 
-def _exclusive_prefix(df: DataFrame, value: str, agg: str, name: str) -> DataFrame:
-    """Per (file, chunk): ``agg`` ('sum' or 'max') of ``value`` over all earlier chunks of the file."""
-    per_chunk = df.groupBy("file_name", "_chunk").agg(
-        (F.sum(value) if agg == "sum" else F.max(value)).alias("_v"))
-    earlier = Window.partitionBy("file_name").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    fn = F.sum if agg == "sum" else F.max
-    return per_chunk.select("file_name", "_chunk", fn("_v").over(earlier).alias(name))
-
-
 def assemble_records(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     """(file_name, line_number, record): one row per CSV record, numbered by its first line.
 
     ``record`` is the record's text, its physical lines joined by a line feed.
+
+    One window pass within each chunk gives every line the parity of quotes
+    before it in its chunk. A chunk's effect on the next one depends only on
+    whether it was entered inside quotes, so a small per-chunk table records,
+    for both possible entry states, where its last record starts, plus its
+    own parity; a window over that table (one row per chunk) resolves the
+    actual entry state and the last record start before each chunk. One join
+    brings that back to the lines, and a second window in the same chunk
+    order finds each line's record.
     """
     cleaned = lines.select(
         "file_name", "line_number",
@@ -65,16 +66,28 @@ def assemble_records(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFr
      .withColumn("_chunk", F.floor((F.col("line_number") - 1) / chunk_lines))
 
     in_chunk = Window.partitionBy("file_name", "_chunk").orderBy("line_number")
-    before = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
-    upto = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    parity = cleaned.join(_exclusive_prefix(cleaned, "_quotes", "sum", "_carry"), ["file_name", "_chunk"])
-    with_state = parity.withColumn(
-        "_inside", ((F.coalesce("_carry", F.lit(0)) + F.coalesce(F.sum("_quotes").over(before), F.lit(0))) % 2) == 1)
-    starts = with_state.withColumn(
-        "_start", F.when(~F.col("_inside") & (F.col("line") != F.lit("")), F.col("line_number")))
-    located = starts.join(_exclusive_prefix(starts, "_start", "max", "_prev_start"), ["file_name", "_chunk"]) \
-        .withColumn("_record", F.coalesce(F.max("_start").over(upto), F.col("_prev_start")))
+    local = cleaned.withColumn(
+        "_local", F.coalesce(F.sum("_quotes").over(in_chunk.rowsBetween(Window.unboundedPreceding, -1)),
+                             F.lit(0)) % 2)
+    nonempty = F.col("line") != F.lit("")
+    chunks = local.groupBy("file_name", "_chunk").agg(
+        (F.sum("_quotes") % 2).alias("_parity"),
+        F.max(F.when((F.col("_local") == 0) & nonempty, F.col("line_number"))).alias("_last_outside"),
+        F.max(F.when((F.col("_local") == 1) & nonempty, F.col("line_number"))).alias("_last_inside"),
+    )
+    earlier = Window.partitionBy("file_name").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = chunks.withColumn("_carry", F.coalesce(F.sum("_parity").over(earlier), F.lit(0)) % 2) \
+        .withColumn("_last", F.when(F.col("_carry") == 0, F.col("_last_outside")).otherwise(F.col("_last_inside"))) \
+        .withColumn("_prev_start", F.max("_last").over(earlier)) \
+        .select("file_name", "_chunk", "_carry", "_prev_start")
+
+    inside = ((F.col("_local") + F.col("_carry")) % 2) == 1
+    located = local.join(carried, ["file_name", "_chunk"]) \
+        .withColumn("_inside", inside) \
+        .withColumn("_start", F.when(~F.col("_inside") & nonempty, F.col("line_number"))) \
+        .withColumn("_record", F.coalesce(
+            F.max("_start").over(in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+            F.col("_prev_start")))
 
     kept = located.where(F.col("_inside") | F.col("_start").isNotNull()).where(F.col("_record").isNotNull())
     return kept.groupBy("file_name", F.col("_record").alias("line_number")).agg(
@@ -142,7 +155,9 @@ def _reason(n_fields: int, extra: list[tuple[Column, str]]) -> Column:
 def export_records(lines: DataFrame, prefix: str) -> DataFrame:
     """Data records (header copies skipped) of the export files whose name starts with ``prefix``."""
     chosen = lines.where(F.col("file_name").startswith(prefix))
-    return with_fields(data_records(assemble_records(chosen)))
+    # Records are read twice (the header of each file, then the data), so
+    # they are computed once into the checkpoint folder.
+    return with_fields(data_records(materialize(assemble_records(chosen))))
 
 
 def ingest_schools(lines: DataFrame) -> DataFrame:
@@ -209,7 +224,7 @@ def inferred_schema(lines: DataFrame) -> DataFrame:
     Types are tried in order int, bigint, double, date, boolean; the first
     that every non-empty value fits wins, else string.
     """
-    recs = with_fields(assemble_records(lines))
+    recs = with_fields(materialize(assemble_records(lines)))
     headers = with_fields(_first_records(recs).withColumnRenamed("_header", "record")).select(
         "file_name", F.posexplode("fields").alias("position", "name"))
     names = headers.select("file_name", "position",
