@@ -192,11 +192,8 @@ def ingest_export(parsed: DataFrame, columns: list[str], folder: str) -> tuple[s
     return f"{folder}/part=typed", f"{folder}/part=rejected"
 
 
-def accepted(parsed: DataFrame, columns: list[str]) -> DataFrame:
-    return parsed.where(F.col("reason").isNull()).select("file_name", "line_number", *columns)
-
-
 def rejected(parsed: DataFrame) -> DataFrame:
+    """The records set aside by a typed ingest, with their raw text and reason."""
     return parsed.where(F.col("reason").isNotNull()).select("file_name", "line_number", "record", "reason")
 
 

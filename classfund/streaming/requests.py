@@ -67,7 +67,7 @@ def _upsert_log_stream(rows: DataFrame, folder: str, checkpoint: str) -> Streami
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-def read_upsert_log(spark: SparkSession, folder: str, keys: list[str], schema_of: DataFrame | None = None) -> DataFrame:
+def read_upsert_log(spark: SparkSession, folder: str, keys: list[str]) -> DataFrame:
     """The current rows of an upsert log: per key, the row written by the latest batch."""
     log = spark.read.parquet(folder)
     values = [c for c in log.columns if c not in keys and c != BATCH]
