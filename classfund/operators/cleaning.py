@@ -1,4 +1,4 @@
-"""Cleaning: sentinel fills, the notebook's whole-row mask, county-mean
+"""Cleaning: sentinel fills, the literal whole-row mask, county-mean
 imputation of lunch figures, and the referential checks (orphan donations,
 projects with unknown schools or teachers).
 """
@@ -62,7 +62,11 @@ def reduce_or(conditions):
 
 
 def mask_resource_rows(t: Tables) -> DataFrame:
-    """The notebook's literal clean-up: a line missing its vendor or item name is masked whole."""
+    """The literal resource clean-up: a line missing its vendor or item name is masked whole.
+
+    Kept beside :func:`fill_resource_text_nulls`, which fills only the
+    missing text, because reports made with the whole-row mask differ.
+    """
     return mask_rows_on_null(t.resources, ["resource_vendor_name", "resource_item_name"])
 
 

@@ -29,7 +29,7 @@ ID_AND_TITLE = ["project_id", "project_title"]
 
 
 def _first(df: DataFrame, limit: int | None, key: str = "project_id") -> DataFrame:
-    """Optionally keep the first ``limit`` rows by key, as the interactive service does."""
+    """Optionally keep the first ``limit`` rows by key, as an interactive page shows them."""
     return df if limit is None else df.orderBy(key).limit(limit)
 
 
@@ -75,8 +75,9 @@ def find_by_teacher(t: Tables, teacher_id: str = DEFAULT_TEACHER, include_unfund
                     limit: int | None = None) -> DataFrame:
     """Per project of the teacher: title, cost, expiration date and total donated.
 
-    Like the service, projects without donations are hidden unless
-    ``include_unfunded`` is set (their total is then null).
+    Projects without donations are hidden, as the lookup API answers only
+    about donated-to projects, unless ``include_unfunded`` is set (their
+    total is then null).
     """
     projects = one_per(
         t.projects.where(F.col("teacher_id") == F.lit(teacher_id)).select(
@@ -110,8 +111,8 @@ DETAIL_COLUMNS = [
 def project_details(t: Tables, project_id: str = DEFAULT_PROJECT, include_unfunded: bool = False) -> DataFrame:
     """One project's descriptive fields, dates, status and total donated.
 
-    No row for an unknown id; like the service, none for a project without
-    donations unless ``include_unfunded`` is set.
+    No row for an unknown id, and none for a project without donations
+    unless ``include_unfunded`` is set.
     """
     project = one_per(t.projects.where(F.col("project_id") == F.lit(project_id)).select(*DETAIL_COLUMNS),
                       "project_id")
@@ -147,11 +148,12 @@ def _live_projects_of_state(t: Tables, state: str) -> DataFrame:
 
 
 def find_by_need(t: Tables, state: str = DEFAULT_STATE, limit: int = 10) -> DataFrame:
-    """The service's need ranking of a state's Live projects that have donations.
+    """The need ranking of a state's Live projects that have donations.
 
-    The score counts the cost once per gift: ``gap = gifts * cost - donated``.
-    That is what the service computes (its SQL sums the cost after joining the
-    donations); :func:`find_by_shortfall` ranks by the money actually missing.
+    The need score counts the cost once per gift: ``gap = gifts * cost -
+    donated``, the figure the lookup API has always reported (cost summed over
+    the joined gift rows), kept so rankings stay comparable over time;
+    :func:`find_by_shortfall` ranks by the money actually missing.
     """
     candidates = _live_projects_of_state(t, state)
     totals = donation_totals(t.donations, only_projects=candidates.select("project_id"))

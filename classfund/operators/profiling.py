@@ -1,6 +1,6 @@
 """Profiling reports: table shapes, null and distinct counts, value
-distributions, repeated rows, and the date and lunch-figure checks of the
-cleaning notebooks.
+distributions, repeated rows, and the date and lunch-figure checks of data
+cleaning.
 
 The column profile and the value distribution share one plan: every
 profiled column of every table is unpivoted to (table, column, value text)

@@ -51,7 +51,8 @@ def report_lines(details: DataFrame) -> DataFrame:
     """One row per (project, line): the detail answer as numbered 'Label: value' text.
 
     Money is written with two decimals followed by '$'; a missing value
-    prints as 'None' (still followed by '$' for money, as the service does).
+    prints as 'None' (for money still followed by '$', which is part of the
+    line's format).
     """
     texts = []
     for label, column, kind in REPORT_LINES:

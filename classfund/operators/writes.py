@@ -1,5 +1,5 @@
-"""The three writes of the service, in batch: new projects and new donations
-from raw requests, and teacher prefix changes; plus the validated
+"""The three writes of the lookup API, in batch: new projects and new
+donations from raw requests, and teacher prefix changes; plus the validated
 donations table.
 
 Requests are validated with built-in expressions; accepted rows are
@@ -154,7 +154,7 @@ def clean_donations(donations: DataFrame, projects: DataFrame, folder: str) -> t
     return f"{folder}/{KNOWN_FLAG}=true", f"{folder}/{KNOWN_FLAG}=false"
 
 
-# What the writes produce with the service's defaults, in DuckDB SQL over
+# What the writes produce with the default arguments, in DuckDB SQL over
 # views named after the tables. Ids are md5 of namespace, a unit separator
 # and the request id.
 ACCEPTED_DONATION_REQUESTS_SQL = """

@@ -2,7 +2,7 @@
 lazy result of one report, lookup, write or model.
 
 Every job takes ``(spark, root)`` first, then its own parameters with the
-defaults the service uses. Nothing runs until the caller acts on the
+documented defaults. Nothing runs until the caller acts on the
 returned DataFrame, except where a job must write (snapshots, appends,
 stream checkpoints, saved models); those write under the session's shared
 checkpoint folder and return what they wrote, read back.
