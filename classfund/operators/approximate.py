@@ -64,6 +64,32 @@ def approx_donation_quantiles(t: Tables, accuracy: int = QUANTILE_ACCURACY) -> D
     )
 
 
+def donation_delay_by_state(t: Tables, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Days from project posting to each gift, per school state.
+
+    Exact gift count, mean delay and number of gifts dated before their
+    project; approximate median and 90th percentile delay. Donations are
+    placed through a project -> (state, posted date) map built first, so the
+    big table takes part in one join; the quantile summaries merge map-side.
+    """
+    schools = one_per(t.schools.where(F.col("school_state").isNotNull()).select("school_id", "school_state"),
+                      "school_id")
+    placed = one_per(t.projects.where(F.col("project_posted_date").isNotNull())
+                     .select("project_id", "school_id", "project_posted_date"), "project_id") \
+        .join(schools, "school_id").select("project_id", "school_state", "project_posted_date")
+    gifts = one_per(t.donations.where(F.col("donation_received_date").isNotNull())
+                    .select("donation_id", "project_id", "donation_received_date"), "donation_id")
+    delay = F.datediff(F.to_date("donation_received_date"), F.col("project_posted_date"))
+    quantiles = F.percentile_approx(delay, [0.5, 0.9], accuracy)
+    return (
+        gifts.join(placed, "project_id").groupBy("school_state")
+        .agg(F.count(F.lit(1)).alias("gifts"), F.avg(delay).alias("mean_delay_days"), quantiles.alias("_q"),
+             F.count_if(delay < 0).alias("early_gifts"))
+        .select("school_state", "gifts", "mean_delay_days", F.col("_q")[0].alias("p50_delay_days"),
+                F.col("_q")[1].alias("p90_delay_days"), "early_gifts")
+    )
+
+
 def approx_profile_distinct(t: Tables, tables: tuple[str, ...] = DOMAIN_TABLES, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Exact rows and nulls, estimated distinct non-null values, for every column of each table.
 

@@ -230,6 +230,10 @@ def approx_profile_distinct(spark: SparkSession, root: str) -> DataFrame:
     return approximate.approx_profile_distinct(load_tables(spark, root))
 
 
+def donation_delay_by_state(spark: SparkSession, root: str) -> DataFrame:
+    return approximate.donation_delay_by_state(load_tables(spark, root))
+
+
 # Display output ------------------------------------------------------------
 
 def project_labels(spark: SparkSession, root: str) -> DataFrame:

@@ -58,3 +58,26 @@ def test_profile_distinct_within_five_percent(spark):
             r = got[(table, c)]
             assert (r.rows, r.nulls) == (rows, nulls)
             assert abs(r.distinct_estimate - distinct) <= 0.05 * distinct, (table, c, r.distinct_estimate, distinct)
+
+
+@pytest.mark.parametrize("data_set", ["sf0.01", "odd"])
+def test_donation_delay_by_state(spark, data_set):
+    root = data_root(data_set)
+    got = {r.school_state: r for r in jobs.donation_delay_by_state(spark, root).collect()}
+    _, exact = duck_rows(root, """
+        WITH p AS (SELECT DISTINCT project_id, school_id, project_posted_date FROM projects
+                   WHERE project_posted_date IS NOT NULL),
+             s AS (SELECT DISTINCT school_id, school_state FROM schools WHERE school_state IS NOT NULL),
+             d AS (SELECT DISTINCT donation_id, project_id, donation_received_date FROM donations
+                   WHERE donation_received_date IS NOT NULL)
+        SELECT s.school_state, list(CAST(d.donation_received_date AS DATE) - p.project_posted_date ORDER BY 1)
+        FROM d JOIN p USING (project_id) JOIN s USING (school_id) GROUP BY 1""")
+    assert set(got) == {state for state, _ in exact}
+    for state, delays in exact:
+        r = got[state]
+        delays = sorted(delays)
+        assert r.gifts == len(delays) and r.early_gifts == sum(x < 0 for x in delays)
+        assert r.mean_delay_days == pytest.approx(sum(delays) / len(delays), rel=1e-9)
+        for q, v in [(0.5, r.p50_delay_days), (0.9, r.p90_delay_days)]:
+            ranks = [i + 1 for i, x in enumerate(delays) if x == v]
+            assert ranks and min(abs(k - math.ceil(q * len(delays))) for k in ranks) <= 0.01 * len(delays) + 1
