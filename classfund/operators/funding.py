@@ -57,12 +57,12 @@ REG_PARAM = 0.3
 ELASTIC_NET = 0.8
 
 
-def project_attributes(t: Tables, projects: DataFrame) -> DataFrame:
-    """Projects with school attributes, presence flags and 'none' fills (no label)."""
+def project_attributes(t: Tables, projects: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Projects with school attributes, presence flags and 'none' fills (plus the ``keep`` columns)."""
     schools = one_per(t.schools.select(*SCHOOL_COLUMNS), "school_id")
     joined = projects.join(schools, "school_id", "left")
     flagged = joined.select("*", *[F.col(src).isNotNull().alias(flag) for flag, src in PRESENCE_FLAGS.items()])
-    return flagged.na.fill("none", subset=FILLED).select(*TRAINING_COLUMNS)
+    return flagged.na.fill("none", subset=FILLED).select(*TRAINING_COLUMNS, *keep)
 
 
 def _project_columns() -> list[str]:
@@ -74,9 +74,8 @@ def funding_training_set(t: Tables) -> DataFrame:
     """Closed projects with donations: attributes, flags, fills and the percentage funded."""
     closed = one_per(t.projects.where(F.col("project_current_status").isin(*CLOSED))
                      .select(*dict.fromkeys(_project_columns())), "project_id")
-    totals = donation_totals(t.donations, only_projects=closed.select("project_id"))
-    labelled = closed.join(totals.select("project_id", "total_donated"), "project_id")
-    rows = project_attributes(t, labelled).join(labelled.select("project_id", "total_donated"), "project_id")
+    labelled = closed.join(donation_totals(t.donations).select("project_id", "total_donated"), "project_id")
+    rows = project_attributes(t, labelled, keep=("total_donated",))
     return rows.select(*TRAINING_COLUMNS, percentage_funded("total_donated", "project_cost").alias("percentage_funded"))
 
 

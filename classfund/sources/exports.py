@@ -186,8 +186,10 @@ def ingest_export(parsed: DataFrame, columns: list[str], folder: str) -> tuple[s
     Both come from a single scan, written partitioned by outcome; returns
     the (typed, rejected) folders.
     """
-    out = parsed.select("file_name", "line_number", "record", "reason", *columns,
-                        F.when(F.col("reason").isNull(), F.lit("typed")).otherwise(F.lit("rejected")).alias("part"))
+    rejected_row = F.col("reason").isNotNull()
+    # Raw text is kept for rejected records only; typed rows carry their values.
+    out = parsed.select("file_name", "line_number", F.when(rejected_row, F.col("record")).alias("record"), "reason",
+                        *columns, F.when(rejected_row, F.lit("rejected")).otherwise(F.lit("typed")).alias("part"))
     out.write.mode("errorifexists").partitionBy("part").parquet(folder)
     return f"{folder}/part=typed", f"{folder}/part=rejected"
 
