@@ -237,6 +237,50 @@ FROM p GROUP BY ALL
 """
 
 
+# Buckets of a project's position among its teacher's projects: (label, lowest, highest).
+EXPERIENCE_BUCKETS = [("1", 1, 1), ("2", 2, 2), ("3", 3, 3), ("4-5", 4, 5), ("6-10", 6, 10),
+                      ("11-20", 11, 20), ("21+", 21, None)]
+
+
+def funding_rate_by_experience(t: Tables) -> DataFrame:
+    """Share of closed projects fully funded, by the project's position among its teacher's projects.
+
+    The position is the stored posting sequence of the project for its
+    teacher, so no per-teacher window is needed; a missing or non-positive
+    sequence forms its own (null) bucket.
+    """
+    seq = F.col("teacher_project_posted_sequence")
+    label, order = F.lit(None).cast("string"), F.lit(None).cast("int")
+    for i, (name, low, high) in reversed(list(enumerate(EXPERIENCE_BUCKETS, start=1))):
+        inside = seq >= low if high is None else seq.between(low, high)
+        label = F.when(inside, F.lit(name)).otherwise(label)
+        order = F.when(inside, F.lit(i)).otherwise(order)
+    closed = one_per(t.projects.where(F.col("project_current_status").isin(*CLOSED))
+                     .select("project_id", "teacher_project_posted_sequence", "project_current_status"), "project_id")
+    return (
+        closed.groupBy(label.alias("experience_bucket"), order.alias("bucket_order"))
+        .agg(F.count(F.lit(1)).alias("closed"),
+             F.count_if(F.col("project_current_status") == F.lit("Fully Funded")).alias("funded"))
+        .withColumn("funded_rate", share("funded", "closed"))
+    )
+
+
+FUNDING_RATE_BY_EXPERIENCE_SQL = """
+WITH p AS (SELECT DISTINCT project_id, teacher_project_posted_sequence AS s, project_current_status FROM projects
+           WHERE project_current_status IN ('Fully Funded', 'Expired')),
+     b AS (SELECT *, CASE WHEN s = 1 THEN '1' WHEN s = 2 THEN '2' WHEN s = 3 THEN '3'
+                          WHEN s BETWEEN 4 AND 5 THEN '4-5' WHEN s BETWEEN 6 AND 10 THEN '6-10'
+                          WHEN s BETWEEN 11 AND 20 THEN '11-20' WHEN s >= 21 THEN '21+' END AS experience_bucket,
+                     CAST(CASE WHEN s = 1 THEN 1 WHEN s = 2 THEN 2 WHEN s = 3 THEN 3 WHEN s BETWEEN 4 AND 5 THEN 4
+                               WHEN s BETWEEN 6 AND 10 THEN 5 WHEN s BETWEEN 11 AND 20 THEN 6
+                               WHEN s >= 21 THEN 7 END AS INTEGER) AS bucket_order FROM p)
+SELECT experience_bucket, bucket_order, count(*)::BIGINT AS closed,
+       count(*) FILTER (WHERE project_current_status = 'Fully Funded')::BIGINT AS funded,
+       (count(*) FILTER (WHERE project_current_status = 'Fully Funded'))::DOUBLE / count(*) AS funded_rate
+FROM b GROUP BY 1, 2
+"""
+
+
 def _gifts_by_period(donations: DataFrame, period: Column, name: str, with_donors: bool = True) -> DataFrame:
     gifts = distinct_donations(donations, "donor_id", "donation_amount", "donation_received_date").where(
         F.col("donation_received_date").isNotNull())

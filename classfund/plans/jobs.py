@@ -83,6 +83,10 @@ def category_funding_rates(spark: SparkSession, root: str) -> DataFrame:
     return rollups.category_funding_rates(load_tables(spark, root))
 
 
+def funding_rate_by_experience(spark: SparkSession, root: str) -> DataFrame:
+    return rollups.funding_rate_by_experience(load_tables(spark, root))
+
+
 def monthly_donations(spark: SparkSession, root: str) -> DataFrame:
     return rollups.monthly_donations(load_tables(spark, root))
 

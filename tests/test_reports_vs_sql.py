@@ -24,6 +24,7 @@ CASES = [
     (jobs.teacher_funding_summary, rollups.TEACHER_FUNDING_SUMMARY_SQL),
     (jobs.donor_giving_summary, rollups.DONOR_GIVING_SUMMARY_SQL),
     (jobs.category_funding_rates, rollups.CATEGORY_FUNDING_RATES_SQL),
+    (jobs.funding_rate_by_experience, rollups.FUNDING_RATE_BY_EXPERIENCE_SQL),
     (jobs.monthly_donations, rollups.MONTHLY_DONATIONS_SQL),
     (jobs.donations_by_year, rollups.DONATIONS_BY_YEAR_SQL),
     (jobs.donations_by_complete_year, rollups.DONATIONS_BY_COMPLETE_YEAR_SQL),
