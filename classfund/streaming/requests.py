@@ -68,13 +68,32 @@ def _upsert_log_stream(rows: DataFrame, folder: str, checkpoint: str) -> Streami
 
 
 def read_upsert_log(spark: SparkSession, folder: str, keys: list[str]) -> DataFrame:
-    """The current rows of an upsert log: per key, the row written by the latest batch."""
+    """The current rows of an upsert log: per key, the row written by the latest batch.
+
+    ``max_by`` combines map-side, so a key updated in every batch costs one
+    partial row per task.
+    """
     log = spark.read.parquet(folder)
     values = [c for c in log.columns if c not in keys and c != BATCH]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH).alias("_row"))
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values, BATCH), BATCH).alias("_row"))
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
 
+def compact_upsert_log(spark: SparkSession, folder: str, keys: list[str], compacted: str) -> None:
+    """Write the current rows of an upsert log, with their batch ids, to a new folder.
+
+    The log grows by the changed rows of every micro-batch; a compacted copy
+    holds one row per key and reads the same. The stream can keep appending
+    to ``compacted`` afterwards, since batch ids only grow. The original
+    folder is left as it is.
+    """
+    log = spark.read.parquet(folder)
+    values = [c for c in log.columns if c not in keys and c != BATCH]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values, BATCH), BATCH).alias("_row"))
+    latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values + [BATCH]]) \
+        .write.mode("errorifexists").parquet(compacted)
+
+
 def stream_donation_requests(spark: SparkSession, source: DataFrame, donations_table: str,
                              rejects_folder: str, checkpoint_root: str) -> None:
     """Validate streamed donation requests; append accepted ones to the donations table.

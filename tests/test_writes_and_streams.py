@@ -148,3 +148,14 @@ def test_stream_jobs_on_whole_tables(spark):
     assert_same_result(jobs.stream_hourly_donations(spark, root, _scratch()), root,
                        streams.STREAM_HOURLY_DONATIONS_SQL)
     assert_same_result(jobs.stream_prefix_changes(spark, root, _scratch()), root, writes.PREFIX_CHANGES_SQL)
+
+
+def test_compacted_upsert_log_reads_the_same(spark):
+    root = data_root("odd")
+    out, _ = _resume_twice(spark, root, "donation_requests", lambda src, out: streams.stream_project_totals(
+        spark, src, f"{out}/totals", f"{out}/checkpoint"))
+    streams.compact_upsert_log(spark, f"{out}/totals", ["project_id"], f"{out}/compacted")
+    before = streams.read_upsert_log(spark, f"{out}/totals", ["project_id"])
+    after = streams.read_upsert_log(spark, f"{out}/compacted", ["project_id"])
+    assert spark.read.parquet(f"{out}/compacted").count() == after.count()
+    assert normalized(before.collect()) == normalized(after.select(*before.columns).collect())
