@@ -182,3 +182,16 @@ def test_model_beats_intercept_only_and_scores_consistently(spark, tmp_path):
     assert reloaded.keys() == predicted.keys()
     for pid, p in predicted.items():
         assert reloaded[pid] == pytest.approx(p, rel=1e-12)
+
+
+def test_kmeans_with_fewer_points_than_k(spark):
+    dims = ["a", "b"]
+    tuples = spark.createDataFrame([(0.0, 0.0, 5.0), (0.0, 1.0, 1.0), (9.0, 9.0, 2.0)], "a double, b double, weight double")
+    fitted = clustering.fit_clusters(tuples, dims, 5)
+    labels = [r.c for r in tuples.select(fitted.assign().alias("c")).collect()]
+    assert len(set(labels)) <= 3 and all(0 <= c < 5 for c in labels)
+    x = np.array([[0.0, 0.0]] * 5 + [[0.0, 1.0]] + [[9.0, 9.0]] * 2)
+    expanded = np.repeat(labels, [5, 1, 2])
+    _assert_stable(x, expanded, 5)
+    points, clusters, score = clustering.silhouette(tuples, dims, F.lit(0))
+    assert (points, clusters, score) == (8, 1, None)
