@@ -122,22 +122,27 @@ FROM v WHERE value IS NOT NULL GROUP BY 1, 2, 3
 
 
 def repeated_rows_report(t: Tables, tables: tuple[str, ...] = DOMAIN_TABLES) -> DataFrame:
-    """Exact repeated rows and repeated ids of each table, before any de-duplication.
-
-    Rows are first grouped over all columns (nulls equal to nulls) with their
-    multiplicity; a second, much smaller aggregation per id then counts ids
-    held by more than one stored row.
+    """Repeated rows and repeated ids of each table, before any de-duplication.
+
+    Rows of a table with an id column are compared by a SHA-256 digest of
+    their JSON form (nulls written as null, so nulls compare equal), so only
+    the id and a 32-byte digest cross the shuffle, never wide rows such as
+    project essays. Equal digests are taken as equal rows; a SHA-256
+    collision has never been observed. Resource lines, which are narrow and
+    have no id, are compared column by column.
     """
     parts = []
     for name in tables:
         df = t.table(name)
-        grouped = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
         key = ID_COLUMNS[name]
         if key is None:
-            stats = grouped.agg(F.sum("_n").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows"),
-                                F.lit(None).cast("bigint").alias("repeated_ids"))
+            stats = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n")).agg(
+                F.sum("_n").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows"),
+                F.lit(None).cast("bigint").alias("repeated_ids"))
         else:
-            per_id = grouped.groupBy(key).agg(F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_distinct"))
+            digest = F.sha2(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}), 256)
+            per_row = df.groupBy(key, digest.alias("_digest")).agg(F.count(F.lit(1)).alias("_n"))
+            per_id = per_row.groupBy(key).agg(F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_distinct"))
             stats = per_id.agg(F.sum("_rows").alias("row_count"), F.sum("_distinct").alias("distinct_rows"),
                                F.count_if(F.col("_rows") > 1).alias("repeated_ids"))
         parts.append(stats.select(
