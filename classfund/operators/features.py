@@ -104,16 +104,22 @@ class FrequencyCodes:
         sizes = counts.groupBy("column_name").agg(F.count(F.lit(1)).cast("double").alias("labels"))
         return cls(dictionary, sizes)
 
-    def transform(self, df: DataFrame, columns: list[str], suffix: str = "_code") -> DataFrame:
+    def transform(self, df: DataFrame, columns: list[str], key: str, suffix: str = "_code") -> DataFrame:
+        """Add ``<column><suffix>`` codes to ``df``, whose rows are unique in ``key``.
+
+        All coded columns are looked up in one join: the rows are unpivoted to
+        (key, column, value), joined to the dictionary on (column, value), and
+        pivoted back per key, instead of one join (and one shuffle of whole
+        rows) per column.
+        """
         sizes = {r.column_name: r.labels for r in self.sizes.collect()}
-        out = df
-        for c in columns:
-            codes = self.dictionary.where(F.col("column_name") == F.lit(c)).select(
-                F.col("value").alias(f"_{c}_value"), F.col("code").alias(f"_{c}_code"))
-            out = out.join(codes, out[c].cast("string") == codes[f"_{c}_value"], "left").withColumn(
-                f"{c}{suffix}", F.coalesce(F.col(f"_{c}_code"), F.lit(sizes.get(c, 0.0)))
-            ).drop(f"_{c}_value", f"_{c}_code")
-        return out
+        long = df.select(key, *[F.col(c).cast("string").alias(c) for c in columns]).unpivot(
+            [key], columns, "column_name", "value")
+        coded = long.join(self.dictionary, ["column_name", "value"], "left")
+        wide = coded.groupBy(key).agg(*[
+            F.coalesce(F.max(F.when(F.col("column_name") == F.lit(c), F.col("code"))),
+                       F.lit(sizes.get(c, 0.0))).alias(f"{c}{suffix}") for c in columns])
+        return df.join(wide, key)
 
     def save(self, path: str) -> None:
         self.dictionary.write.mode("errorifexists").parquet(f"{path}/dictionary")

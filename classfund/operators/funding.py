@@ -115,7 +115,7 @@ class FundingEncoding:
         return cls(FrequencyCodes.fit(training, CODED), {c: row[c] for c in MEANS})
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        coded = self.codes.transform(rows, CODED)
+        coded = self.codes.transform(rows, CODED, key="project_id")
         values = {c: F.col(f"{c}_code") for c in CODED}
         for c in MEANS:
             values[c] = F.coalesce(F.col(c).cast("double"), F.lit(self.means[c]).cast("double"))
