@@ -50,24 +50,23 @@ def ranked_top(df: DataFrame, order: list[Column], k: int, rank_name: str = "ran
     return top.withColumn(rank_name, F.row_number().over(Window.orderBy(*order)))
 
 
-def rank_within(df: DataFrame, groups: list[str], order: list[Column], rank_name: str = "rank",
-                checkpoint: bool = True) -> DataFrame:
+def rank_within(df: DataFrame, groups: list[str], order: list[Column], rank_name: str = "rank") -> DataFrame:
     """1-based row number within each group by ``order``, for groups of any size.
 
     A window partitioned by the group would sort a whole group in one task.
     Instead the rows are range-partitioned and sorted over the whole cluster,
     each row gets its position inside its partition, and a small table of
     per-(partition, group) counts turns positions into ranks. The sorted
-    frame is checkpointed to the shared checkpoint folder so both passes see
-    the same partitioning. ``order`` must make the row order unique.
+    frame is checkpointed to the shared checkpoint folder, so both passes
+    read the same partitions (range boundaries come from sampling and would
+    differ if the sort ran twice). ``order`` must make the row order unique.
     """
     group_cols = [F.col(g) for g in groups]
     sorted_rows = df.repartitionByRange(*group_cols, *order).sortWithinPartitions(*group_cols, *order)
     positioned = sorted_rows.withColumn("_part", F.spark_partition_id()).withColumn(
         "_pos", F.monotonically_increasing_id())
-    if checkpoint:
-        ensure_checkpoint_dir(df.sparkSession)
-        positioned = positioned.checkpoint(eager=True)
+    ensure_checkpoint_dir(df.sparkSession)
+    positioned = positioned.checkpoint(eager=True)
     starts = (
         positioned.groupBy("_part", *groups)
         .agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
