@@ -90,6 +90,22 @@ def donation_delay_by_state(t: Tables, accuracy: int = QUANTILE_ACCURACY) -> Dat
     )
 
 
+def vendor_price_spread(t: Tables, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Per vendor: priced lines, lowest and highest unit price (exact), median and 90th percentile (approximate).
+
+    Every resource line with a vendor and a unit price counts, repeats
+    included. A vendor supplying a large share of all lines is combined
+    map-side like any other.
+    """
+    priced = t.resources.where(F.col("resource_vendor_name").isNotNull() & F.col("resource_unit_price").isNotNull())
+    q = F.percentile_approx("resource_unit_price", [0.5, 0.9], accuracy)
+    return priced.groupBy("resource_vendor_name").agg(
+        F.count(F.lit(1)).alias("priced_lines"), F.min("resource_unit_price").alias("min_price"), q.alias("_q"),
+        F.max("resource_unit_price").alias("max_price"),
+    ).select("resource_vendor_name", "priced_lines", "min_price", F.col("_q")[0].alias("p50_price"),
+             F.col("_q")[1].alias("p90_price"), "max_price")
+
+
 def approx_profile_distinct(t: Tables, tables: tuple[str, ...] = DOMAIN_TABLES, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Exact rows and nulls, estimated distinct non-null values, for every column of each table.
 

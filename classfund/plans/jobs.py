@@ -238,6 +238,10 @@ def donation_delay_by_state(spark: SparkSession, root: str) -> DataFrame:
     return approximate.donation_delay_by_state(load_tables(spark, root))
 
 
+def vendor_price_spread(spark: SparkSession, root: str) -> DataFrame:
+    return approximate.vendor_price_spread(load_tables(spark, root))
+
+
 # Display output ------------------------------------------------------------
 
 def project_labels(spark: SparkSession, root: str) -> DataFrame:
