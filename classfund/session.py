@@ -66,9 +66,17 @@ def work_root(spark: SparkSession) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` usable: register the shared work folder if none is set."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{work_root(spark)}/checkpoints")
+    """Make ``DataFrame.checkpoint`` usable: register the shared work folder if none is set.
+
+    A remote (Spark Connect) session has no local SparkContext; there the
+    server's ``spark.checkpoint.dir`` setting applies.
+    """
+    try:
+        context = spark.sparkContext
+    except Exception:
+        return
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(f"{work_root(spark)}/checkpoints")
 
 
 def materialize(df: DataFrame) -> DataFrame:
