@@ -106,6 +106,23 @@ def vendor_price_spread(t: Tables, accuracy: int = QUANTILE_ACCURACY) -> DataFra
              F.col("_q")[1].alias("p90_price"), "max_price")
 
 
+def resource_price_outliers(t: Tables, factor: float = 10.0, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Resource lines priced more than ``factor`` times their vendor's (approximate) median unit price.
+
+    The medians are one row per vendor; adaptive execution broadcasts them
+    when small and otherwise splits the skewed join partition of a vendor
+    that supplies a large share of all lines. Every line counts, repeats
+    included.
+    """
+    priced = t.resources.where(F.col("resource_vendor_name").isNotNull() & F.col("resource_unit_price").isNotNull())
+    medians = priced.groupBy("resource_vendor_name").agg(
+        F.percentile_approx("resource_unit_price", 0.5, accuracy).alias("vendor_median"))
+    ratio = F.try_divide(F.col("resource_unit_price").cast("double"), F.col("vendor_median").cast("double"))
+    return priced.join(medians, "resource_vendor_name").where(ratio > F.lit(factor)).select(
+        "project_id", "resource_item_name", "resource_vendor_name", "resource_unit_price", "vendor_median",
+        ratio.alias("price_ratio"))
+
+
 def approx_profile_distinct(t: Tables, tables: tuple[str, ...] = DOMAIN_TABLES, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Exact rows and nulls, estimated distinct non-null values, for every column of each table.
 

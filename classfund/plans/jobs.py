@@ -242,6 +242,10 @@ def vendor_price_spread(spark: SparkSession, root: str) -> DataFrame:
     return approximate.vendor_price_spread(load_tables(spark, root))
 
 
+def resource_price_outliers(spark: SparkSession, root: str, factor: float = 10.0) -> DataFrame:
+    return approximate.resource_price_outliers(load_tables(spark, root), factor)
+
+
 # Display output ------------------------------------------------------------
 
 def project_labels(spark: SparkSession, root: str) -> DataFrame:
