@@ -91,6 +91,33 @@ FROM resources r JOIN p USING (project_id) GROUP BY 1
 """
 
 
+def project_cost_vs_resources(t: Tables) -> DataFrame:
+    """Per project with requested resources: its stated cost beside the total of its resource lines.
+
+    ``difference`` is cost minus the lines' total (null when the cost is
+    missing); a large gap points at a cost or a resource list that is wrong.
+    Lines are summed per project before the join with projects.
+    """
+    per_project = t.resources.groupBy("project_id").agg(
+        F.count(F.lit(1)).alias("resource_lines"),
+        F.coalesce(F.sum(_line_cost()), F.lit(0)).cast(LINE_COST).alias("resources_total"))
+    projects = one_per(t.projects.select("project_id", "project_cost"), "project_id")
+    return projects.join(per_project, "project_id").select(
+        "project_id", "project_cost", "resource_lines", "resources_total",
+        (F.col("project_cost") - F.col("resources_total")).cast(LINE_COST).alias("difference"))
+
+
+PROJECT_COST_VS_RESOURCES_SQL = """
+WITH p AS (SELECT DISTINCT project_id, project_cost FROM projects),
+     r AS (SELECT project_id, count(*)::BIGINT AS resource_lines,
+                  CAST(coalesce(sum(resource_quantity * resource_unit_price), 0) AS DECIMAL(38,4)) AS resources_total
+           FROM resources GROUP BY 1)
+SELECT p.project_id, p.project_cost, r.resource_lines, r.resources_total,
+       CAST(p.project_cost - r.resources_total AS DECIMAL(38,4)) AS difference
+FROM p JOIN r USING (project_id)
+"""
+
+
 def top_donors(t: Tables, k: int = 10) -> DataFrame:
     """Donors ranked by total amount given."""
     gifts = one_per(t.donations.where(F.col("donor_id").isNotNull())

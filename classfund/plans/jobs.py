@@ -113,6 +113,10 @@ def resource_cost_by_year(spark: SparkSession, root: str) -> DataFrame:
     return rankings.resource_cost_by_year(load_tables(spark, root))
 
 
+def project_cost_vs_resources(spark: SparkSession, root: str) -> DataFrame:
+    return rankings.project_cost_vs_resources(load_tables(spark, root))
+
+
 def top_donors(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     return rankings.top_donors(load_tables(spark, root), k)
 

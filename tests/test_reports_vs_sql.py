@@ -31,6 +31,7 @@ CASES = [
     (jobs.top_requested_items, rankings.TOP_REQUESTED_ITEMS_SQL),
     (jobs.top_vendors, rankings.TOP_VENDORS_SQL),
     (jobs.resource_cost_by_year, rankings.RESOURCE_COST_BY_YEAR_SQL),
+    (jobs.project_cost_vs_resources, rankings.PROJECT_COST_VS_RESOURCES_SQL),
     (jobs.top_donors, rankings.TOP_DONORS_SQL),
     (jobs.top_projects_by_donation_count, rankings.TOP_PROJECTS_BY_DONATION_COUNT_SQL),
     (jobs.top_projects_by_amount, rankings.TOP_PROJECTS_BY_AMOUNT_SQL),
