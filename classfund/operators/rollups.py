@@ -148,6 +148,48 @@ FROM sc LEFT JOIN pc USING (school_state) LEFT JOIN dc USING (school_state)
 """
 
 
+def school_repeat_donors(t: Tables) -> DataFrame:
+    """Per school: donors, donors who gave to more than one of its projects, and their share of its money.
+
+    Gifts with a donor id, one per donation id, are placed at the school of
+    their project. They are summed per (school, donor) first, so the
+    matching-gift donor, present at nearly every school, becomes one row per
+    school before the per-school totals.
+    """
+    gifts = distinct_donations(t.donations, "project_id", "donor_id", "donation_amount").where(
+        F.col("donor_id").isNotNull())
+    schools_of = one_per(t.projects.where(F.col("school_id").isNotNull()).select("project_id", "school_id"),
+                         "project_id")
+    per_donor = (
+        gifts.join(schools_of, "project_id")
+        .groupBy("school_id", "donor_id")
+        .agg(F.count_distinct("project_id").alias("_projects"), F.sum("donation_amount").alias("_amount"))
+    )
+    repeat = F.col("_projects") > 1
+    return per_donor.groupBy("school_id").agg(
+        F.count(F.lit(1)).alias("donors"),
+        F.count_if(repeat).alias("repeat_donors"),
+        F.coalesce(F.sum("_amount"), F.lit(0)).cast(TOTAL).alias("total_donated"),
+        F.coalesce(F.sum(F.when(repeat, F.col("_amount"))), F.lit(0)).cast(TOTAL).alias("repeat_donated"),
+    ).withColumn("repeat_share", share("repeat_donated", "total_donated"))
+
+
+SCHOOL_REPEAT_DONORS_SQL = """
+WITH d AS (SELECT DISTINCT donation_id, project_id, donor_id, donation_amount FROM donations
+           WHERE donor_id IS NOT NULL),
+     p AS (SELECT DISTINCT project_id, school_id FROM projects WHERE school_id IS NOT NULL),
+     g AS (SELECT p.school_id, d.donor_id, count(DISTINCT d.project_id) AS projects, sum(d.donation_amount) AS amount
+           FROM d JOIN p USING (project_id) GROUP BY 1, 2)
+SELECT school_id, count(*)::BIGINT AS donors, count(*) FILTER (WHERE projects > 1)::BIGINT AS repeat_donors,
+       CAST(coalesce(sum(amount), 0) AS DECIMAL(28,2)) AS total_donated,
+       CAST(coalesce(sum(amount) FILTER (WHERE projects > 1), 0) AS DECIMAL(28,2)) AS repeat_donated,
+       CASE WHEN coalesce(sum(amount), 0) <> 0
+            THEN coalesce(sum(amount) FILTER (WHERE projects > 1), 0)::DOUBLE / sum(amount)::DOUBLE END
+         AS repeat_share
+FROM g GROUP BY 1
+"""
+
+
 def teacher_funding_summary(t: Tables) -> DataFrame:
     """Per teacher: projects, first and last posting date, total cost, money donated."""
     return (

@@ -71,6 +71,10 @@ def state_funding_summary(spark: SparkSession, root: str) -> DataFrame:
     return rollups.state_funding_summary(load_tables(spark, root))
 
 
+def school_repeat_donors(spark: SparkSession, root: str) -> DataFrame:
+    return rollups.school_repeat_donors(load_tables(spark, root))
+
+
 def teacher_funding_summary(spark: SparkSession, root: str) -> DataFrame:
     return rollups.teacher_funding_summary(load_tables(spark, root))
 

@@ -22,6 +22,7 @@ CASES = [
     (jobs.school_funding_summary, rollups.SCHOOL_FUNDING_SUMMARY_SQL),
     (jobs.state_funding_summary, rollups.STATE_FUNDING_SUMMARY_SQL),
     (jobs.teacher_funding_summary, rollups.TEACHER_FUNDING_SUMMARY_SQL),
+    (jobs.school_repeat_donors, rollups.SCHOOL_REPEAT_DONORS_SQL),
     (jobs.donor_giving_summary, rollups.DONOR_GIVING_SUMMARY_SQL),
     (jobs.category_funding_rates, rollups.CATEGORY_FUNDING_RATES_SQL),
     (jobs.funding_rate_by_experience, rollups.FUNDING_RATE_BY_EXPERIENCE_SQL),
