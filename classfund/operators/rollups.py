@@ -190,6 +190,32 @@ FROM g GROUP BY 1
 """
 
 
+def donor_retention_by_year(t: Tables) -> DataFrame:
+    """Per calendar year of a donor's first gift: donors, and those who gave again in a later year.
+
+    Each donor becomes one row (first and last year of receipt) in a
+    map-side combined aggregation, then donors are counted per first year.
+    Gifts without a donor id or a receipt date are left out.
+    """
+    years = t.donations.where(F.col("donor_id").isNotNull() & F.col("donation_received_date").isNotNull()) \
+        .groupBy("donor_id").agg(F.min(F.year("donation_received_date")).alias("_first"),
+                                 F.max(F.year("donation_received_date")).alias("_last"))
+    return years.groupBy(F.col("_first").alias("first_year")).agg(
+        F.count(F.lit(1)).alias("donors"),
+        F.count_if(F.col("_last") > F.col("_first")).alias("gave_again"),
+    ).withColumn("retention", share("gave_again", "donors"))
+
+
+DONOR_RETENTION_BY_YEAR_SQL = """
+WITH y AS (SELECT donor_id, min(year(donation_received_date)) AS f, max(year(donation_received_date)) AS l
+           FROM donations WHERE donor_id IS NOT NULL AND donation_received_date IS NOT NULL GROUP BY 1)
+SELECT CAST(f AS INTEGER) AS first_year, count(*)::BIGINT AS donors,
+       count(*) FILTER (WHERE l > f)::BIGINT AS gave_again,
+       (count(*) FILTER (WHERE l > f))::DOUBLE / count(*) AS retention
+FROM y GROUP BY 1
+"""
+
+
 def teacher_funding_summary(t: Tables) -> DataFrame:
     """Per teacher: projects, first and last posting date, total cost, money donated."""
     return (

@@ -75,6 +75,10 @@ def school_repeat_donors(spark: SparkSession, root: str) -> DataFrame:
     return rollups.school_repeat_donors(load_tables(spark, root))
 
 
+def donor_retention_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return rollups.donor_retention_by_year(load_tables(spark, root))
+
+
 def teacher_funding_summary(spark: SparkSession, root: str) -> DataFrame:
     return rollups.teacher_funding_summary(load_tables(spark, root))
 
