@@ -216,6 +216,41 @@ FROM y GROUP BY 1
 """
 
 
+def state_funding_trend(t: Tables) -> DataFrame:
+    """Per school state and posting year: projects posted, closed, fully funded, and the funded share of closed ones.
+
+    Projects are placed at their school's state (exact id match, state
+    present) and need a posting date; ``funded_rate`` is null for a year
+    with no closed project.
+    """
+    schools = one_per(t.schools.where(F.col("school_state").isNotNull()).select("school_id", "school_state"),
+                      "school_id")
+    projects = one_per(t.projects.where(F.col("project_posted_date").isNotNull()).select(
+        "project_id", "school_id", "project_posted_date", "project_current_status"), "project_id")
+    status = F.col("project_current_status")
+    return (
+        projects.join(schools, "school_id")
+        .groupBy("school_state", F.year("project_posted_date").alias("year"))
+        .agg(F.count(F.lit(1)).alias("projects"), F.count_if(status.isin(*CLOSED)).alias("closed"),
+             F.count_if(status == F.lit("Fully Funded")).alias("funded"))
+        .withColumn("funded_rate", share("funded", "closed"))
+    )
+
+
+STATE_FUNDING_TREND_SQL = """
+WITH s AS (SELECT DISTINCT school_id, school_state FROM schools WHERE school_state IS NOT NULL),
+     p AS (SELECT DISTINCT project_id, school_id, project_posted_date, project_current_status FROM projects
+           WHERE project_posted_date IS NOT NULL)
+SELECT s.school_state, CAST(year(p.project_posted_date) AS INTEGER) AS year, count(*)::BIGINT AS projects,
+       count(*) FILTER (WHERE project_current_status IN ('Fully Funded', 'Expired'))::BIGINT AS closed,
+       count(*) FILTER (WHERE project_current_status = 'Fully Funded')::BIGINT AS funded,
+       CASE WHEN count(*) FILTER (WHERE project_current_status IN ('Fully Funded', 'Expired')) > 0
+            THEN (count(*) FILTER (WHERE project_current_status = 'Fully Funded'))::DOUBLE
+                 / count(*) FILTER (WHERE project_current_status IN ('Fully Funded', 'Expired')) END AS funded_rate
+FROM p JOIN s USING (school_id) GROUP BY 1, 2
+"""
+
+
 def teacher_funding_summary(t: Tables) -> DataFrame:
     """Per teacher: projects, first and last posting date, total cost, money donated."""
     return (

@@ -79,6 +79,10 @@ def donor_retention_by_year(spark: SparkSession, root: str) -> DataFrame:
     return rollups.donor_retention_by_year(load_tables(spark, root))
 
 
+def state_funding_trend(spark: SparkSession, root: str) -> DataFrame:
+    return rollups.state_funding_trend(load_tables(spark, root))
+
+
 def teacher_funding_summary(spark: SparkSession, root: str) -> DataFrame:
     return rollups.teacher_funding_summary(load_tables(spark, root))
 

@@ -24,6 +24,7 @@ CASES = [
     (jobs.teacher_funding_summary, rollups.TEACHER_FUNDING_SUMMARY_SQL),
     (jobs.school_repeat_donors, rollups.SCHOOL_REPEAT_DONORS_SQL),
     (jobs.donor_retention_by_year, rollups.DONOR_RETENTION_BY_YEAR_SQL),
+    (jobs.state_funding_trend, rollups.STATE_FUNDING_TREND_SQL),
     (jobs.donor_giving_summary, rollups.DONOR_GIVING_SUMMARY_SQL),
     (jobs.category_funding_rates, rollups.CATEGORY_FUNDING_RATES_SQL),
     (jobs.funding_rate_by_experience, rollups.FUNDING_RATE_BY_EXPERIENCE_SQL),
