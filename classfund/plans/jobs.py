@@ -24,37 +24,44 @@ from ..tables import load_tables, read_table
 
 
 # Lookups -------------------------------------------------------------------
+# ``limit`` gives the first rows by project id (an interactive page, e.g.
+# 100); by default every match is returned.
 
-def find_by_status(spark: SparkSession, root: str, status: str = lookups.DEFAULT_STATUS) -> DataFrame:
-    return lookups.find_by_status(load_tables(spark, root), status)
+def find_by_status(spark: SparkSession, root: str, status: str = lookups.DEFAULT_STATUS,
+                   limit: int | None = None) -> DataFrame:
+    return lookups.find_by_status(load_tables(spark, root), status, limit)
 
 
-def find_by_school(spark: SparkSession, root: str, school_id: str = lookups.DEFAULT_SCHOOL) -> DataFrame:
-    return lookups.find_by_school(load_tables(spark, root), school_id)
+def find_by_school(spark: SparkSession, root: str, school_id: str = lookups.DEFAULT_SCHOOL,
+                   limit: int | None = None) -> DataFrame:
+    return lookups.find_by_school(load_tables(spark, root), school_id, limit)
 
 
-def find_by_donor(spark: SparkSession, root: str, donor_id: str = lookups.DEFAULT_DONOR) -> DataFrame:
-    return lookups.find_by_donor(load_tables(spark, root), donor_id)
+def find_by_donor(spark: SparkSession, root: str, donor_id: str = lookups.DEFAULT_DONOR,
+                  limit: int | None = None) -> DataFrame:
+    return lookups.find_by_donor(load_tables(spark, root), donor_id, limit)
 
 
-def find_by_teacher(spark: SparkSession, root: str, teacher_id: str = lookups.DEFAULT_TEACHER) -> DataFrame:
-    return lookups.find_by_teacher(load_tables(spark, root), teacher_id)
+def find_by_teacher(spark: SparkSession, root: str, teacher_id: str = lookups.DEFAULT_TEACHER,
+                    limit: int | None = None) -> DataFrame:
+    return lookups.find_by_teacher(load_tables(spark, root), teacher_id, limit=limit)
 
 
 def project_details(spark: SparkSession, root: str, project_id: str = lookups.DEFAULT_PROJECT) -> DataFrame:
     return lookups.project_details(load_tables(spark, root), project_id)
 
 
-def find_by_need(spark: SparkSession, root: str, state: str = lookups.DEFAULT_STATE) -> DataFrame:
-    return lookups.find_by_need(load_tables(spark, root), state)
+def find_by_need(spark: SparkSession, root: str, state: str = lookups.DEFAULT_STATE, limit: int = 10) -> DataFrame:
+    return lookups.find_by_need(load_tables(spark, root), state, limit)
 
 
-def find_by_shortfall(spark: SparkSession, root: str, state: str = lookups.DEFAULT_STATE) -> DataFrame:
-    return lookups.find_by_shortfall(load_tables(spark, root), state)
+def find_by_shortfall(spark: SparkSession, root: str, state: str = lookups.DEFAULT_STATE,
+                      limit: int = 10) -> DataFrame:
+    return lookups.find_by_shortfall(load_tables(spark, root), state, limit)
 
 
-def preview_projects(spark: SparkSession, root: str) -> DataFrame:
-    return lookups.preview_projects(load_tables(spark, root))
+def preview_projects(spark: SparkSession, root: str, limit: int = 3) -> DataFrame:
+    return lookups.preview_projects(load_tables(spark, root), limit)
 
 
 # Roll-ups ------------------------------------------------------------------
