@@ -17,7 +17,9 @@ REPORTS = ["find_by_status", "find_by_school", "find_by_donor", "find_by_teacher
            "state_funding_summary", "teacher_funding_summary", "donor_giving_summary", "top_donors",
            "top_projects_by_amount", "resource_cost_by_year", "profile_columns", "repeated_rows_report",
            "orphan_donations", "projects_missing_refs", "export_rejects", "approx_profile_distinct",
-           "donations_before_posting"]
+           "donations_before_posting", "donation_delay_by_state", "funding_rate_by_experience",
+           "vendor_price_spread", "resource_price_outliers", "project_cost_vs_resources", "school_repeat_donors",
+           "donor_retention_by_year", "state_funding_trend", "value_counts", "funding_training_set"]
 
 
 def _plan(df) -> str:
