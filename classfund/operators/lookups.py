@@ -226,8 +226,8 @@ def preview_projects(t: Tables, limit: int = 3) -> DataFrame:
     ids = t.projects.select("project_id")
     bound = ids.agg(F.min("project_id")).scalar()
     for _ in range(limit - 1):
-        bound = ids.where(F.col("project_id") > bound).agg(F.min("project_id")).scalar()
-    bound = F.coalesce(bound, ids.agg(F.max("project_id")).scalar())
+        # With fewer ids than ``limit`` the last bound found is kept.
+        bound = F.coalesce(ids.where(F.col("project_id") > bound).agg(F.min("project_id")).scalar(), bound)
     head = t.projects.where(F.col("project_id") <= bound).select(*ID_AND_TITLE)
     return one_per(head, "project_id").orderBy("project_id").limit(limit)
 
