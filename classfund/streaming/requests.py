@@ -41,7 +41,10 @@ def read_request_stream(spark: SparkSession, root: str, name: str, files_per_tri
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    if "://" not in path and os.path.isfile(path):
+    local = path[len("file://"):] if path.startswith("file://") else path[len("file:"):] \
+        if path.startswith("file:") else path
+    if "://" not in local and os.path.isfile(local):
+        # A file stream reads folders: watch the table's folder for this file name.
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)
 
