@@ -152,30 +152,38 @@ def _reason(n_fields: int, extra: list[tuple[Column, str]]) -> Column:
     return reason
 
 
-def export_records(lines: DataFrame, prefix: str) -> DataFrame:
-    """Data records (header copies skipped) of the export files whose name starts with ``prefix``."""
-    chosen = lines.where(F.col("file_name").startswith(prefix))
-    # Records are read twice (the header of each file, then the data), so
-    # they are computed once into the checkpoint folder.
-    return with_fields(data_records(materialize(assemble_records(chosen))))
+def export_records(lines: DataFrame, prefix: str, records: DataFrame | None = None) -> DataFrame:
+    """Data records (header copies skipped) of the export files whose name starts with ``prefix``.
+
+    ``records`` may hold records already assembled for several exports;
+    otherwise the lines of these files are assembled here.
+    """
+    if records is None:
+        chosen = lines.where(F.col("file_name").startswith(prefix))
+        # Records are read twice (the header of each file, then the data), so
+        # they are computed once into the checkpoint folder.
+        records = materialize(assemble_records(chosen))
+    else:
+        records = records.where(F.col("file_name").startswith(prefix))
+    return with_fields(data_records(records))
 
 
-def ingest_schools(lines: DataFrame) -> DataFrame:
+def ingest_schools(lines: DataFrame, records: DataFrame | None = None) -> DataFrame:
     """Typed school rows plus ``reason`` (null when the record is accepted)."""
-    recs = export_records(lines, SCHOOLS_EXPORT)
+    recs = export_records(lines, SCHOOLS_EXPORT, records)
     return recs.select("file_name", "line_number", "record",
                        _reason(9, [(_lunch_ok(), "bad_number")]).alias("reason"),
                        *_typed(SCHOOL_COLUMNS, {"school_percentage_free_lunch": _field(3).try_cast("int")}))
 
 
-def ingest_donors(lines: DataFrame) -> DataFrame:
-    recs = export_records(lines, DONORS_EXPORT)
+def ingest_donors(lines: DataFrame, records: DataFrame | None = None) -> DataFrame:
+    recs = export_records(lines, DONORS_EXPORT, records)
     return recs.select("file_name", "line_number", "record", _reason(5, []).alias("reason"),
                        *_typed(DONOR_COLUMNS, {}))
 
 
-def ingest_teachers(lines: DataFrame) -> DataFrame:
-    recs = export_records(lines, TEACHERS_EXPORT)
+def ingest_teachers(lines: DataFrame, records: DataFrame | None = None) -> DataFrame:
+    recs = export_records(lines, TEACHERS_EXPORT, records)
     return recs.select("file_name", "line_number", "record", _reason(3, [(_date_ok(2), "bad_date")]).alias("reason"),
                        *_typed(TEACHER_COLUMNS, {"teacher_first_project_posted_date": strict_iso_date(_field(2))}))
 
@@ -200,9 +208,16 @@ def rejected(parsed: DataFrame) -> DataFrame:
 
 
 def export_rejects(lines: DataFrame) -> DataFrame:
-    """Every record of the three exports that the typed ingest rejects, with the reason."""
-    return rejected(ingest_schools(lines)).unionByName(rejected(ingest_donors(lines))).unionByName(
-        rejected(ingest_teachers(lines)))
+    """Every record of the three exports that the typed ingest rejects, with the reason.
+
+    The three exports' lines are assembled into records in one pass.
+    """
+    prefix = F.col("file_name")
+    chosen = lines.where(prefix.startswith(SCHOOLS_EXPORT) | prefix.startswith(DONORS_EXPORT)
+                         | prefix.startswith(TEACHERS_EXPORT))
+    records = materialize(assemble_records(chosen))
+    return rejected(ingest_schools(lines, records)).unionByName(rejected(ingest_donors(lines, records))) \
+        .unionByName(rejected(ingest_teachers(lines, records)))
 
 
 def read_permissive_schools(lines: DataFrame) -> DataFrame:
