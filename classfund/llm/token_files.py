@@ -155,11 +155,11 @@ def read_token_files(files: DataFrame) -> DataFrame:
                      pa.array([ids[4 * a:4 * b] for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary())],
                     ["part", "start", "doc_id", "ids"])
 
-    # One row per written part, so the running total over all parts is a small table.
+    # One row per written part: a small table at any corpus size, and safe to broadcast.
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     before = (files.groupBy("part").agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, x: a + x)).alias("n"))
               .select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")))
-    return (files.drop("segment").mapInArrow(documents, DOCUMENT).join(before, "part")
+    return (files.drop("segment").mapInArrow(documents, DOCUMENT).join(F.broadcast(before), "part")
             .select("doc_id", (F.col("before") + F.col("start")).alias("start"), "ids"))
 
 
