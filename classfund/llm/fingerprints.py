@@ -26,7 +26,7 @@ def with_fingerprint(rows: DataFrame, text: str = "text", name: str = "fingerpri
     Equal texts have equal fingerprints; case and the white space between words don't matter. A null text
     counts as empty. Texts of fewer than five words are one shingle.
     """
-    words, hashes, bins, filled = (f"_{part}_{name}" for part in ("words", "hashes", "bins", "filled"))
+    words, hashes, bins, own, filled = (f"_{part}_{name}" for part in ("words", "hashes", "bins", "own", "filled"))
     shingle = F.xxhash64
     rows = rows.withColumn(words, F.split(F.trim(F.regexp_replace(F.lower(F.coalesce(F.col(text), F.lit(""))), r"\s+", " ")), " "))
     # Each bin's largest possible value joins the hashes, so every bin is there and, once sorted, starts with its least value.
@@ -43,14 +43,14 @@ def with_fingerprint(rows: DataFrame, text: str = "text", name: str = "fingerpri
     def value_at(value: Column, i: Column) -> Column:
         draws = [F.get(bins, F.get(_array(numbers), i)) for numbers in drawn]
         # Sparse texts can miss with every draw; then the filled bin of the least joint hash is taken.
-        rest = F.array_min(F.transform(F.filter(bins, lambda v: ~empty(v)),
-                                       lambda v: F.struct(F.xxhash64(i, bin_of(v)).alias("order"), v.alias("value"))))
+        rest = F.when(F.size(own) > 0, F.array_min(F.transform(
+            own, lambda v: F.struct(F.xxhash64(i, bin_of(v)).alias("order"), v.alias("value")))))
         return F.coalesce(*[F.when(~empty(v), v) for v in [value, *draws]], rest["value"])
 
-    rows = rows.withColumn(filled, F.transform(bins, value_at))
+    rows = rows.withColumn(own, F.filter(bins, lambda v: ~empty(v))).withColumn(filled, F.transform(bins, value_at))
     digits = _array([f"{v:02x}" for v in range(256)])
     low = F.transform(filled, lambda v: F.get(digits, v.bitwiseAND(F.lit(255)).cast("int")))
-    return rows.withColumn(name, F.array_join(low, "")).drop(words, hashes, bins, filled)
+    return rows.withColumn(name, F.array_join(low, "")).drop(words, hashes, bins, own, filled)
 
 
 def likeness(one: Column, other: Column) -> Column:
