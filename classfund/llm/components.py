@@ -28,10 +28,9 @@ def components(edges: DataFrame) -> DataFrame:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
                 edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
         before = state
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = (both.join(_least(both, "a", "b"), "a").where("b > a")
-                 .select(F.col("b").alias("a"), F.least("a", "least").alias("b")).distinct())
-        small = large.join(_least(large, "a", "b"), "a")
-        edges = stored(small.select("a", F.col("least").alias("b"))
-                       .unionByName(small.where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b")))
-                       .distinct(), "links")
+        small = edges.join(_least(edges, "a", "b"), "a")
+        edges = (small.select("a", F.col("least").alias("b"))
+                 .unionByName(small.where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))).distinct())
+        both = stored(edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))), "links")
+        edges = stored(both.join(_least(both, "a", "b"), "a").where("b > a")
+                       .select(F.col("b").alias("a"), F.least("a", "least").alias("b")).distinct(), "links")

@@ -132,8 +132,9 @@ def _candidates(texts: DataFrame, threshold: float, tolerance: float) -> DataFra
 
     def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "cell"):
-            names = table["text_id"].to_numpy()
-            values = table["signature"].combine_chunks().flatten().to_numpy().view(np.uint16).reshape(len(names), -1)
+            # A text stands in many buckets; what connects it in any of them is reported once.
+            names, number = np.unique(table["text_id"].to_numpy(), return_inverse=True)
+            values = table["signature"].combine_chunks().flatten().to_numpy().view(np.uint16).reshape(len(number), -1)
             found = []
             for left, right in pairs_in_cells(*(table[c].to_numpy() for c in ("cell", "side", "same"))):
                 matches = np.zeros(len(left), np.int64)
@@ -142,7 +143,7 @@ def _candidates(texts: DataFrame, threshold: float, tolerance: float) -> DataFra
                     matches += (values[left, part] == values[right, part]).sum(axis=1)
                     likely = matches >= needed
                     left, right, matches = left[likely], right[likely], matches[likely]
-                found.append((left, right))
+                found.append((number[left], number[right]))
             if found:
                 root = roots(len(names), *(np.concatenate(side) for side in zip(*found, strict=True)))
                 linked = root != np.arange(len(root))
