@@ -34,14 +34,14 @@ class TemplateRules:
 
 
 def line_tokens(line: Column) -> Column:
-    return F.split(F.trim(line), r"\s+")
+    return F.split(F.trim(line), " ")
 
 
 def leaf_of(line: Column, depth: int) -> Column:
     """The tree leaf of a line: its token count and leading tokens; tokens with digits are all alike."""
-    tokens = line_tokens(line)
-    lead = [F.coalesce(F.get(tokens, F.lit(i)), F.lit("")) for i in range(depth)]
-    return F.xxhash64(F.size(tokens), *[F.when(t.rlike("[0-9]"), F.lit("0")).otherwise(t) for t in lead])
+    line = F.trim(line)
+    spaces = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
+    return F.xxhash64(spaces, F.regexp_replace(F.substring_index(line, " ", depth), "[^ ]*[0-9][^ ]*", "0"))
 
 
 def _lines(documents: DataFrame, rules: TemplateRules) -> DataFrame:
