@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from .storage import read_documents, stored
 
 BROADCAST_ROWS = 1_000_000
+ABOUT = ["about_0", "about_1", "about_2"]
 
 
 @dataclass(frozen=True)
@@ -45,34 +46,40 @@ def leaf_of(line: Column, depth: int) -> Column:
 
 
 def _lines(documents: DataFrame, rules: TemplateRules) -> DataFrame:
-    """Every line with its leaf, and ``about``: the least leaf of its document, which copies share."""
+    """Every line with its leaf, and what else its document is about: three times the least of the other
+    leaves, each time by another hash. Copies of a document mostly share these, other documents don't."""
     rows = documents.select(F.xxhash64("doc_id", "text").alias("document"), F.split("text", "\n").alias("lines"))
     leaves = rows.withColumn("leaves", F.transform("lines", lambda line: leaf_of(line, rules.depth)))
-    return (leaves.select("document", F.array_min("leaves").alias("about"),
-                          F.posexplode(F.arrays_zip("lines", "leaves")).alias("line", "own"))
-            .select("document", "about", "line", F.col("own.lines").alias("text"), F.col("own.leaves").alias("leaf")))
+    least = {name: F.slice(F.sort_array(F.array_distinct(F.transform("leaves", lambda leaf, i=i: F.xxhash64(leaf, F.lit(i))))), 1, 2)
+             for i, name in enumerate(ABOUT)}
+    lines = leaves.withColumns(least).select("document", *ABOUT, F.posexplode(F.arrays_zip("lines", "leaves")).alias("line", "own"))
+    other = [F.coalesce(F.when(F.get(name, F.lit(0)) == F.xxhash64("own.leaves", F.lit(i)), F.get(name, F.lit(1)))
+                        .otherwise(F.get(name, F.lit(0))), F.lit(0)).alias(name) for i, name in enumerate(ABOUT)]
+    return lines.select("document", *other, "line", F.col("own.lines").alias("text"), F.col("own.leaves").alias("leaf"))
+
+
+def _different() -> Column:
+    """How many different documents a group's lines come from, copies counted once."""
+    return F.greatest(*map(F.count_distinct, ABOUT)).alias("documents")
 
 
 def recurring_lines(documents: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
     """``document`` (hash of doc_id and text) and number ``line``, from 0, of each line of a recurring template."""
     enough = F.col("documents") >= rules.documents
-    leaves = stored(_lines(documents, rules).select("leaf", "about").distinct()
-                    .groupBy("leaf").agg(F.count(F.lit(1)).alias("documents")).where(enough).select("leaf"), "leaves")
+    leaves = stored(_lines(documents, rules).groupBy("leaf").agg(_different()).where(enough).select("leaf"), "leaves")
     known = F.broadcast(leaves) if leaves.count() <= BROADCAST_ROWS else leaves
     lines = stored(_lines(documents, rules).join(known, "leaf").where(F.size(line_tokens(F.col("text"))) >= rules.tokens)
                    .withColumn("id", F.monotonically_increasing_id()), "lines")
 
-    tokens = lines.select("id", "leaf", "about", F.posexplode(line_tokens(F.col("text"))).alias("place", "token"))
-    constants = (tokens.select("leaf", "place", "token", "about").distinct().groupBy("leaf", "place", "token")
-                 .agg(F.count(F.lit(1)).alias("documents")).where(enough).drop("documents"))
+    tokens = lines.select("id", "leaf", *ABOUT, F.posexplode(line_tokens(F.col("text"))).alias("place", "token"))
+    constants = tokens.groupBy("leaf", "place", "token").agg(_different()).where(enough).drop("documents")
     masked = (tokens.join(constants.withColumn("constant", F.lit(1)), ["leaf", "place", "token"], "left")
               .groupBy("id").agg(F.avg(F.coalesce("constant", F.lit(0))).alias("share"),
                                  F.bit_xor(F.when(F.col("constant") == 1, F.xxhash64("leaf", "place", "token")))
                                  .alias("template"))
               .where(F.col("share") >= rules.constant))
-    parsed = stored(lines.drop("text").join(masked, "id").select("document", "line", "about", "template"), "templates")
-    counted = parsed.groupBy("template", "about").agg(F.count_distinct("document").alias("all"))
-    recurring = (counted.groupBy("template").agg(F.count(F.lit(1)).alias("documents"), F.sum("all").alias("all"))
+    parsed = stored(lines.drop("text").join(masked, "id").select("document", "line", *ABOUT, "template"), "templates")
+    recurring = (parsed.groupBy("template").agg(_different(), F.count_distinct("document").alias("all"))
                  .where(enough & (F.col("documents") >= rules.distinct * F.col("all"))))
     return parsed.join(recurring, "template").select("document", "line").distinct()
 

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -100,7 +101,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, examples: int = 3000, s
         rows = own.orderBy(F.xxhash64("piece"), "piece").limit(samples).collect()
         found[quality] = zstandard.train_dictionary(DICTIONARY_BYTES, [bytes(r["piece"]) for r in rows]).as_bytes()
     model = QualityModel(good=found[1], bad=found[0])
-    rows = with_features(texts.where("curve").select("text", "quality"), model).select("features", "quality").collect()
+    rows = texts.where("curve").select(judged(F.col("text"), model)["features"].alias("features"), "quality").collect()
     x, y = np.array([r["features"] for r in rows]).reshape(-1, 2), np.array([r["quality"] for r in rows])
     share = np.array([counts[q] / max(1, (y == q).sum()) for q in (0, 1)])  # the corpus's own mix of labels
     centre, scale = x.mean(axis=0), x.std(axis=0) + 1e-9
@@ -108,19 +109,15 @@ def fit_quality(documents: DataFrame, labels: DataFrame, examples: int = 3000, s
     return QualityModel(model.good, model.bad, tuple(centre), tuple(scale), tuple(weights))
 
 
-def with_features(documents: DataFrame, model: QualityModel) -> DataFrame:
-    """Add ``features`` and ``score`` to rows with a ``text``; a null text counts as empty."""
+def judged(text: Column, model: QualityModel) -> Column:
+    """A text's ``features`` and ``score`` as a struct; a null text counts as empty."""
 
     @F.pandas_udf("features array<double>, score double")
-    def judge(texts):
-        import pandas as pd
-
+    def judge(texts: pd.Series) -> pd.DataFrame:
         features = np.array([model.features(t) for t in texts]).reshape(-1, 2)
         return pd.DataFrame({"features": list(features), "score": model.scores(features)})
 
-    judged = documents.withColumn("_judged", judge("text"))
-    return judged.select(*[F.col(f"`{c}`") for c in documents.columns if c not in ("features", "score")],
-                         "_judged.features", "_judged.score")
+    return judge(text)
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
@@ -128,6 +125,6 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     documents = read_documents(spark, root).select("doc_id", "text")
     labels = read_documents(spark, root, "labels").select("doc_id", "quality")
     model = fit_quality(documents, labels.where(~held_out(F.col("doc_id"))))
-    return with_features(documents, model).select(
+    return documents.withColumn("score", judged(F.col("text"), model)["score"]).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))

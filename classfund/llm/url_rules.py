@@ -58,19 +58,21 @@ def url_tokens(url: Column) -> Column:
     return F.array_distinct(F.concat(words(host_of(url), "host:"), words(F.regexp_replace(rest, "^[^/?#]*", ""), "")))
 
 
-def mine_rules(urls: DataFrame, min_support: float = 0.002, min_confidence: float = 0.5) -> list[Rule]:
+def mine_rules(urls: DataFrame, min_support: float = 0.002, min_confidence: float = 0.5,
+               min_pages: int = 20) -> list[Rule]:
     """Token combinations that mark bad pages, from rows with ``url`` and boolean ``bad``.
 
     A rule's tokens occur together with the bad label in at least ``min_support`` of the labelled
-    URLs, which bounds the number of rules at any corpus size, and at least ``min_confidence`` of the
+    URLs (and in ``min_pages`` of them), which bounds the number of rules at any corpus size, and at least ``min_confidence`` of the
     URLs that have them are bad. A rule is pruned if a part of it is as confident. Null labels are left out.
     """
     known = urls.where(F.col("bad").isNotNull()).select(F.array_union(
         F.coalesce(url_tokens(F.col("url")), F.array().cast("array<string>")),
         F.when(F.col("bad"), F.array(F.lit(BAD))).otherwise(F.array().cast("array<string>"))).alias("items"))
-    if known.isEmpty():
+    support = max(min_support, min_pages / max(1, known.count()))
+    if support > 1:
         return []
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(known)
+    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(known)
     rows = model.associationRules.where(F.col("consequent")[0] == BAD).select("antecedent", "confidence").collect()
     kept: list[Rule] = []
     for row in sorted(rows, key=lambda r: (len(r["antecedent"]), -r["confidence"], sorted(r["antecedent"]))):

@@ -13,7 +13,7 @@ from classfund.llm.decontamination import contaminated
 from classfund.llm.jaccard_join import near_duplicates
 from classfund.llm.line_templates import without_recurring_lines
 from classfund.llm.packing import Limits, packed_sequences
-from classfund.llm.quality import fit_quality, with_features
+from classfund.llm.quality import fit_quality, judged
 from classfund.llm.storage import read_documents, stored
 from classfund.llm.tokens import read_vocabulary
 
@@ -21,7 +21,7 @@ from classfund.llm.tokens import read_vocabulary
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are likelier bad than good, by a model fitted on all labels."""
     model = fit_quality(docs, read_documents(spark, sf_dir, "labels"))
-    return with_features(docs, model).where("score >= 0.5").select(*docs.columns)
+    return docs.where(judged(F.col("text"), model)["score"] >= 0.5)
 
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
