@@ -9,15 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ..schemas import MONEY
-
 # Placeholder printed for a missing value in display text and fills.
 NONE_TEXT = "None"
 
 # A non-negative plain decimal: digits, at most one point, at most two decimals.
-PLAIN_AMOUNT = r"^[0-9]+(\.[0-9]{1,2})?$"
+PLAIN_AMOUNT = r"^[0-9]+(\.[0-9]{1,2})?\z"
 # A calendar date written exactly as YYYY-MM-DD.
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def col(c: str | Column) -> Column:
@@ -31,7 +29,9 @@ def percentage_funded(total: str | Column, cost: str | Column) -> Column:
 
 def rounded_share(part: str | Column, whole: str | Column, places: int = 2) -> Column:
     """part / whole * 100 rounded half to even (0.125 -> 0.12); null when whole is 0."""
-    return F.bround(F.try_divide(col(part).cast("double"), col(whole).cast("double")) * F.lit(100.0), places)
+    # Counts are divided as decimals: a double can lie just beside a tie such as 14.375.
+    exact = F.try_divide(col(part).cast("decimal(20,0)") * 100, col(whole).cast("decimal(20,0)"))
+    return F.bround(exact, places).cast("double")
 
 
 def share(part: str | Column, whole: str | Column) -> Column:
@@ -39,29 +39,12 @@ def share(part: str | Column, whole: str | Column) -> Column:
     return F.try_divide(col(part).cast("double"), col(whole).cast("double"))
 
 
-def cast_or_null(c: str | Column, data_type: str) -> Column:
-    """Cast that yields null for malformed input instead of failing the job."""
-    return col(c).try_cast(data_type)
-
-
 def strict_iso_date(text: str | Column) -> Column:
     """The date for text that is exactly a valid YYYY-MM-DD date, else null."""
     t = col(text)
     return F.when(t.rlike(ISO_DATE), F.try_to_date(t, "yyyy-MM-dd"))
 
 
-def is_blank(text: str | Column) -> Column:
-    """Null or the empty string."""
-    t = col(text)
-    return t.isNull() | (t == F.lit(""))
-
-
-def plain_amount(text: str | Column) -> Column:
-    """Money from text like '12', ' 25.50 ' (trimmed); null when not a plain amount."""
-    t = F.trim(col(text))
-    return F.when(t.rlike(PLAIN_AMOUNT), t.try_cast(MONEY))
-
-
 def format_label(project_id: str | Column, title: str | Column) -> Column:
     """Display label '<id> - <title>', a null written as 'None'."""
     return F.concat(
@@ -81,11 +64,6 @@ def money_text(c: str | Column) -> Column:
     return F.coalesce(col(c).cast("decimal(38,2)").cast("string"), F.lit(NONE_TEXT))
 
 
-def format_timestamp(c: str | Column) -> Column:
-    """A time as text to the second."""
-    return F.date_format(col(c), "yyyy-MM-dd HH:mm:ss")
-
-
 def generated_id(namespace: str, *keys: str | Column) -> Column:
     """A 32-character lower-case hex id, derived from a namespace and the row's keys.
 

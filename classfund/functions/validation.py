@@ -37,7 +37,7 @@ def flag_ok(text: str | Column) -> Column:
 def parsed_count(text: str | Column) -> Column:
     """A 32-bit integer from text made only of digits, else null."""
     t = col(text)
-    return F.when(t.rlike(r"^[0-9]+$"), t.try_cast("int"))
+    return F.when(t.rlike(r"^[0-9]+\z"), t.try_cast("int"))
 
 
 def optional_amount(text: str | Column) -> tuple[Column, Column]:
@@ -48,8 +48,8 @@ def optional_amount(text: str | Column) -> tuple[Column, Column]:
 
 
 def optional_date(text: str | Column) -> tuple[Column, Column]:
-    """(value, ok) for a YYYY-MM-DD date that may be null or empty."""
-    empty = col(text).isNull() | (F.trim(col(text)) == F.lit(""))
+    """(value, ok) for a YYYY-MM-DD date that may be null or empty; blanks alone are not a date."""
+    empty = col(text).isNull() | (col(text) == F.lit(""))
     value = strict_iso_date(text)
     return value, empty | value.isNotNull()
 

@@ -29,7 +29,9 @@ QUANTILE_ACCURACY = 10_000
 
 def approx_distinct(column: str, lg_k: int = SKETCH_LG_K) -> Column:
     """Estimated number of distinct non-null values; values compare by their text."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(column).cast("string"), lg_k)).cast("double")
+    # The sketch skips empty strings, so each text gets a character in front.
+    text = F.concat(F.lit("="), F.col(column).cast("string"))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(text, lg_k)).cast("double")
 
 
 def approx_distinct_donors_by_state(t: Tables, lg_k: int = SKETCH_LG_K) -> DataFrame:

@@ -31,7 +31,6 @@ from ..tables import Tables
 from .features import CATEGORY_CODES, categorised_projects, fit_category_indexer
 
 POINT = list(CATEGORY_CODES.values())
-MAX_REFINE_STEPS = 100
 
 
 def category_points(t: Tables) -> DataFrame:
@@ -70,17 +69,28 @@ class Clustering:
 
 
 def fit_clusters(tuples: DataFrame, dims: list[str], k: int, seed: int = 1) -> Clustering:
-    """k-means on weighted tuples, refined to a stable partition (empty clusters dropped)."""
+    """k-means on weighted tuples, refined to a stable partition (empty clusters dropped).
+
+    Each step lowers the total distance, so steps go on until no tuple changes its cluster. Coming
+    back to earlier centres, which only rounding could cause, is an error.
+    """
     features = VectorAssembler(inputCols=dims, outputCol="_features").transform(tuples)
     model = KMeans(k=k, seed=seed, featuresCol="_features", weightCol="weight").fit(features)
     centres = {j: [float(x) for x in c] for j, c in enumerate(model.clusterCenters())}
-    for _ in range(MAX_REFINE_STEPS):
+    return Clustering(k, stable_centres(tuples, dims, centres), dims)
+
+
+def stable_centres(tuples: DataFrame, dims: list[str], centres: dict[int, list[float]]) -> dict[int, list[float]]:
+    """Move each centre to the mean of its tuples until no tuple changes its cluster."""
+    seen = set()
+    while True:
         means = _means(tuples, dims, nearest(centres, dims))
-        moved = tuples.where(nearest(centres, dims) != nearest(means, dims)).limit(1).count()
+        if tuples.where(nearest(centres, dims) != nearest(means, dims)).isEmpty():
+            return means
+        if (state := str(sorted(means.items()))) in seen:
+            raise RuntimeError("k-means refinement came back to earlier centres")
+        seen.add(state)
         centres = means
-        if not moved:
-            break
-    return Clustering(k, centres, dims)
 
 
 def silhouette(tuples: DataFrame, dims: list[str], cluster: Column) -> tuple[int, int, float | None]:
@@ -148,11 +158,18 @@ def score_cluster_counts(t: Tables, ks: range = range(2, 10), seed: int = 1, par
         return list(pool.map(score, ks))
 
 
+def _by_silhouette(scored: tuple) -> tuple:
+    """Orders (k, clusters, silhouette, ...) from worst to best; without a silhouette comes first."""
+    return scored[2] is not None, scored[2] or 0.0, -scored[0]
+
+
 def select_cluster_count(t: Tables, ks: range = range(2, 10), seed: int = 1) -> DataFrame:
-    """One fit per k; silhouette of each; the best k (ties to the smallest) is chosen."""
+    """One fit per k; silhouette of each; the best k (ties to the smallest) is chosen.
+
+    Where no k has a silhouette, as all projects are alike, the smallest k is chosen.
+    """
     rows = [(k, c, s) for k, c, s, _ in score_cluster_counts(t, ks, seed)]
-    scored = [r for r in rows if r[2] is not None]
-    best = max(scored, key=lambda r: (r[2], -r[0]))[0] if scored else None
+    best = max(rows, key=_by_silhouette)[0]
     return t.spark.createDataFrame([(k, c, s, k == best) for k, c, s in rows],
                                    "k int, clusters int, silhouette double, chosen boolean")
 
@@ -166,8 +183,7 @@ def find_similar(t: Tables, project_id: str, k: int | None = None, seed: int = 1
     """
     points = category_points(t)
     if k is None:
-        scored = [s for s in score_cluster_counts(t, seed=seed) if s[2] is not None]
-        clustering = max(scored, key=lambda s: (s[2], -s[0]))[3]
+        clustering = max(score_cluster_counts(t, seed=seed), key=_by_silhouette)[3]
     else:
         clustering = fit_clusters(materialize(weighted_tuples(points, POINT)), POINT, k, seed)
     clustered = points.select("project_id", clustering.assign().alias("cluster"))

@@ -218,18 +218,11 @@ FROM c ORDER BY rank LIMIT 10
 def preview_projects(t: Tables, limit: int = 3) -> DataFrame:
     """Id and title of the first ``limit`` distinct projects by id: a smoke check.
 
-    The largest id to show is found by a chain of scalar subqueries (the
-    smallest id, then the smallest above it, ...), each a map-side min over
-    the id column with no shuffle; only the few rows up to it are then
-    de-duplicated and sorted. The plan stays lazy: one action runs it all.
+    Spark keeps only the ``limit`` smallest ids of each task while it looks for them; the titles are then
+    read for those alone.
     """
-    ids = t.projects.select("project_id")
-    bound = ids.agg(F.min("project_id")).scalar()
-    for _ in range(limit - 1):
-        # With fewer ids than ``limit`` the last bound found is kept.
-        bound = F.coalesce(ids.where(F.col("project_id") > bound).agg(F.min("project_id")).scalar(), bound)
-    head = t.projects.where(F.col("project_id") <= bound).select(*ID_AND_TITLE)
-    return one_per(head, "project_id").orderBy("project_id").limit(limit)
+    first = t.projects.select("project_id").distinct().orderBy("project_id").limit(limit)
+    return one_per(t.projects.select(*ID_AND_TITLE).join(first, "project_id", "left_semi"), "project_id").orderBy("project_id")
 
 
 PREVIEW_PROJECTS_SQL = """

@@ -37,6 +37,10 @@ PROFILED_COLUMNS = {
 PERIOD_START = dt.date(2000, 1, 1)
 PERIOD_END = dt.date(2018, 5, 31)
 
+# Rows are compared by their JSON text, which must keep nulls and whole microseconds.
+ROW_AS_JSON = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+               "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 
 def table_shapes(t: Tables, tables: tuple[str, ...] = DOMAIN_TABLES) -> DataFrame:
     """Row count, column count and column names of each table, as stored."""
@@ -140,7 +144,7 @@ def repeated_rows_report(t: Tables, tables: tuple[str, ...] = DOMAIN_TABLES) ->
                 F.sum("_n").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows"),
                 F.lit(None).cast("bigint").alias("repeated_ids"))
         else:
-            digest = F.sha2(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}), 256)
+            digest = F.sha2(F.to_json(F.struct(*df.columns), ROW_AS_JSON), 256)
             per_row = df.groupBy(key, digest.alias("_digest")).agg(F.count(F.lit(1)).alias("_n"))
             per_id = per_row.groupBy(key).agg(F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_distinct"))
             stats = per_id.agg(F.sum("_rows").alias("row_count"), F.sum("_distinct").alias("distinct_rows"),

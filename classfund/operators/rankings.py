@@ -151,11 +151,10 @@ def _known_project_totals(t: Tables) -> DataFrame:
 def _with_titles(t: Tables, top: DataFrame, *columns: str) -> DataFrame:
     """Attach project columns to the top-k rows.
 
-    ``top`` holds at most k rows, so it is broadcast (a bound of k) and the
-    projects scan streams past it without a shuffle; ``top`` is used once,
-    so the aggregation under it runs once.
+    ``top`` holds at most k rows; Spark broadcasts it when that is small, and the projects scan then
+    streams past it without a shuffle.
     """
-    joined = t.projects.select("project_id", *columns).join(F.broadcast(top), "project_id")
+    joined = t.projects.select("project_id", *columns).join(top, "project_id")
     return one_per(joined, "project_id")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.validation import validate_donation_requests, validate_project_requests
 from ..schemas import DONATIONS, PROJECTS, TEACHERS
-from ..sources.sinks import append_new, write_snapshot
+from ..sources.sinks import append_new, write_parts, write_snapshot
 from ..tables import one_per
 
 # Raw request field -> projects column, copied exactly.
@@ -139,19 +139,18 @@ def apply_prefix_changes(teachers: DataFrame, requests: DataFrame, snapshot_fold
 KNOWN_FLAG = "known_project"
 
 
-def clean_donations(donations: DataFrame, projects: DataFrame, folder: str) -> tuple[str, str]:
+def clean_donations(donations: DataFrame, projects: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """Write the validated donations table: one row per donation id, known projects only.
 
     Donations whose project id matches no project are set aside. Both come
     from one pass, written partitioned by whether the project is known;
-    returns the (clean, set-aside) folders.
+    returns the clean and the set-aside rows, read back.
     """
     distinct = one_per(donations, "donation_id")
     known = projects.select("project_id").distinct().withColumn(KNOWN_FLAG, F.lit(True))
     flagged = distinct.join(known, "project_id", "left").select(
         *DONATIONS.fieldNames(), F.coalesce(KNOWN_FLAG, F.lit(False)).alias(KNOWN_FLAG))
-    flagged.write.mode("errorifexists").partitionBy(KNOWN_FLAG).parquet(folder)
-    return f"{folder}/{KNOWN_FLAG}=true", f"{folder}/{KNOWN_FLAG}=false"
+    return write_parts(flagged, KNOWN_FLAG, folder, True, False)
 
 
 # What the writes produce with the default arguments, in DuckDB SQL over
@@ -184,7 +183,7 @@ WITH r AS (
          proj_cost IS NULL OR trim(proj_cost) = ''
            OR (regexp_full_match(trim(proj_cost), '[0-9]+(\\.[0-9]{1,2})?')
                AND TRY_CAST(trim(proj_cost) AS DECIMAL(18,2)) IS NOT NULL) AS cost_ok,
-         proj_exp_date IS NULL OR trim(proj_exp_date) = ''
+         proj_exp_date IS NULL OR proj_exp_date = ''
            OR (regexp_full_match(proj_exp_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
                AND TRY_CAST(proj_exp_date AS DATE) IS NOT NULL) AS date_ok
   FROM project_requests)
@@ -196,7 +195,7 @@ SELECT request_id, md5('projects' || chr(31) || CAST(request_id AS VARCHAR)) AS
        proj_grade_level AS project_grade_level_category, proj_resource AS project_resource_category,
        CASE WHEN trim(proj_cost) <> '' THEN CAST(trim(proj_cost) AS DECIMAL(18,2)) END AS project_cost,
        CAST(requested_at AS DATE) AS project_posted_date,
-       CASE WHEN trim(proj_exp_date) <> '' THEN CAST(proj_exp_date AS DATE) END AS project_expiration_date,
+       CASE WHEN proj_exp_date <> '' THEN CAST(proj_exp_date AS DATE) END AS project_expiration_date,
        'Live' AS project_current_status, CAST(NULL AS DATE) AS project_fully_funded_date
 FROM r WHERE cost_ok AND date_ok
 """

@@ -240,7 +240,7 @@ def scan_csv_typed(spark: SparkSession, root: str, folder: str | None = None) ->
     typed = ingest_school_export(spark, root)
     folder = folder or fresh_dir(spark, "schools-csv")
     files.write_csv(typed, folder)
-    return files.scan_csv_typed(spark, folder, typed.schema)
+    return files.scan_csv_typed(spark, folder, typed.schema, multi_line=True)
 
 
 # Approximate statistics ----------------------------------------------------
@@ -316,7 +316,7 @@ def clean_donations(spark: SparkSession, root: str, out: str | None = None) -> D
     """Write the validated donations table (and the set-aside orphans); returns it read back."""
     t = load_tables(spark, root)
     clean, _ = writes.clean_donations(t.donations, t.projects, out or fresh_dir(spark, "clean-donations"))
-    return spark.read.parquet(clean)
+    return clean
 
 
 def late_donation_requests(spark: SparkSession, root: str) -> DataFrame:
@@ -363,10 +363,12 @@ def train_funding_model(spark: SparkSession, root: str) -> DataFrame:
     return funding.train_funding_model(load_tables(spark, root)).coefficients(spark)
 
 
-def predict_percentage(spark: SparkSession, root: str, project_id: str | None = None) -> DataFrame:
-    """Train once on the closed projects, then score every project (or one)."""
+def predict_percentage(spark: SparkSession, root: str, project_id: str | None = None,
+                       model: str | None = None) -> DataFrame:
+    """Score every project (or one), with the model saved in folder ``model`` or else one trained now."""
     t = load_tables(spark, root)
-    return funding.predict_percentage(t, funding.train_funding_model(t), project_id)
+    fitted = funding.FundingModel.load(spark, model) if model else funding.train_funding_model(t)
+    return funding.predict_percentage(t, fitted, project_id)
 
 
 def save_and_score_funding_model(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
@@ -382,7 +384,7 @@ def save_and_score_funding_model(spark: SparkSession, root: str, folder: str | N
 def _ingest(spark: SparkSession, root: str, parse, columns: list[str], name: str, out: str | None) -> DataFrame:
     typed, _ = exports.ingest_export(parse(read_table(spark, root, "export_lines")), columns,
                                      out or fresh_dir(spark, name))
-    return spark.read.parquet(typed).select("file_name", "line_number", *columns)
+    return typed.select("file_name", "line_number", *columns)
 
 
 def ingest_school_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -30,7 +30,10 @@ def job_names() -> list[str]:
                   if fn.__module__ == jobs.__name__ and not name.startswith("_"))
 
 
-def parse_value(text: str):
+def parse_value(text: str, kind: str = ""):
+    """The value of a parameter declared as ``kind``; ids and zips stay text."""
+    if kind.startswith("str"):
+        return text
     if re.fullmatch(r"-?[0-9]+", text):
         return int(text)
     if re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", text):
@@ -49,8 +52,9 @@ def main(argv: list[str] | None = None, spark=None) -> int:
     args = parser.parse_args(argv)
 
     params = dict(p.split("=", 1) for p in args.param)
+    kinds = {k: str(p.annotation) for k, p in inspect.signature(getattr(jobs, args.job)).parameters.items()}
     spark = spark or build_session(app_name=f"classfund-{args.job}")
-    result = getattr(jobs, args.job)(spark, args.root, **{k: parse_value(v) for k, v in params.items()})
+    result = getattr(jobs, args.job)(spark, args.root, **{k: parse_value(v, kinds.get(k, "")) for k, v in params.items()})
     if args.out:
         writer = result.write.mode("errorifexists")
         if args.format == "csv":

@@ -24,13 +24,15 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import ISO_DATE, strict_iso_date
 from ..session import materialize
+from .sinks import write_parts
 
 # Lines per chunk of the prefix scans; bounds the rows any window sorts.
 CHUNK_LINES = 50_000
 
-# One CSV field: a quoted field (doubled quotes inside) or an unquoted run
-# up to the next comma, each preceded by the start of the record or a comma.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field and the comma before it (the record gets one in front): a quoted
+# part (doubled quotes inside), if any, and all text up to the next comma.
+FIELD_PATTERN = r',((?:"(?:[^"]++|"")*+")?[^,]*+)'
+QUOTED_FIELD = r'(?s)^"((?:[^"]++|"")*+)"(.*)\z'
 
 SCHOOL_COLUMNS = ["school_id", "school_name", "school_metro_type", "school_percentage_free_lunch",
                   "school_state", "school_zip", "school_city", "school_county", "school_district"]
@@ -61,7 +63,7 @@ def assemble_records(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFr
         "file_name", "line_number",
         F.regexp_replace(
             F.when(F.col("line_number") == 1, F.regexp_replace("line", "^﻿", "")).otherwise(F.col("line")),
-            "\r$", "").alias("line"),
+            r"\r\z", "").alias("line"),
     ).withColumn("_quotes", (F.length("line") - F.length(F.regexp_replace("line", '"', ""))) % 2) \
      .withColumn("_chunk", F.floor((F.col("line_number") - 1) / chunk_lines))
 
@@ -96,16 +98,18 @@ def assemble_records(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFr
 
 
 def _unquote(field: Column) -> Column:
-    """A quoted field without its quotes and with doubled quotes undone; others unchanged."""
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.substr(field, F.lit(2), F.length(field) - 2)
-    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    """A quoted field without its quotes and with doubled quotes undone; others unchanged.
+
+    Text after the closing quote stays, as CSV readers do: ``"a"b`` is ``ab``.
+    """
+    inner = F.replace(F.regexp_extract(field, QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
+    return F.when(field.rlike(QUOTED_FIELD), F.concat(inner, F.regexp_extract(field, QUOTED_FIELD, 2))).otherwise(field)
 
 
 def split_fields(record: str | Column) -> Column:
     """The record's fields as an array: quotes removed, doubled quotes undone."""
     text = F.col(record) if isinstance(record, str) else record
-    return F.transform(F.regexp_extract_all(text, F.lit(FIELD_PATTERN), 1), _unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), 1), _unquote)
 
 
 def with_fields(records: DataFrame) -> DataFrame:
@@ -137,7 +141,7 @@ def _typed(columns: list[str], types: dict[str, Column]) -> list[Column]:
 def _lunch_ok() -> Column:
     v = _field(3)
     n = v.try_cast("int")
-    return v.isNull() | (v.rlike(r"^[0-9]+$") & n.between(0, 100))
+    return v.isNull() | (v.rlike(r"^[0-9]+\z") & n.between(0, 100))
 
 
 def _date_ok(i: int) -> Column:
@@ -188,23 +192,23 @@ def ingest_teachers(lines: DataFrame, records: DataFrame | None = None) -> DataF
                        *_typed(TEACHER_COLUMNS, {"teacher_first_project_posted_date": strict_iso_date(_field(2))}))
 
 
-def ingest_export(parsed: DataFrame, columns: list[str], folder: str) -> tuple[str, str]:
+def ingest_export(parsed: DataFrame, columns: list[str], folder: str) -> tuple[DataFrame, DataFrame]:
     """Write the accepted rows (typed table) and the rejected records (with reason) of one pass.
 
     Both come from a single scan, written partitioned by outcome; returns
-    the (typed, rejected) folders.
+    both as read back, without rows where there are none.
     """
     rejected_row = F.col("reason").isNotNull()
     # Raw text is kept for rejected records only; typed rows carry their values.
     out = parsed.select("file_name", "line_number", F.when(rejected_row, F.col("record")).alias("record"), "reason",
                         *columns, F.when(rejected_row, F.lit("rejected")).otherwise(F.lit("typed")).alias("part"))
-    out.write.mode("errorifexists").partitionBy("part").parquet(folder)
-    return f"{folder}/part=typed", f"{folder}/part=rejected"
+    return write_parts(out, "part", folder, "typed", "rejected")
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
-    """The records set aside by a typed ingest, with their raw text and reason."""
-    return parsed.where(F.col("reason").isNotNull()).select("file_name", "line_number", "record", "reason")
+    """The records set aside by a typed ingest, with their raw text (no carriage returns) and reason."""
+    return parsed.where(F.col("reason").isNotNull()).select(
+        "file_name", "line_number", F.replace("record", F.lit("\r"), F.lit("")).alias("record"), "reason")
 
 
 def export_rejects(lines: DataFrame) -> DataFrame:
@@ -226,7 +230,7 @@ def read_permissive_schools(lines: DataFrame) -> DataFrame:
     recs = with_fields(assemble_records(chosen))
     lunch = _field(3)
     return recs.select("file_name", "line_number", *_typed(
-        SCHOOL_COLUMNS, {"school_percentage_free_lunch": F.when(lunch.rlike(r"^-?[0-9]+$"), lunch.try_cast("int"))}))
+        SCHOOL_COLUMNS, {"school_percentage_free_lunch": F.when(lunch.rlike(r"^-?[0-9]+\z"), lunch.try_cast("int"))}))
 
 
 INFERRED_TYPES = ["int", "bigint", "double", "date", "boolean", "string"]
@@ -247,9 +251,9 @@ def inferred_schema(lines: DataFrame) -> DataFrame:
         .where(F.col("value") != F.lit(""))
     v = F.col("value")
     fits = {
-        "int": v.rlike(r"^-?[0-9]+$") & v.try_cast("int").isNotNull(),
-        "bigint": v.rlike(r"^-?[0-9]+$") & v.try_cast("bigint").isNotNull(),
-        "double": v.rlike(r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"),
+        "int": v.rlike(r"^-?[0-9]+\z") & v.try_cast("int").isNotNull(),
+        "bigint": v.rlike(r"^-?[0-9]+\z") & v.try_cast("bigint").isNotNull(),
+        "double": v.rlike(r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"),
         "date": v.rlike(ISO_DATE) & strict_iso_date(v).isNotNull(),
         "boolean": F.lower(v).isin("true", "false"),
     }

@@ -22,9 +22,10 @@ def _csv(spark: SparkSession, header: bool, multi_line: bool):
             .option("quote", '"').option("escape", '"').option("mode", "PERMISSIVE"))
 
 
-def scan_csv_typed(spark: SparkSession, path: str, table: str | StructType, multi_line: bool = True) -> DataFrame:
+def scan_csv_typed(spark: SparkSession, path: str, table: str | StructType, multi_line: bool = False) -> DataFrame:
     """A headed CSV file (or folder) read with a fixed schema, bound by position.
 
+    ``multi_line`` allows line breaks inside quoted fields, but then one task reads each file whole.
     Doubled quotes inside quoted fields are unescaped; a field that does not
     parse as its column's type becomes null.
     """
@@ -32,7 +33,7 @@ def scan_csv_typed(spark: SparkSession, path: str, table: str | StructType, mult
     return _csv(spark, True, multi_line).schema(schema).csv(path)
 
 
-def scan_csv_headerless(spark: SparkSession, path: str, table: str | StructType, multi_line: bool = True) -> DataFrame:
+def scan_csv_headerless(spark: SparkSession, path: str, table: str | StructType, multi_line: bool = False) -> DataFrame:
     """The same without a header: every line is data, unparseable fields are null."""
     schema = SCHEMAS[table] if isinstance(table, str) else table
     return _csv(spark, False, multi_line).schema(schema).csv(path)
@@ -43,7 +44,7 @@ def snake_case(name: str) -> str:
     return re.sub(r"\s+", "_", name.strip().lstrip("﻿").lower())
 
 
-def scan_csv_inferred(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def scan_csv_inferred(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Names from the header (in snake case), types inferred from the values.
 
     Inference reads the data an extra time; use the typed reader for jobs.

@@ -43,6 +43,16 @@ def append_new(spark: SparkSession, rows: DataFrame, target: str, key: str,
     rows.write.mode("append").parquet(target)
 
 
+def write_parts(df: DataFrame, column: str, folder: str, *values: str | bool) -> tuple[DataFrame, ...]:
+    """Write ``df`` to a new folder, partitioned by ``column``; returns the rows of each value, read back.
+
+    Reading the whole folder with the known schema also works when a value has no rows.
+    """
+    df.write.mode("errorifexists").partitionBy(column).parquet(folder)
+    written = df.sparkSession.read.schema(df.schema).parquet(folder)
+    return tuple(written.where(written[column] == value).drop(column) for value in values)
+
+
 def write_snapshot(df: DataFrame, path: str) -> None:
     """Write a complete table to a new folder; fails if the folder exists."""
     df.write.mode("errorifexists").parquet(path)

@@ -66,6 +66,8 @@ def _upsert_log_stream(rows: DataFrame, folder: str, checkpoint: str) -> Streami
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("append").parquet(folder)
 
+    # A stream without input writes no batch; the log can then be read as empty.
+    rows.sparkSession.createDataFrame([], rows.schema.add(BATCH, "bigint")).write.mode("append").parquet(folder)
     return (rows.writeStream.outputMode("update").foreachBatch(write_batch)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
@@ -134,18 +136,13 @@ def stream_project_totals(spark: SparkSession, source: DataFrame, log_folder: st
     run_until_caught_up([_upsert_log_stream(totals, log_folder, checkpoint)])
 
 
-def stream_hourly_donations(spark: SparkSession, source: DataFrame, log_folder: str, checkpoint: str,
-                            allowed_lateness: str | None = None) -> None:
+def stream_hourly_donations(spark: SparkSession, source: DataFrame, log_folder: str, checkpoint: str) -> None:
     """Accepted requests and money per hour of the donor's send time, late arrivals included.
 
-    Windows are by ``sent_at``. Without ``allowed_lateness`` no request is
-    ever dropped: a late one updates its (old) window, and the state is one
-    small row per hour. With it, windows older than the watermark are closed
-    and later stragglers are dropped, which bounds the state further.
+    Windows are by ``sent_at``. No request is ever dropped: a late one updates
+    its (old) window, and the state is one small row per hour.
     """
     validated = validate_donation_requests(source).where(F.col("reason").isNull())
-    if allowed_lateness:
-        validated = validated.withWatermark("sent_at", allowed_lateness)
     late = F.col("arrived_at") > F.col("sent_at") + F.expr("INTERVAL 1 HOUR")
     hourly = validated.groupBy(F.window("sent_at", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("requests"),

@@ -27,13 +27,13 @@ def test_typed_csv_round_trip_with_awkward_text(spark, tmp_path):
     df = spark.createDataFrame(rows, SCHOOLS)
     path = str(tmp_path / "schools_csv")
     files.write_csv(df, path)
-    back = files.scan_csv_typed(spark, path, "schools")
+    back = files.scan_csv_typed(spark, path, "schools", multi_line=True)
     assert normalized(back.collect()) == normalized(df.collect())
     empty = spark.createDataFrame([("s4", "", None, None, None, None, None, None, None)], SCHOOLS)
     files.write_csv(empty, str(tmp_path / "empty_csv"))
     assert files.scan_csv_typed(spark, str(tmp_path / "empty_csv"), "schools").first().school_name is None
     # Without header handling each part file's header line is a row of data.
-    headerless = files.scan_csv_headerless(spark, path, "schools")
+    headerless = files.scan_csv_headerless(spark, path, "schools", multi_line=True)
     assert headerless.where("school_id = 'school_id'").count() >= 1
     assert normalized(headerless.where("school_id <> 'school_id'").collect()) == normalized(df.collect())
 
@@ -43,7 +43,7 @@ def test_inferred_csv_names_and_types(spark, tmp_path):
     df = spark.createDataFrame([(1, "a", 2.5, dt.date(2018, 1, 2)), (2, "b", None, None)],
                                "`Teacher Count` int, `School Name` string, `Cost` double, `Posted Date` date")
     files.write_csv(df, path)
-    back = files.scan_csv_inferred(spark, path)
+    back = files.scan_csv_inferred(spark, path, multi_line=True)
     assert back.columns == ["teacher_count", "school_name", "cost", "posted_date"]
     assert dict(back.dtypes)["teacher_count"] == "int" and dict(back.dtypes)["cost"] == "double"
 
