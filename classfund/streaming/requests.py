@@ -26,6 +26,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ..functions.validation import validate_donation_requests, validate_project_requests
 from ..operators.writes import donation_rows, latest_prefix_requests, merge_prefixes, project_rows, rejected_rows
@@ -67,7 +68,7 @@ def _upsert_log_stream(rows: DataFrame, folder: str, checkpoint: str) -> Streami
         batch.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("append").parquet(folder)
 
     # A stream without input writes no batch; the log can then be read as empty.
-    rows.sparkSession.createDataFrame([], rows.schema.add(BATCH, "bigint")).write.mode("append").parquet(folder)
+    rows.sparkSession.createDataFrame([], StructType([*rows.schema, StructField(BATCH, LongType())])).write.mode("append").parquet(folder)
     return (rows.writeStream.outputMode("update").foreachBatch(write_batch)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
