@@ -18,7 +18,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .components import components
@@ -205,16 +205,9 @@ def _similar(texts: pa.Array, threshold: float) -> np.ndarray:
     return common >= threshold * (sizes[:, None] + sizes - common) - 1e-3 if len(values) else common > 0
 
 
-def near_duplicates(documents: DataFrame, threshold: float = 0.8, tolerance: float = 1e-6) -> DataFrame:
-    """One row per document: ``doc_id``, ``class_id`` and ``links``.
-
-    ``links`` counts the other documents whose lower-cased five-word shingles have a Jaccard similarity
-    of at least ``threshold``, equal texts included. Documents that links connect form a class, named
-    after its least doc_id. A text of fewer than five words is one shingle. A blank text is only like
-    equal texts; a null text is like none and is a class of its own.
-    """
-    rows = documents.select("doc_id", "text", F.xxhash64("text").alias("text_id"))
-    given = rows.where(F.col("text").isNotNull())
+def _classed(given: DataFrame, threshold: float, tolerance: float) -> DataFrame:
+    """Each different text (``text_id``) of the rows (doc_id, text_id, text): its least doc_id ``first_id``, the
+    ``component`` of similar texts that it belongs to, and ``links``, the other documents that it is similar to."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -224,7 +217,7 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8, tolerance: flo
                  pa.ListArray.from_arrays(np.arange(0, bands.size + 1, BANDS, dtype=np.int32), pa.array(bands.ravel()))],
                 ["doc_id", "text_id", "signature"])
 
-    signed = (given.select(F.col("doc_id").cast("long"), "text_id", F.lower("text").alias("text"))
+    signed = (given.select("doc_id", "text_id", F.lower("text").alias("text"))
               .mapInArrow(sign, "doc_id long, text_id long, signature array<long>"))
     texts = stored(signed.groupBy("text_id").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"),
                                                  F.first("signature").alias("signature")), "texts")
@@ -240,17 +233,56 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8, tolerance: flo
     checked = stored(_verified(wanted.groupBy("text_id").agg(one_text).join(members, "text_id"), threshold), "verified")
 
     classes = components(checked.select(F.col("text_id").alias("a"), F.col("root").alias("b")))
-    classed = (texts.select("text_id", "first_id", "copies")
-               .join(classes.withColumnRenamed("node", "text_id"), "text_id", "left")
-               .join(checked.groupBy("text_id").agg(F.sum("links").alias("links")), "text_id", "left")
-               .withColumn("component", F.coalesce("component", "text_id")))
+    return (texts.select("text_id", "first_id", "copies")
+            .join(classes.withColumnRenamed("node", "text_id"), "text_id", "left")
+            .join(checked.groupBy("text_id").agg(F.sum("links").alias("links")), "text_id", "left")
+            .select("text_id", "first_id", F.coalesce("component", "text_id").alias("component"),
+                    (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links")))
+
+
+def near_duplicates(documents: DataFrame, threshold: float = 0.8, tolerance: float = 1e-6) -> DataFrame:
+    """One row per document: ``doc_id``, ``class_id`` and ``links``.
+
+    ``links`` counts the other documents whose lower-cased five-word shingles have a Jaccard similarity
+    of at least ``threshold``, equal texts included. Documents that links connect form a class, named
+    after its least doc_id. A text of fewer than five words is one shingle. A blank text is only like
+    equal texts; a null text is like none and is a class of its own.
+    """
+    rows = documents.select("doc_id", F.col("doc_id").cast("long").alias("number"), "text", F.xxhash64("text").alias("text_id"))
+    given = rows.where(F.col("text").isNotNull())
+    classed = _classed(given.select(F.col("number").alias("doc_id"), "text_id", "text"), threshold, tolerance)
     named = (classed.join(classed.groupBy("component").agg(F.min("first_id").alias("class_id")), "component")
-             .select("text_id", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links")))
-    alone = rows.where(F.col("text").isNull()).select("doc_id", F.col("doc_id").cast("long").alias("class_id"),
+             .select("text_id", "class_id", "links"))
+    alone = rows.where(F.col("text").isNull()).select("doc_id", F.col("number").alias("class_id"),
                                                      F.lit(0).cast("long").alias("links"))
     return given.select("doc_id", "text_id").join(named, "text_id").select("doc_id", "class_id", "links").unionByName(alone)
 
 
+def without_near_duplicates(documents: DataFrame, threshold: float = 0.8, tolerance: float = 1e-6) -> DataFrame:
+    """The documents, all columns kept, with one left of each class that :func:`near_duplicates` finds.
+
+    The document with the least doc_id stays; one without a doc_id stays only if none of its class has
+    one. Different texts with the same doc_id are judged apart, and of repeated rows one stays. Null
+    texts are like none, so they all stay.
+    """
+
+    def row_id(doc_id: str, text_id: Column) -> Column:
+        return F.xxhash64(F.col(doc_id).cast("long"), text_id)
+
+    given = documents.where(F.col("text").isNotNull()).select(
+        F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_id"))
+    best = (_classed(given, threshold, tolerance).groupBy("component")
+            .agg(F.min(F.struct(F.col("first_id").isNull().alias("unnamed"), "first_id", "text_id")).alias("best")).select("best.*"))
+    chosen = best.select(row_id("first_id", F.col("text_id")).alias("row"), F.lit(True).alias("stays"))
+    # Most documents are alone in their class and need no entry here.
+    treated = stored(given.groupBy(row_id("doc_id", F.col("text_id")).alias("row")).agg(F.count(F.lit(1)).alias("rows"))
+                     .join(chosen, "row", "left").where("stays is null or rows > 1").select("row", "stays"), "copies")
+    own = row_id("doc_id", F.xxhash64("text"))
+    repeated = treated.where("stays").select(F.col("row").alias("_repeated"))
+    once = documents.join(treated.select(F.col("row").alias("_treated")), own == F.col("_treated"), "left_anti")
+    return once.unionByName(documents.join(repeated, own == F.col("_repeated"), "left_semi").dropDuplicates(["doc_id", "text"]))
+
+
 def document_links(spark: SparkSession, root: str) -> DataFrame:
     """Every document's class of near copies and its number of links."""
     return near_duplicates(read_documents(spark, root))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classfund.llm.decontamination import contaminated
-from classfund.llm.jaccard_join import near_duplicates
+from classfund.llm.jaccard_join import without_near_duplicates
 from classfund.llm.line_templates import without_recurring_lines
 from classfund.llm.packing import Limits, packed_sequences
 from classfund.llm.quality import fit_quality, judged
@@ -32,9 +32,8 @@ def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least doc_id of each class of near copies, and those without a doc_id."""
-    others = near_duplicates(docs).where("doc_id <> class_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each class of near copies, that with the least doc_id."""
+    return without_near_duplicates(docs)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

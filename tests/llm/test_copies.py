@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from classfund.llm.components import components
 from classfund.llm.fingerprints import likeness, with_fingerprint
-from classfund.llm.jaccard_join import least_matches, near_duplicates, pairs_in_cells
+from classfund.llm.jaccard_join import least_matches, near_duplicates, pairs_in_cells, without_near_duplicates
 from classfund.llm.line_templates import without_recurring_lines
 from classfund.llm.repeated_passages import repeated_passages
 from classfund.llm.shingles import shingles
@@ -59,6 +59,18 @@ def test_no_documents_no_links(spark):
     assert near_duplicates(documents(spark, [None, None])).collect() == [(0, 0, 0), (1, 1, 0)]
 
 
+def test_one_document_of_each_class_stays(spark):
+    base, other = prose(30, 100), prose(31, 100)
+    rows = [(4, base), (4, base), (3, edited(base, 50)), (7, base), (None, base),  # one class; 3 has the least id
+            (7, other), (7, other),  # repeated rows, with an id that a dropped text has as well
+            (None, prose(32, 50)), (None, prose(32, 50)), (9, None), (9, None), (10, ""), (11, "")]
+    docs = spark.createDataFrame([(*row, "clash") for row in rows], "doc_id long, text string, row string")
+    found = sorted((tuple(r) for r in without_near_duplicates(docs).collect()), key=str)
+    kept = [(3, edited(base, 50)), (7, other), (None, prose(32, 50)), (9, None), (9, None), (10, "")]
+    assert found == sorted(((*row, "clash") for row in kept), key=str)
+    assert without_near_duplicates(docs.limit(0)).count() == 0
+
+
 def test_pruning_keeps_what_could_still_be_similar():
     assert least_matches(0.8, 1e-6) == sorted(least_matches(0.8, 1e-6)) and least_matches(0.8, 1e-6)[-1] < 0.8 * 128
 
