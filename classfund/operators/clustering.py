@@ -174,19 +174,21 @@ def select_cluster_count(t: Tables, ks: range = range(2, 10), seed: int = 1) ->
                                    "k int, clusters int, silhouette double, chosen boolean")
 
 
-def find_similar(t: Tables, project_id: str, k: int | None = None, seed: int = 1) -> DataFrame:
+def find_similar(t: Tables, project_id: str, k: int | None = None, seed: int = 1,
+                 clusters: DataFrame | None = None) -> DataFrame:
     """Non-Expired projects in the same cluster as ``project_id`` (the project included).
 
     ``k`` defaults to the silhouette choice of :func:`select_cluster_count`,
-    and the clustering that won is used as scored (not refitted). An unknown
-    or uncategorised project gives no rows.
+    and the clustering that won is used as scored (not refitted). With ``clusters``, a saved result
+    of :func:`cluster_projects`, nothing is fitted. An unknown or uncategorised project gives no rows.
     """
-    points = category_points(t)
-    if k is None:
+    if clusters is not None:
+        clustered = clusters.select("project_id", "cluster")
+    elif k is None:
         clustering = max(score_cluster_counts(t, seed=seed), key=_by_silhouette)[3]
+        clustered = category_points(t).select("project_id", clustering.assign().alias("cluster"))
     else:
-        clustering = fit_clusters(materialize(weighted_tuples(points, POINT)), POINT, k, seed)
-    clustered = points.select("project_id", clustering.assign().alias("cluster"))
+        clustered = cluster_projects(t, k, seed)
     target = clustered.where(F.col("project_id") == F.lit(project_id)).select("cluster")
     # ``target`` is at most one row, so broadcasting it is bounded.
     same = clustered.join(F.broadcast(target), "cluster", "left_semi")

@@ -8,9 +8,9 @@ counts by value in code-point order):
   grades and resource kinds;
 * :class:`FrequencyCodes` keeps its dictionary as a DataFrame, for columns
   such as teacher, city or district whose vocabulary grows with the data and
-  must not be collected on the Spark driver. Codes are joined onto rows;
-  adaptive execution broadcasts the small dictionaries and shuffles the
-  large ones.
+  must not be collected on the Spark driver. Codes are joined onto rows,
+  column by column: dictionaries of few values are broadcast, the others
+  joined by a shuffle.
 """
 
 from __future__ import annotations
@@ -23,9 +23,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from ..tables import Tables, one_per
 from .common import rank_within
 
+# Dictionaries of at most this many values are broadcast (some MB).
+BROADCAST_VALUES = 100_000
+
 # Project category column -> name of its code column.
 CATEGORY_CODES = {
     "project_subject_category_tree": "category_index",
@@ -102,24 +106,23 @@ class FrequencyCodes:
         ranked = rank_within(counts, ["column_name"], [F.col("_n").desc(), F.col("value")])
         dictionary = ranked.select("column_name", "value", (F.col("rank") - 1).cast("double").alias("code"))
         sizes = counts.groupBy("column_name").agg(F.count(F.lit(1)).cast("double").alias("labels"))
-        return cls(dictionary, sizes)
+        # Read once for each coded column, so computed once.
+        return cls(materialize(dictionary), materialize(sizes))
 
-    def transform(self, df: DataFrame, columns: list[str], key: str, suffix: str = "_code") -> DataFrame:
-        """Add ``<column><suffix>`` codes to ``df``, whose rows are unique in ``key``.
+    def transform(self, df: DataFrame, columns: list[str], suffix: str = "_code") -> DataFrame:
+        """Add ``<column><suffix>`` codes to ``df``.
 
-        All coded columns are looked up in one join: the rows are unpivoted to
-        (key, column, value), joined to the dictionary on (column, value), and
-        pivoted back per key, instead of one join (and one shuffle of whole
-        rows) per column.
+        Values such as a project type are few, but each has a large share of the rows. Their
+        dictionaries are broadcast, so only columns of many values shuffle the rows.
         """
         sizes = {r.column_name: r.labels for r in self.sizes.collect()}
-        long = df.select(key, *[F.col(c).cast("string").alias(c) for c in columns]).unpivot(
-            [key], columns, "column_name", "value")
-        coded = long.join(self.dictionary, ["column_name", "value"], "left")
-        wide = coded.groupBy(key).agg(*[
-            F.coalesce(F.max(F.when(F.col("column_name") == F.lit(c), F.col("code"))),
-                       F.lit(sizes.get(c, 0.0))).alias(f"{c}{suffix}") for c in columns])
-        return df.join(wide, key)
+        for c in columns:
+            labels, value, code = sizes.get(c, 0.0), f"_value_{c}", f"{c}{suffix}"
+            codes = self.dictionary.where(F.col("column_name") == c).select(F.col("value").alias(value), F.col("code").alias(code))
+            joined = df.join(F.broadcast(codes) if labels <= BROADCAST_VALUES else codes,
+                             F.col(c).cast("string") == F.col(value), "left")
+            df = joined.withColumn(code, F.coalesce(code, F.lit(labels))).drop(value)
+        return df
 
     def save(self, path: str) -> None:
         self.dictionary.write.mode("errorifexists").parquet(f"{path}/dictionary")

@@ -346,8 +346,10 @@ def select_cluster_count(spark: SparkSession, root: str) -> DataFrame:
 
 
 def find_similar(spark: SparkSession, root: str, project_id: str = lookups.DEFAULT_PROJECT,
-                 k: int | None = None) -> DataFrame:
-    return clustering.find_similar(load_tables(spark, root), project_id, k)
+                 k: int | None = None, clusters: str | None = None) -> DataFrame:
+    """Projects like one; ``clusters`` names a folder with the saved result of ``cluster_projects`` to look it up in."""
+    saved = spark.read.parquet(clusters) if clusters else None
+    return clustering.find_similar(load_tables(spark, root), project_id, k, clusters=saved)
 
 
 def funding_training_set(spark: SparkSession, root: str) -> DataFrame:

@@ -123,9 +123,9 @@ def _first_records(records: DataFrame) -> DataFrame:
 
 def data_records(records: DataFrame) -> DataFrame:
     """Records that are not a copy of their file's header."""
-    headers = _first_records(records)
-    return records.join(headers, "file_name", "left").where(
-        F.col("_header").isNull() | (F.col("record") != F.col("_header"))).drop("_header")
+    headers = _first_records(records).withColumnRenamed("_header", "record")
+    # Joined on the text as well, so the records of one large file spread over all tasks.
+    return records.join(headers, ["file_name", "record"], "left_anti")
 
 
 def _field(i: int) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from classfund.operators import clustering, features, funding
 from classfund.plans import jobs
-from classfund.tables import load_tables
+from classfund.tables import load_tables, read_table
 
 from .conftest import assert_same_result, data_root, duck_rows
 
@@ -108,6 +108,18 @@ def test_find_similar_returns_the_projects_cluster(spark):
     assert jobs.find_similar(spark, root, project_id="no-such-project", k=4).count() == 0
 
 
+def test_find_similar_looks_up_saved_clusters(spark, tmp_path, monkeypatch):
+    root, folder = data_root("sf0.001"), str(tmp_path / "clusters")
+    jobs.cluster_projects(spark, root, k=3).write.parquet(folder)
+    monkeypatch.setattr(clustering, "fit_clusters", None)  # nothing may be fitted from here on
+    saved = {r.project_id: r.cluster for r in spark.read.parquet(folder).collect()}
+    probe = min(saved)
+    found = {r.project_id for r in jobs.find_similar(spark, root, probe, clusters=folder).collect()}
+    other = {r.project_id for r in read_table(spark, root, "projects").where(
+        "project_current_status <> 'Expired'").collect()}
+    assert found == {p for p, c in saved.items() if c == saved[probe]} & other
+
+
 @pytest.mark.parametrize("data_set", ["sf0.01", "odd"])
 def test_funding_training_set(spark, data_set):
     root = data_root(data_set)
