@@ -21,8 +21,8 @@ from .tokens import read_vocabulary, word_encoder
 
 # Text of the documents that one task packs together. Leftover room is less than one sequence
 # or so for each task, while a task's ids stay a few times this size in memory.
-GROUP_BYTES = 32 << 20
-ROWS_OUT = 2000
+GROUP_BYTES = 8 << 20
+ROWS_OUT = 500
 
 
 @dataclass(frozen=True)

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 SHINGLE_WORDS = 5
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _powers = np.ones((2, 1), np.uint64)
 

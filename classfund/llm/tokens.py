@@ -16,7 +16,7 @@ from functools import lru_cache
 import regex
 from tokenizers import Tokenizer, pre_tokenizers
 
-MAX_KNOWN_WORDS = 600_000
+MAX_KNOWN_WORDS = 200_000
 # Characters that Python's split() takes for white space, but the tokenizer does not.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 
