@@ -12,6 +12,7 @@ reloaded to score every project of any status.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 from dataclasses import dataclass
 
@@ -56,6 +57,9 @@ MAX_ITER = 10
 REG_PARAM = 0.3
 ELASTIC_NET = 0.8
 
+EVALUATION = ("sample string, projects bigint, baseline_rmse double, rmse double, mae double, intercept double, "
+              "coefficients array<double>")
+
 
 def project_attributes(t: Tables, projects: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Projects with school attributes, presence flags and 'none' fills (plus the ``keep`` columns)."""
@@ -70,13 +74,14 @@ def _project_columns() -> list[str]:
             "project_cost", *PRESENCE_FLAGS.values()]
 
 
-def funding_training_set(t: Tables) -> DataFrame:
-    """Closed projects with donations: attributes, flags, fills and the percentage funded."""
+def funding_training_set(t: Tables, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Closed projects with donations: attributes, flags, fills and the percentage funded (plus the ``keep`` columns)."""
     closed = one_per(t.projects.where(F.col("project_current_status").isin(*CLOSED))
-                     .select(*dict.fromkeys(_project_columns())), "project_id")
+                     .select(*dict.fromkeys([*_project_columns(), *keep])), "project_id")
     labelled = closed.join(donation_totals(t.donations).select("project_id", "total_donated"), "project_id")
-    rows = project_attributes(t, labelled, keep=("total_donated",))
-    return rows.select(*TRAINING_COLUMNS, percentage_funded("total_donated", "project_cost").alias("percentage_funded"))
+    rows = project_attributes(t, labelled, keep=("total_donated", *keep))
+    return rows.select(*TRAINING_COLUMNS, percentage_funded("total_donated", "project_cost").alias("percentage_funded"),
+                       *keep)
 
 
 FUNDING_TRAINING_SET_SQL = """
@@ -157,9 +162,12 @@ class FundingModel:
         terms += [(name, float(c)) for name, c in zip(FEATURES, self.regression.coefficients.toArray())]
         return spark.createDataFrame(terms, "term string, coefficient double")
 
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """The rows with their ``features`` vector and ``prediction``."""
+        return self.regression.transform(assemble(self.encoding.transform(rows)))
+
     def score(self, rows: DataFrame) -> DataFrame:
-        scored = self.regression.transform(assemble(self.encoding.transform(rows)))
-        return scored.select("project_id", F.col("prediction").cast("double").alias("prediction"))
+        return self.predict(rows).select("project_id", F.col("prediction").cast("double").alias("prediction"))
 
     def save(self, path: str) -> None:
         self.encoding.save(f"{path}/encoding")
@@ -176,7 +184,11 @@ def train_funding_model(t: Tables) -> FundingModel:
     Codes and fill-in means come from all training rows, as in
     :func:`funding_features`; the regression uses the rows with a label.
     """
-    training = materialize(funding_training_set(t))
+    return fit_funding_model(materialize(funding_training_set(t)))
+
+
+def fit_funding_model(training: DataFrame) -> FundingModel:
+    """Fit codes, means and regression on rows of :func:`funding_training_set`."""
     encoding = FundingEncoding.fit(training)
     data = materialize(assemble(encoding.transform(training.where(F.col("percentage_funded").isNotNull())))
                        .select("features", F.col("percentage_funded").alias("label")))
@@ -196,3 +208,33 @@ def scoring_rows(t: Tables, project_id: str | None = None) -> DataFrame:
 def predict_percentage(t: Tables, model: FundingModel, project_id: str | None = None) -> DataFrame:
     """Predicted percentage funded (not clamped) for every project, or one project."""
     return model.score(scoring_rows(t, project_id))
+
+
+def score_requests(t: Tables, model: FundingModel, accepted: DataFrame) -> DataFrame:
+    """Features and predicted percentage (not clamped) of accepted project requests, before anyone has given.
+
+    ``accepted`` has a ``request_id`` and the columns of the project that the request becomes.
+    """
+    scored = model.predict(project_attributes(t, accepted, keep=("request_id",)))
+    return scored.select("request_id", vector_to_array("features").alias("features"), "prediction")
+
+
+def evaluate_funding_model(t: Tables, split: dt.date = dt.date(2017, 1, 1)) -> DataFrame:
+    """Errors of a model trained on projects posted before ``split``, on those and on the later ones.
+
+    ``baseline_rmse`` is the error of always predicting the training rows' mean. Later projects have no part in
+    codes, means or coefficients. Without any earlier project there is nothing to fit, and no row is returned.
+    """
+    posted, label = F.col("project_posted_date"), F.col("percentage_funded")
+    rows = materialize(funding_training_set(t, keep=("project_posted_date",)).where(label.isNotNull() & posted.isNotNull()))
+    training = rows.where(posted < F.lit(split))
+    mean = training.agg(F.avg(label)).first()[0]
+    if mean is None:
+        return t.spark.createDataFrame([], EVALUATION)
+    model = fit_funding_model(training)
+    error = F.col("prediction") - label
+    return model.predict(rows).groupBy(F.when(posted < F.lit(split), "train").otherwise("test").alias("sample")).agg(
+        F.count(F.lit(1)).alias("projects"), F.sqrt(F.avg((label - F.lit(mean)) ** 2)).alias("baseline_rmse"),
+        F.sqrt(F.avg(error ** 2)).alias("rmse"), F.avg(F.abs(error)).alias("mae")).select(
+        "*", F.lit(float(model.regression.intercept)).alias("intercept"),
+        F.array(*[F.lit(float(c)) for c in model.regression.coefficients.toArray()]).alias("coefficients"))

@@ -15,10 +15,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.validation import validate_donation_requests, validate_project_requests
-from ..operators import (approximate, cleaning, clustering, features, funding, lookups, profiling, rankings,
-                         reports, rollups, writes)
+from ..operators import (approximate, cleaning, clustering, features, funding, lookups, profiling, project_status,
+                         rankings, recommendations, reports, rollups, writes)
 from ..session import fresh_dir
-from ..sources import exports, files
+from ..sources import exports, files, merges
+from ..sources.sinks import write_snapshot
+from ..streaming import funded
 from ..streaming import requests as streams
 from ..tables import load_tables, read_table
 
@@ -352,6 +354,15 @@ def find_similar(spark: SparkSession, root: str, project_id: str = lookups.DEFAU
     return clustering.find_similar(load_tables(spark, root), project_id, k, clusters=saved)
 
 
+def find_similar_saved(spark: SparkSession, root: str, project_id: str = lookups.DEFAULT_PROJECT, k: int = 4,
+                       clusters: str | None = None) -> DataFrame:
+    """Projects like one, looked up in the clustering saved in folder ``clusters``, or in one saved now."""
+    if clusters is None:
+        clusters = fresh_dir(spark, "clusters")
+        write_snapshot(cluster_projects(spark, root, k), clusters)
+    return find_similar(spark, root, project_id, clusters=clusters).select("project_id", "project_title", "cluster")
+
+
 def funding_training_set(spark: SparkSession, root: str) -> DataFrame:
     return funding.funding_training_set(load_tables(spark, root))
 
@@ -381,6 +392,40 @@ def save_and_score_funding_model(spark: SparkSession, root: str, folder: str | N
     return funding.predict_percentage(t, funding.FundingModel.load(spark, folder))
 
 
+def score_project_requests(spark: SparkSession, root: str, model: str | None = None) -> DataFrame:
+    """Score incoming project requests with the model saved in folder ``model``, or with one saved now."""
+    t = load_tables(spark, root)
+    if model is None:
+        model = fresh_dir(spark, "funding-model")
+        funding.train_funding_model(t).save(model)
+    accepted = writes.project_rows(validate_project_requests(t.project_requests))
+    return funding.score_requests(t, funding.FundingModel.load(spark, model), accepted)
+
+
+def evaluate_funding_model(spark: SparkSession, root: str, split: dt.date = dt.date(2017, 1, 1)) -> DataFrame:
+    return funding.evaluate_funding_model(load_tables(spark, root), split)
+
+
+# Projects and donors -------------------------------------------------------
+
+def update_project_status(spark: SparkSession, root: str, as_of: dt.date = project_status.DEFAULT_AS_OF,
+                          out: str | None = None) -> DataFrame:
+    """Close Live projects that are funded or expired, in a new projects snapshot."""
+    t = load_tables(spark, root)
+    return project_status.update_project_status(t.projects, t.donations, out or fresh_dir(spark, "projects"), as_of)
+
+
+def recommend_projects(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    return recommendations.recommend_projects(load_tables(spark, root), k)
+
+
+def stream_funded_projects(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Report each Live project at the streamed donation request that completes its cost."""
+    t = load_tables(spark, root)
+    source = streams.read_request_stream(spark, root, "donation_requests")
+    return funded.stream_funded_projects(spark, source, t.projects, t.donations, folder or fresh_dir(spark, "funded"))
+
+
 # Raw CSV exports -----------------------------------------------------------
 
 def _ingest(spark: SparkSession, root: str, parse, columns: list[str], name: str, out: str | None) -> DataFrame:
@@ -460,3 +505,9 @@ def stream_prefix_changes(spark: SparkSession, root: str, out: str | None = None
     source = streams.read_request_stream(spark, root, "prefix_requests")
     streams.stream_prefix_changes(spark, source, f"{out}/latest", f"{out}/checkpoint")
     return streams.teachers_with_streamed_prefixes(spark, read_table(spark, root, "teachers"), f"{out}/latest")
+
+
+def merge_later_exports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Merge the later export of schools, donors and teachers into the earlier one; returns each id's change."""
+    lines = [read_table(spark, root, name) for name in ("export_lines", "later_export_lines")]
+    return merges.merge_exports(*lines, out or fresh_dir(spark, "merged-exports"))

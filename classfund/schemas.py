@@ -145,6 +145,7 @@ SCHEMAS = {
     "donation_requests": DONATION_REQUESTS,
     "prefix_requests": PREFIX_REQUESTS,
     "export_lines": EXPORT_LINES,
+    "later_export_lines": EXPORT_LINES,
 }
 
 # Id column of each table; resources has none.
