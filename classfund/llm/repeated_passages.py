@@ -33,7 +33,8 @@ def _lowered(texts: pa.Array) -> pa.Array:
 def text_units(texts: pa.Array) -> dict[str, np.ndarray]:
     """Units of all texts: row, place in the text, digest, words, and offsets in characters.
 
-    A unit ends at a line's end and after each word whose hash is the least of the seven around it.
+    A unit ends at a line's end and after each word whose hash is the least of the seven around it. Words beyond
+    the own line don't count there, so equal lines have equal units whatever stands around them.
     """
     hashes, first, end, begins = words(_lowered(texts))
     bounds = np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1, texts.offset * 4).astype(np.int64)
@@ -41,11 +42,15 @@ def text_units(texts: pa.Array) -> dict[str, np.ndarray]:
     bounds = bounds - bounds[0]
     row = np.repeat(np.arange(len(texts)), np.diff(begins))
     lines = np.append(0, np.cumsum(data == 10))[first + bounds[row]]
-    padded = np.pad(hashes, REACH, constant_values=np.uint64(2**64 - 1))
-    around = np.min([padded[i:i + len(hashes)] for i in range(2 * REACH + 1) if i != REACH], axis=0) if len(hashes) else hashes
-    cut = hashes < around
-    cut[:-1] |= (row[1:] != row[:-1]) | (lines[1:] != lines[:-1])
-    cut[-1:] = True
+    ends = np.ones(len(hashes), bool)
+    ends[:-1] = (row[1:] != row[:-1]) | (lines[1:] != lines[:-1])
+    line = np.cumsum(ends) - ends
+    least = np.ones(len(hashes), bool)
+    for i in range(1, REACH + 1):
+        near = line[i:] == line[:-i]
+        least[i:] &= ~near | (hashes[i:] < hashes[:-i])
+        least[:-i] &= ~near | (hashes[:-i] < hashes[i:])
+    cut = ends | least
     last = np.flatnonzero(cut)
     start = np.append(0, last[:-1] + 1) if len(last) else last
     order = (np.arange(len(hashes)) - np.repeat(start, last - start + 1)).astype(np.uint64)

@@ -113,6 +113,13 @@ def test_later_copies_of_a_passage_are_found(spark):
     assert repeated_passages(documents(spark, [])).count() == 0
 
 
+def test_equal_lines_are_found_whatever_stands_around_them(spark):
+    lines = [prose(2000 + i, 22) for i in range(40)]
+    texts = [f"{prose(3000 + i, 9)}\n{line}\n{prose(4000 + i, 9)}" for i, line in enumerate([*lines, *lines])]
+    found = {r.doc_id: texts[r.doc_id][r.start:r.end] for r in repeated_passages(documents(spark, texts)).collect()}
+    assert found == {40 + i: line for i, line in enumerate(lines)}
+
+
 def test_recurring_templates_go_and_all_documents_stay(spark):
     notice = "Page {} of the invented town gazette"
     texts = [f"{prose(300 + i, 12)}\n{notice.format(i)}\n{prose(600 + i, 9)}" for i in range(30)]
