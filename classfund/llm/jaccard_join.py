@@ -258,6 +258,16 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8, tolerance: flo
     return given.select("doc_id", "text_id").join(named, "text_id").select("doc_id", "class_id", "links").unionByName(alone)
 
 
+def similar_texts(documents: DataFrame, threshold: float = 0.8, tolerance: float = 1e-6) -> DataFrame:
+    """``text_id`` (hash of the text) and ``component``, the text_id that names its class of similar texts.
+
+    Texts that name their own class, such as all that are like no other, are left out.
+    """
+    given = documents.where(F.col("text").isNotNull()).select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_id"), "text")
+    return _classed(given, threshold, tolerance).where("component != text_id").select("text_id", "component")
+
+
 def without_near_duplicates(documents: DataFrame, threshold: float = 0.8, tolerance: float = 1e-6) -> DataFrame:
     """The documents, all columns kept, with one left of each class that :func:`near_duplicates` finds.
 

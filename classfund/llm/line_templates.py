@@ -3,7 +3,8 @@
 Lines are parsed as logs are, down a tree of fixed depth: first by their number of tokens, then by their
 leading tokens. Within a leaf, a token that is frequent at its position is constant, any other
 is a variable field. The constant tokens of a line are its template. A template that stands in enough
-different documents marks its lines as boilerplate.
+different documents marks its lines as boilerplate. Near copies of a text count as one document, so
+a text that is copied often is not boilerplate, and doesn't keep any that it contains.
 """
 
 from __future__ import annotations
@@ -13,25 +14,23 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .jaccard_join import similar_texts
 from .storage import read_documents, stored
 
 BROADCAST_ROWS = 1_000_000
-ABOUT = ["about_0", "about_1", "about_2"]
 
 
 @dataclass(frozen=True)
 class TemplateRules:
     """``depth``: leading tokens in the tree. ``documents``: how many different documents a template or a
     constant token must stand in. ``constant``: the least constant share of a template's tokens.
-    ``tokens``: the fewest tokens of a line that can be dropped. ``distinct``: the least share of different
-    documents among all that have a template, so a text copied often with small edits is not boilerplate.
+    ``tokens``: the fewest tokens of a line that can be dropped.
     """
 
     depth: int = 3
     documents: int = 20
     constant: float = 0.7
     tokens: int = 3
-    distinct: float = 0.05
 
 
 def line_tokens(line: Column) -> Column:
@@ -45,42 +44,40 @@ def leaf_of(line: Column, depth: int) -> Column:
     return F.xxhash64(spaces, F.regexp_replace(F.substring_index(line, " ", depth), "[^ ]*[0-9][^ ]*", "0"))
 
 
-def _lines(documents: DataFrame, rules: TemplateRules) -> DataFrame:
-    """Every line with its leaf, and what else its document is about: three times the least of the other
-    leaves, each time by another hash. Copies of a document mostly share these, other documents don't."""
-    rows = documents.select(F.xxhash64("doc_id", "text").alias("document"), F.split("text", "\n").alias("lines"))
-    leaves = rows.withColumn("leaves", F.transform("lines", lambda line: leaf_of(line, rules.depth)))
-    least = {name: F.slice(F.sort_array(F.array_distinct(F.transform("leaves", lambda leaf, i=i: F.xxhash64(leaf, F.lit(i))))), 1, 2)
-             for i, name in enumerate(ABOUT)}
-    lines = leaves.withColumns(least).select("document", *ABOUT, F.posexplode(F.arrays_zip("lines", "leaves")).alias("line", "own"))
-    other = [F.coalesce(F.when(F.get(name, F.lit(0)) == F.xxhash64("own.leaves", F.lit(i)), F.get(name, F.lit(1)))
-                        .otherwise(F.get(name, F.lit(0))), F.lit(0)).alias(name) for i, name in enumerate(ABOUT)]
-    return lines.select("document", *other, "line", F.col("own.lines").alias("text"), F.col("own.leaves").alias("leaf"))
+def _lines(documents: DataFrame, classes: DataFrame, rules: TemplateRules) -> DataFrame:
+    """Every line with its leaf and its document's ``class``, which near copies have in common."""
+    rows = (documents.withColumn("text_id", F.xxhash64("text")).join(classes, "text_id", "left")
+            .select(F.xxhash64("doc_id", "text").alias("document"), F.coalesce("component", "text_id").alias("class"),
+                    F.posexplode(F.split("text", "\n")).alias("line", "text")))
+    return rows.withColumn("leaf", leaf_of(F.col("text"), rules.depth))
 
 
 def _different() -> Column:
     """How many different documents a group's lines come from, copies counted once."""
-    return F.greatest(*map(F.count_distinct, ABOUT)).alias("documents")
+    return F.count_distinct("class").alias("documents")
+
+
+def _small(rows: DataFrame) -> DataFrame:
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
 def recurring_lines(documents: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
     """``document`` (hash of doc_id and text) and number ``line``, from 0, of each line of a recurring template."""
     enough = F.col("documents") >= rules.documents
-    leaves = stored(_lines(documents, rules).groupBy("leaf").agg(_different()).where(enough).select("leaf"), "leaves")
-    known = F.broadcast(leaves) if leaves.count() <= BROADCAST_ROWS else leaves
-    lines = stored(_lines(documents, rules).join(known, "leaf").where(F.size(line_tokens(F.col("text"))) >= rules.tokens)
+    rows = _lines(documents.select("doc_id", "text"), _small(stored(similar_texts(documents), "classes")), rules)
+    leaves = stored(rows.groupBy("leaf").agg(_different()).where(enough).select("leaf"), "leaves")
+    lines = stored(rows.join(_small(leaves), "leaf").where(F.size(line_tokens(F.col("text"))) >= rules.tokens)
                    .withColumn("id", F.monotonically_increasing_id()), "lines")
 
-    tokens = lines.select("id", "leaf", *ABOUT, F.posexplode(line_tokens(F.col("text"))).alias("place", "token"))
+    tokens = lines.select("id", "leaf", "class", F.posexplode(line_tokens(F.col("text"))).alias("place", "token"))
     constants = tokens.groupBy("leaf", "place", "token").agg(_different()).where(enough).drop("documents")
     masked = (tokens.join(constants.withColumn("constant", F.lit(1)), ["leaf", "place", "token"], "left")
               .groupBy("id").agg(F.avg(F.coalesce("constant", F.lit(0))).alias("share"),
                                  F.bit_xor(F.when(F.col("constant") == 1, F.xxhash64("leaf", "place", "token")))
                                  .alias("template"))
               .where(F.col("share") >= rules.constant))
-    parsed = stored(lines.drop("text").join(masked, "id").select("document", "line", *ABOUT, "template"), "templates")
-    recurring = (parsed.groupBy("template").agg(_different(), F.count_distinct("document").alias("all"))
-                 .where(enough & (F.col("documents") >= rules.distinct * F.col("all"))))
+    parsed = stored(lines.drop("text").join(masked, "id").select("document", "line", "class", "template"), "templates")
+    recurring = parsed.groupBy("template").agg(_different()).where(enough)
     return parsed.join(recurring, "template").select("document", "line").distinct()
 
 

@@ -127,3 +127,16 @@ def test_recurring_templates_go_and_all_documents_stay(spark):
     rows = documents(spark, [*texts, *copies, None, ""]).withColumn("leaf", F.lit("clash"))
     found = {r.doc_id: r.text for r in without_recurring_lines(rows).collect()}
     assert found == dict(enumerate([*["\n".join(t.split("\n")[::2]) for t in texts], *copies, None, ""]))
+
+
+def test_copies_count_once_and_protect_no_notice(spark):
+    notice = "This notice of the invented town stands everywhere"
+    unlike = [f"{prose(5000 + i, 30)}\n{notice}" for i in range(25)]
+    menu = "\n".join(prose(5100 + i, 3) for i in range(40))
+    pages = [f"{menu}\n{prose(5200 + i, 40)}" for i in range(30)]
+    often = [f"{prose(5300, 30)}\n{notice}"] * 600
+    lines = [prose(5400 + i, 12) for i in range(12)]
+    near = ["\n".join([*lines[:i % 12], f"{lines[i % 12]} edit{i}", *lines[i % 12 + 1:]]) for i in range(60)]
+    found = {r.doc_id: r.text for r in without_recurring_lines(documents(spark, [*unlike, *pages, *often, *near])).collect()}
+    assert found == dict(enumerate([*(t.split("\n")[0] for t in unlike), *(t.split("\n")[-1] for t in pages),
+                                    *(t.split("\n")[0] for t in often), *near]))
