@@ -24,7 +24,8 @@ BROADCAST_ROWS = 1_000_000
 class TemplateRules:
     """``depth``: leading tokens in the tree. ``documents``: how many different documents a template or a
     constant token must stand in. ``constant``: the least constant share of a template's tokens.
-    ``tokens``: the fewest tokens of a line that can be dropped.
+    ``tokens``: lines of fewer tokens have no variable fields, so they must recur exactly. Short lines without
+    a letter or digit, such as blank lines and brackets, give a text its form and stay.
     """
 
     depth: int = 3
@@ -66,16 +67,18 @@ def recurring_lines(documents: DataFrame, rules: TemplateRules = TemplateRules()
     enough = F.col("documents") >= rules.documents
     rows = _lines(documents.select("doc_id", "text"), _small(stored(similar_texts(documents), "classes")), rules)
     leaves = stored(rows.groupBy("leaf").agg(_different()).where(enough).select("leaf"), "leaves")
-    lines = stored(rows.join(_small(leaves), "leaf").where(F.size(line_tokens(F.col("text"))) >= rules.tokens)
+    lines = stored(rows.join(_small(leaves), "leaf")
+                   .where((F.size(line_tokens(F.col("text"))) >= rules.tokens) | F.col("text").rlike(r"[\p{L}\p{N}]"))
                    .withColumn("id", F.monotonically_increasing_id()), "lines")
 
     tokens = lines.select("id", "leaf", "class", F.posexplode(line_tokens(F.col("text"))).alias("place", "token"))
     constants = tokens.groupBy("leaf", "place", "token").agg(_different()).where(enough).drop("documents")
+    least = F.when(F.count(F.lit(1)) < rules.tokens, 1.0).otherwise(rules.constant)
     masked = (tokens.join(constants.withColumn("constant", F.lit(1)), ["leaf", "place", "token"], "left")
-              .groupBy("id").agg(F.avg(F.coalesce("constant", F.lit(0))).alias("share"),
+              .groupBy("id").agg(F.avg(F.coalesce("constant", F.lit(0))).alias("share"), least.alias("least"),
                                  F.bit_xor(F.when(F.col("constant") == 1, F.xxhash64("leaf", "place", "token")))
                                  .alias("template"))
-              .where(F.col("share") >= rules.constant))
+              .where(F.col("share") >= F.col("least")))
     parsed = stored(lines.drop("text").join(masked, "id").select("document", "line", "class", "template"), "templates")
     recurring = parsed.groupBy("template").agg(_different()).where(enough)
     return parsed.join(recurring, "template").select("document", "line").distinct()

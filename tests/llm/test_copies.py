@@ -140,3 +140,9 @@ def test_copies_count_once_and_protect_no_notice(spark):
     found = {r.doc_id: r.text for r in without_recurring_lines(documents(spark, [*unlike, *pages, *often, *near])).collect()}
     assert found == dict(enumerate([*(t.split("\n")[0] for t in unlike), *(t.split("\n")[-1] for t in pages),
                                     *(t.split("\n")[0] for t in often), *near]))
+
+
+def test_short_lines_go_only_if_they_recur_exactly(spark):
+    texts = [f"{prose(6000 + i, 12)}\nRead on\n\n}}\nMenu\nRead {prose(6100 + i, 1)}{i}" for i in range(25)]
+    found = {r.doc_id: r.text for r in without_recurring_lines(documents(spark, texts)).collect()}
+    assert found == {i: "\n".join(t.split("\n")[j] for j in (0, 2, 3, 5)) for i, t in enumerate(texts)}
