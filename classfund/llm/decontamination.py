@@ -2,13 +2,13 @@
 
 Texts are brought to templates: typed placeholders stand for numbers, for units after them, and for
 names (capitalised words inside a sentence). Every window of eight template words is hash-joined with those
-of the benchmark. Where enough of an item's windows line up in a document, the slots must agree: one value
-of the item always has the same value in the document.
+of the benchmark. Where enough of an item's windows line up in a document, also around inserted or missing
+words, the slots of these windows must agree: one value of the item always has the same value in the document.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .storage import read_documents, stored
@@ -42,9 +42,20 @@ def _windows(rows: DataFrame, text: str, *names: str) -> DataFrame:
     return (hashed.where(F.size("words") >= WINDOW).select(*names, F.posexplode(own).alias("place", "window")))
 
 
+def _slots_agree(matched: Column, template: Column) -> Column:
+    """Whether each value of the item in the matched windows has one value in the document: a value with two
+    partners makes more pairs than values."""
+    places = F.array_distinct(F.flatten(F.transform(matched, lambda m: F.transform(
+        F.sequence(F.lit(0), F.lit(WINDOW - 1)), lambda k: F.struct(
+            (m["place"] + k).alias("asked"), (m["place"] + m["word"] + k).alias("found"))))))
+    slots = F.transform(F.filter(places, lambda p: F.get(template, p["asked"]).rlike("^<(number|unit|name)>")), lambda p: F.struct(
+        F.lower(F.get("asked", p["asked"])).alias("asked"), F.lower(F.get("words", p["found"])).alias("found")))
+    return F.size(F.array_distinct(slots)) == F.size(F.array_distinct(F.transform(slots, lambda s: s["asked"])))
+
+
 def contaminated(documents: DataFrame, benchmark: DataFrame, min_share: float = 0.3) -> DataFrame:
     """``document`` (hash of doc_id and text), ``doc_id``, ``item_id``, ``share`` and ``word`` for each document
-    and benchmark item of which at least ``min_share`` of the windows stand in the document in a row.
+    and benchmark item of which at least ``min_share`` of the windows stand in the document in a row, but for less than eight words put in or left out at a time.
 
     ``word`` is where the item would begin, counted in words from 0. Items of fewer than eight
     words match nothing, since such phrases are common. Null texts and equal items are left out.
@@ -55,24 +66,34 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, min_share: float =
     known = F.broadcast(asked) if asked.count() <= BROADCAST_ROWS else asked
     rows = documents.where(F.col("text").isNotNull()).withColumn("document", F.xxhash64("doc_id", "text"))
     total = asked.groupBy("item").agg(F.count(F.lit(1)).alias("windows"))
+    pair = Window.partitionBy("document", "item")
+    apart = F.col("word") - F.lag("word").over(pair.orderBy("word")) >= WINDOW
     near = (_windows(rows, "text", "document").join(known, "window")
             .withColumn("word", F.col("place") - F.col("item_place")).groupBy("document", "item", "word")
-            .agg(F.count_distinct("item_place").alias("found")).join(total, "item")
-            .withColumn("share", F.col("found") / F.col("windows")).where(F.col("share") >= min_share))
-    near = stored(near.select("document", "item", "word", "share"), "benchmark-matches")
-
-    matched = F.broadcast(near) if near.count() <= BROADCAST_ROWS else near
+            .agg(F.collect_set("item_place").alias("places")).withColumn("found", F.size("places"))
+            .withColumn("all", F.sum("found").over(pair)).withColumn("apart", F.coalesce(apart.cast("int"), F.lit(0)))
+            .join(F.broadcast(total), "item").where(F.col("all") / F.col("windows") >= min_share)
+            .withColumn("run", F.sum("apart").over(pair.orderBy("word"))))
+    near = stored(near.select("document", "item", "windows", "run", "word", "places", "found"), "benchmark-matches")
+
+    # Each offset alone, and neighbouring offsets joined: there a window counts where most others line up too.
+    match = F.struct("place", "word")
+    alone = near.select("document", "item", "windows", F.transform("places", lambda p: F.struct(
+        p.alias("place"), F.col("word").alias("word"))).alias("matched"))
+    joined = (near.withColumn("place", F.explode("places")).groupBy("document", "item", "windows", "run", "place")
+              .agg(F.max_by("word", F.struct("found", "word")).alias("word")).groupBy("document", "item", "windows", "run")
+              .agg(F.collect_list(match).alias("matched"), F.min("word").alias("low"), F.max("word").alias("high"))
+              .where("low < high").select("document", "item", "windows", "matched"))
+    enough = F.size("matched") / F.col("windows") >= min_share
+    likely = stored(alone.unionByName(joined).where(enough), "benchmark-candidates")
+
+    matched = F.broadcast(likely) if likely.count() <= BROADCAST_ROWS else likely
     both = (rows.select("document", "doc_id", _words(F.col("text")).alias("words")).join(matched, "document")
-            .join(items.select("item", "item_id", _words(F.col("text")).alias("asked"),
-                               template_words(F.col("text")).alias("template")), "item"))
-    # Each slot's value in the item and in the document; a value with two partners makes more pairs than values.
-    slots = F.filter(F.transform("template", lambda word, i: F.when(
-        word.rlike("^<(number|unit|name)>"), F.struct(
-            F.get("asked", i).alias("asked"), F.get("words", i + F.col("word")).alias("found")))),
-        lambda slot: slot.isNotNull() & slot["found"].isNotNull())
-    agree = F.size(F.array_distinct("slots")) == F.size(F.array_distinct(F.transform("slots", lambda s: s["asked"])))
-    return (both.withColumn("slots", slots).where(agree).groupBy("document", "doc_id", "item_id")
-            .agg(F.max("share").alias("share"), F.min("word").alias("word")))
+            .join(items.select("item", "item_id", _words(F.col("text")).alias("asked"), template_words(F.col("text")).alias("template")), "item"))
+    return (both.where(_slots_agree(F.col("matched"), F.col("template")))
+            .groupBy("document", "doc_id", "item_id")
+            .agg(F.max(F.size("matched") / F.col("windows")).alias("share"),
+                 F.min(F.array_min(F.transform("matched", lambda m: m["word"]))).alias("word")))
 
 
 def document_contamination(spark: SparkSession, root: str) -> DataFrame:
