@@ -1,7 +1,7 @@
 """Documents that hold benchmark questions, also with other numbers, names or units, in SQL functions only.
 
 Texts are brought to templates: typed placeholders stand for numbers, for units after them, and for
-names (capitalised words inside a sentence). Every window of eight template words is hash-joined with those
+names (capitalised words). Every window of eight template words is hash-joined with those
 of the benchmark. Where enough of an item's windows line up in a document, also around inserted or missing
 words, the slots of these windows must agree: one value of the item always has the same value in the document.
 """
@@ -15,6 +15,9 @@ from .storage import read_documents, stored
 
 WINDOW = 8
 BROADCAST_ROWS = 1_000_000
+NAME = r"(?<![^ ])\p{Lu}\p{Ll}+"
+INNER_NAME = r"(?<=[^ .!?:] )\p{Lu}\p{Ll}+"  # not the first word of a sentence
+NO_NAME = r"(?!)"
 UNITS = ("mm cm m km in ft yd mi miles mile metres metre meters meter inches inch feet foot mg g kg t lb lbs oz grams gram "
          "pounds pound tons ton ml l litres litre liters liter gallons gallon s sec min h hr hrs seconds second minutes "
          "minute hours hour days day weeks week months month years year % percent dollars dollar euros euro cents cent "
@@ -25,18 +28,18 @@ def _words(text: Column) -> Column:
     return F.split(F.trim(F.regexp_replace(text, r"\s+", " ")), " ")
 
 
-def template_words(text: Column) -> Column:
+def template_words(text: Column, name: str = NAME) -> Column:
     """The words of a text with placeholders for values, one for one."""
     text = F.trim(F.regexp_replace(text, r"\s+", " "))
     text = F.regexp_replace(text, r"(?<![^ ])[^ \p{L}\p{N}]*\p{N}[^ ]*", "<number>")
     text = F.regexp_replace(text, rf"(?<=<number> )(?i:{'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])", "<unit>")
-    text = F.regexp_replace(text, r"(?<=[^ .!?:] )\p{Lu}\p{Ll}+", "<name>")
+    text = F.regexp_replace(text, name, "<name>")
     return F.split(F.lower(text), " ")
 
 
-def _windows(rows: DataFrame, text: str, *names: str) -> DataFrame:
+def _windows(rows: DataFrame, text: str, *names: str, name: str = NAME) -> DataFrame:
     """A row for each window: its place and hash. Texts shorter than a window have none."""
-    hashed = rows.select(*names, F.transform(template_words(F.col(text)), lambda w: F.xxhash64(w)).alias("words"))
+    hashed = rows.select(*names, F.transform(template_words(F.col(text), name), lambda w: F.xxhash64(w)).alias("words"))
     own = F.transform(F.sequence(F.lit(0), F.size("words") - WINDOW),
                       lambda i: F.xxhash64(*[F.get("words", i + k) for k in range(WINDOW)]))
     return (hashed.where(F.size("words") >= WINDOW).select(*names, F.posexplode(own).alias("place", "window")))
@@ -53,6 +56,13 @@ def _slots_agree(matched: Column, template: Column) -> Column:
     return F.size(F.array_distinct(slots)) == F.size(F.array_distinct(F.transform(slots, lambda s: s["asked"])))
 
 
+def _same_openings(matched: Column) -> Column:
+    """The matched windows in which words that open a sentence are the item's own."""
+    return F.filter(matched, lambda m: F.forall(F.sequence(F.lit(0), F.lit(WINDOW - 1)), lambda k: (
+        F.get("template", m["place"] + k) == F.get("inner", m["place"] + k))
+        | (F.lower(F.get("asked", m["place"] + k)) == F.lower(F.get("words", m["place"] + m["word"] + k)))))
+
+
 def contaminated(documents: DataFrame, benchmark: DataFrame, min_share: float = 0.3) -> DataFrame:
     """``document`` (hash of doc_id and text), ``doc_id``, ``item_id``, ``share`` and ``word`` for each document
     and benchmark item of which at least ``min_share`` of the windows stand in the document in a row, but for less than eight words put in or left out at a time.
@@ -62,10 +72,12 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, min_share: float =
     """
     items = benchmark.where(F.col("text").isNotNull()).dropDuplicates(["text"]).select("item_id", "text").withColumn(
         "item", F.xxhash64("text"))
-    asked = stored(_windows(items, "text", "item").withColumnRenamed("place", "item_place"), "benchmark-windows")
+    # Documents may write the item in lower case, or begin it inside a sentence.
+    asked, inner, plain = (_windows(items, "text", "item", name=name) for name in (NAME, INNER_NAME, NO_NAME))
+    asked = stored(asked.union(inner).union(plain).distinct().withColumnRenamed("place", "item_place"), "benchmark-windows")
     known = F.broadcast(asked) if asked.count() <= BROADCAST_ROWS else asked
     rows = documents.where(F.col("text").isNotNull()).withColumn("document", F.xxhash64("doc_id", "text"))
-    total = asked.groupBy("item").agg(F.count(F.lit(1)).alias("windows"))
+    total = asked.groupBy("item").agg(F.count_distinct("item_place").alias("windows"))
     pair = Window.partitionBy("document", "item")
     apart = F.col("word") - F.lag("word").over(pair.orderBy("word")) >= WINDOW
     near = (_windows(rows, "text", "document").join(known, "window")
@@ -89,8 +101,14 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, min_share: float =
 
     matched = F.broadcast(likely) if likely.count() <= BROADCAST_ROWS else likely
     both = (rows.select("document", "doc_id", _words(F.col("text")).alias("words")).join(matched, "document")
-            .join(items.select("item", "item_id", _words(F.col("text")).alias("asked"), template_words(F.col("text")).alias("template")), "item"))
-    return (both.where(_slots_agree(F.col("matched"), F.col("template")))
+            .join(items.select("item", "item_id", _words(F.col("text")).alias("asked"), template_words(F.col("text")).alias("template"),
+                               template_words(F.col("text"), INNER_NAME).alias("inner")), "item"))
+    # A word that opens a sentence may be a name with another value, or any word, which then has to be the same.
+    tried = F.array(F.struct(F.col("matched"), F.col("template")),
+                    F.struct(_same_openings(F.col("matched")).alias("matched"), F.col("inner").alias("template")))
+    agreed = F.filter(tried, lambda t: (F.size(t["matched"]) / F.col("windows") >= min_share)
+                      & _slots_agree(t["matched"], t["template"]))
+    return (both.select("document", "doc_id", "item_id", "windows", F.explode(agreed["matched"]).alias("matched"))
             .groupBy("document", "doc_id", "item_id")
             .agg(F.max(F.size("matched") / F.col("windows")).alias("share"),
                  F.min(F.array_min(F.transform("matched", lambda m: m["word"]))).alias("word")))

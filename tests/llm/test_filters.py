@@ -67,9 +67,16 @@ def test_questions_with_other_values_are_found(spark):
 
 def test_changed_and_partly_copied_questions_are_found(spark):
     shop = "A shop sells 12 pens to Anna and 5 pens to Ben. Later Anna gives 3 pens back. How many pens does Anna have now?"
-    texts = [shop.replace("and 5", "and then 5"), f"{' '.join(shop.split()[:16])} {prose(41, 4)} Anna {prose(42, 9)} 7", prose(43, 40)]
+    texts = [shop.replace("and 5", "and then 5"), f"{' '.join(shop.split()[:16])} {prose(41, 4)} Anna {prose(42, 9)} 7", shop.lower(), prose(43, 40)]
     found = contaminated(documents(spark, texts), spark.createDataFrame([(1, shop)], "item_id long, text string")).collect()
-    assert sorted(r.doc_id for r in found) == [0, 1]
+    assert sorted(r.doc_id for r in found) == [0, 1, 2]
+
+
+def test_names_that_open_sentences_can_differ(spark):
+    apples = "Tom has 3 apples. Tom buys 4 apples. Tom eats 2 apples. How many apples does Tom have?"
+    texts = [apples.replace("Tom", "Mia"), apples.replace("Tom buys", "Mia buys").replace("Tom eats", "Eva eats"), prose(44, 40)]
+    found = contaminated(documents(spark, texts), spark.createDataFrame([(1, apples)], "item_id long, text string")).collect()
+    assert [r.doc_id for r in found] == [0]
 
 
 def test_pipeline_stages_fit_together(spark, tmp_path):
