@@ -76,12 +76,31 @@ def _logistic(features: np.ndarray, labels: np.ndarray, weights: np.ndarray) ->
     return w
 
 
+def _dictionary(samples: list[bytes]) -> bytes | None:
+    """A dictionary trained on the samples; None if they are too few or too short for one."""
+    try:
+        return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes() if samples else None
+    except zstandard.ZstdError:
+        return None
+
+
+def _constant(counts: dict[int, int]) -> QualityModel:
+    """The model that gives every text the share of good labels."""
+    good, bad = (counts.get(q, 0) for q in (1, 0))
+    share = good / (good + bad) if good + bad else 0.5
+    odds = 500.0 if share == 1 else -500.0 if share == 0 else float(np.log(share / (1 - share)))
+    return QualityModel(b"", b"", weights=(odds, 0.0, 0.0))
+
+
 def fit_quality(documents: DataFrame, labels: DataFrame, examples: int = 3000, samples: int = 6000) -> QualityModel:
     """Fit on ``labels`` (doc_id, quality 1 or 0; others are ignored) joined to ``documents``.
 
     At most ``examples`` documents of each label are read, picked by a hash of their id; half of
     them give at most ``samples`` pieces to each dictionary, the others fit the curve. So what the
-    driver holds never grows with the corpus. Fails if either label has too few texts.
+    driver holds never grows with the corpus.
+
+    Where there is nothing to tell good from bad, as a label is missing or its texts are too short or few for a dictionary, the
+    model gives every text the same score: the share of good labels among all, or 0.5 without labels.
     """
     known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("int"))
     counts = {r["quality"]: r["count"] for r in known.groupBy("quality").count().collect()}
@@ -99,10 +118,14 @@ def fit_quality(documents: DataFrame, labels: DataFrame, examples: int = 3000, s
     for quality in (0, 1):
         own = texts.where(~F.col("curve") & (F.col("quality") == quality)).select("text").mapInArrow(cut, "piece binary")
         rows = own.orderBy(F.xxhash64("piece"), "piece").limit(samples).collect()
-        found[quality] = zstandard.train_dictionary(DICTIONARY_BYTES, [bytes(r["piece"]) for r in rows]).as_bytes()
+        found[quality] = _dictionary([bytes(r["piece"]) for r in rows])
+    if None in found.values():
+        return _constant(counts)
     model = QualityModel(good=found[1], bad=found[0])
     rows = texts.where("curve").select(judged(F.col("text"), model)["features"].alias("features"), "quality").collect()
     x, y = np.array([r["features"] for r in rows]).reshape(-1, 2), np.array([r["quality"] for r in rows])
+    if len(set(y)) < 2:
+        return _constant(counts)
     share = np.array([counts[q] / max(1, (y == q).sum()) for q in (0, 1)])  # the corpus's own mix of labels
     centre, scale = x.mean(axis=0), x.std(axis=0) + 1e-9
     weights = _logistic((x - centre) / scale, y, share[y] / share[y].mean())

@@ -30,6 +30,20 @@ def test_held_out_quality(spark):
     assert all(0 <= r[0] <= 1 for r in odd)
 
 
+def test_scores_without_anything_to_learn_from(spark):
+    texts = documents(spark, [made_up_quality(i) for i in range(40)])
+    labels = texts.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality"))
+    few = spark.createDataFrame([(0, 1), (1, 0), (2, 1), (3, 1), (4, None)], "doc_id long, quality int")
+    blank = documents(spark, [None, "", " ", None])
+    for docs, known, expected in [
+            (texts.limit(0), labels, 0.5), (texts, labels.limit(0), 0.5), (texts, labels.where("quality = 1"), 1),
+            (texts, labels.where("quality = 0"), 0), (blank, few, 0.75), (texts, few, 0.75)]:
+        model = fit_quality(docs, known)
+        scores = {round(r[0], 6) for r in blank.union(texts).select(judged(F.col("text"), model)["score"]).collect()}
+        assert scores == {expected}
+    assert texts.limit(0).select(judged(F.col("text"), fit_quality(texts.limit(0), labels))).count() == 0
+
+
 def test_hosts_paths_and_listed_rules(spark):
     cases = {
         "https://A.Example.NET/en/1?x=/fr/": ("a.example.net", "/en/1", "example.net/en/"),
@@ -90,3 +104,12 @@ def test_pipeline_stages_fit_together(spark, tmp_path):
     spark.createDataFrame([(1, prose(79, 30))], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     kept = {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).select("doc_id").collect()}
     assert 200 not in kept and 202 not in kept and {0, 2, 4} <= kept and sum(i % 2 for i in kept if i < 200) <= 2
+
+
+def test_pipeline_of_empty_tables(spark, tmp_path):
+    import corpus_pipeline
+
+    documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    spark.createDataFrame([], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
