@@ -1,14 +1,11 @@
 """Clustering projects by category codes: k-means, silhouette scores, the
 choice of k and the "similar projects" lookup.
 
-Projects collapse to far fewer distinct code tuples (a few hundred at most
-for real category lists), so k-means is fitted on the distinct tuples with
+Projects collapse to far fewer distinct code tuples (some thousands for real
+category lists), so k-means is fitted on the distinct tuples with
 their project counts as weights, which has the same objective as fitting
-every project. The MLlib fit is then refined with Lloyd steps until the
-assignment is stable: every point is nearest to the mean of its own
-cluster. Only the k centres (k x 4 numbers) reach the Spark driver; the
-final assignment is a built-in expression evaluated on each project row,
-with no join.
+every project. Fits end in a stable partition: every point is nearest to
+the mean of its own cluster. Only the k centres reach the Spark driver.
 
 Silhouettes use squared Euclidean distance, whose mean distance from a
 point to a cluster has a closed form in the cluster's size, sum and sum of
@@ -18,16 +15,16 @@ of all pairs of points.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize
 from ..tables import Tables
+from . import kmeans
 from .features import CATEGORY_CODES, categorised_projects, fit_category_indexer
 
 POINT = list(CATEGORY_CODES.values())
@@ -52,12 +49,6 @@ def nearest(centres: dict[int, list[float]], dims: list[str]) -> Column:
     return F.least(*candidates)["j"] if len(candidates) > 1 else candidates[0]["j"]
 
 
-def _means(tuples: DataFrame, dims: list[str], cluster: Column) -> dict[int, list[float]]:
-    rows = tuples.withColumn("_c", cluster).groupBy("_c").agg(
-        *[(F.sum(F.col(d) * F.col("weight")) / F.sum("weight")).alias(d) for d in dims]).collect()
-    return {r["_c"]: [r[d] for d in dims] for r in rows}
-
-
 @dataclass
 class Clustering:
     k: int
@@ -68,29 +59,13 @@ class Clustering:
         return nearest(self.centres, self.dims).cast("int")
 
 
-def fit_clusters(tuples: DataFrame, dims: list[str], k: int, seed: int = 1) -> Clustering:
-    """k-means on weighted tuples, refined to a stable partition (empty clusters dropped).
-
-    Each step lowers the total distance, so steps go on until no tuple changes its cluster. Coming
-    back to earlier centres, which only rounding could cause, is an error.
-    """
-    features = VectorAssembler(inputCols=dims, outputCol="_features").transform(tuples)
-    model = KMeans(k=k, seed=seed, featuresCol="_features", weightCol="weight").fit(features)
-    centres = {j: [float(x) for x in c] for j, c in enumerate(model.clusterCenters())}
-    return Clustering(k, stable_centres(tuples, dims, centres), dims)
+def _clustering(k: int, fit: kmeans.Fit, dims: list[str]) -> Clustering:
+    return Clustering(k, {j: c.tolist() for j, c in enumerate(fit.centres)}, dims)
 
 
-def stable_centres(tuples: DataFrame, dims: list[str], centres: dict[int, list[float]]) -> dict[int, list[float]]:
-    """Move each centre to the mean of its tuples until no tuple changes its cluster."""
-    seen = set()
-    while True:
-        means = _means(tuples, dims, nearest(centres, dims))
-        if tuples.where(nearest(centres, dims) != nearest(means, dims)).isEmpty():
-            return means
-        if (state := str(sorted(means.items()))) in seen:
-            raise RuntimeError("k-means refinement came back to earlier centres")
-        seen.add(state)
-        centres = means
+def fit_clusters(tuples: DataFrame, dims: list[str], k: int, seed: int = 1) -> Clustering:
+    """k-means on weighted tuples, ending in a stable partition (fewer clusters for fewer different points)."""
+    return _clustering(k, kmeans.fit(tuples, dims, [k], seed)[k], dims)
 
 
 def silhouette(tuples: DataFrame, dims: list[str], cluster: Column) -> tuple[int, int, float | None]:
@@ -132,6 +107,28 @@ def cluster_projects(t: Tables, k: int = 4, seed: int = 1) -> DataFrame:
     return points.select("project_id", clustering.assign().alias("cluster"))
 
 
+def cluster_projects_one_hot(t: Tables, k: int = 4, seed: int = 1) -> DataFrame:
+    """Each categorised project's cluster by which categories it shares with others.
+
+    Points are the indicator vectors of the four categories, so two projects are as far apart as the number of
+    categories that differ, however frequent these are. The partition is stable, and all k clusters are
+    non-empty if there are as many different points.
+    """
+    projects = categorised_projects(t)
+    indexer = fit_category_indexer(projects)
+    points = indexer.transform(projects).select("project_id", *POINT)
+    encode = kmeans.one_hot([len(labels) for labels in indexer.labelsArray])
+    tuples = materialize(weighted_tuples(points, POINT))
+    centres = kmeans.fit(tuples, POINT, [k], seed, encode)[k].centres
+
+    @F.pandas_udf("int")
+    def cluster(*codes: pd.Series) -> pd.Series:
+        return pd.Series(kmeans.distances(encode(np.column_stack(codes)), centres).argmin(axis=1))
+
+    # Each different tuple is placed once, so equal points always share a cluster.
+    return points.join(tuples.select(*POINT, cluster(*POINT).alias("cluster")), POINT).select("project_id", "cluster")
+
+
 def silhouette_by_grade(t: Tables) -> DataFrame:
     """How well grade separates projects in (category, subcategory, resource) code space."""
     dims = ["category_index", "subcategory_index", "resource_index"]
@@ -140,22 +137,12 @@ def silhouette_by_grade(t: Tables) -> DataFrame:
     return t.spark.createDataFrame([(points, clusters, score)], "projects bigint, clusters int, silhouette double")
 
 
-def score_cluster_counts(t: Tables, ks: range = range(2, 10), seed: int = 1, parallelism: int | None = None):
-    """For each k: (k, non-empty clusters, silhouette, fitted clustering), over one materialized tuple table.
-
-    The fits are independent, so they are submitted from a small thread
-    pool, as MLlib's tuning estimators do with their ``parallelism``
-    setting; each fit is itself a distributed job.
-    """
+def score_cluster_counts(t: Tables, ks: range = range(2, 10), seed: int = 1) -> list[tuple]:
+    """For each k: (k, non-empty clusters, silhouette, fitted clustering), over one materialized tuple table."""
     tuples = materialize(weighted_tuples(category_points(t), POINT))
-
-    def score(k: int):
-        clustering = fit_clusters(tuples, POINT, k, seed)
-        _, clusters, value = silhouette(tuples, POINT, clustering.assign())
-        return k, clusters, value, clustering
-
-    with ThreadPoolExecutor(max_workers=parallelism or len(ks)) as pool:
-        return list(pool.map(score, ks))
+    fits = kmeans.fit(tuples, POINT, list(ks), seed)
+    scores = kmeans.silhouettes(tuples, POINT, fits)
+    return [(k, len(fits[k].centres), scores[k], _clustering(k, fits[k], POINT)) for k in ks]
 
 
 def _by_silhouette(scored: tuple) -> tuple:

@@ -18,7 +18,7 @@ from ..functions.validation import validate_donation_requests, validate_project_
 from ..operators import (approximate, cleaning, clustering, features, funding, lookups, profiling, project_status,
                          rankings, recommendations, reports, rollups, writes)
 from ..session import fresh_dir
-from ..sources import exports, files, merges
+from ..sources import exports, files, merges, warehouse
 from ..sources.sinks import write_snapshot
 from ..streaming import funded
 from ..streaming import requests as streams
@@ -237,6 +237,14 @@ def sql_over_views(spark: SparkSession, root: str, status: str = lookups.DEFAULT
     return files.sql_over_tables(load_tables(spark, root), files.STATUS_LOOKUP, {"status": status})
 
 
+def scan_table(spark: SparkSession, root: str, name: str = "projects", folder: str | None = None) -> DataFrame:
+    """Publish the six tables in Spark's catalog, written to the new folder ``folder``, and read one by its name."""
+    t = load_tables(spark, root)
+    warehouse.catalog_name(t, name)  # a wrong name fails before anything is written
+    warehouse.publish_tables(t, folder or fresh_dir(spark, "warehouse"))
+    return warehouse.published_table(t, name)
+
+
 def scan_csv_typed(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Round trip of the CSV connector: the typed schools export written as CSV, read back typed."""
     typed = ingest_school_export(spark, root)
@@ -343,6 +351,10 @@ def silhouette_by_grade(spark: SparkSession, root: str) -> DataFrame:
     return clustering.silhouette_by_grade(load_tables(spark, root))
 
 
+def cluster_projects_one_hot(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
+    return clustering.cluster_projects_one_hot(load_tables(spark, root), k)
+
+
 def select_cluster_count(spark: SparkSession, root: str) -> DataFrame:
     return clustering.select_cluster_count(load_tables(spark, root))
 

@@ -10,8 +10,8 @@ import pytest
 
 from classfund.operators import cleaning, lookups
 from classfund.plans import jobs
-from classfund.schemas import SCHOOLS
-from classfund.sources import files
+from classfund.schemas import DOMAIN_TABLES, SCHOOLS
+from classfund.sources import files, warehouse
 from classfund.tables import load_tables
 
 from .conftest import assert_same_result, data_root, normalized
@@ -65,6 +65,41 @@ def test_catalog_and_sql_with_parameters(spark):
     assert jobs.sql_over_views(spark, root, status="Live' OR '1'='1").count() == 0
 
 
+@pytest.mark.parametrize("data_set", ["sf0.01", "odd"])
+def test_published_tables_equal_the_stored_ones(spark, data_set):
+    root = data_root(data_set)
+    spark.range(3).createOrReplaceTempView("projects")  # a view of the same name must not be read instead
+    try:
+        for _ in range(2):  # publishing again replaces the tables
+            assert_same_result(jobs.scan_table(spark, root), root, warehouse.PUBLISHED_PROJECTS_SQL)
+    finally:
+        spark.catalog.dropTempView("projects")
+    t = load_tables(spark, root)
+    for name in DOMAIN_TABLES:
+        published = warehouse.published_table(t, name)
+        assert published.schema == t.table(name).schema and published.exceptAll(t.table(name)).isEmpty()
+        assert published.count() == t.table(name).count()
+
+
+def test_a_school_is_looked_up_in_one_bucket(spark, tmp_path, capsys):
+    t = load_tables(spark, data_root("sf0.01"))
+    warehouse.publish_table(t, "projects", str(tmp_path / "projects"), buckets=8)
+    found = warehouse.published_table(t, "projects").where(f"school_id = '{lookups.DEFAULT_SCHOOL}'")
+    setting = "spark.sql.sources.bucketing.autoBucketedScan.enabled"  # plans name the buckets only without it
+    spark.conf.set(setting, "false")
+    try:
+        found.explain()
+    finally:
+        spark.conf.unset(setting)
+    assert "SelectedBucketsCount: 1 out of 8" in capsys.readouterr().out
+    assert found.count() == t.projects.where(f"school_id = '{lookups.DEFAULT_SCHOOL}'").count() > 0
+
+
+def test_other_names_are_refused(spark):
+    with pytest.raises(ValueError, match="no such table"):
+        jobs.scan_table(spark, data_root("sf0.001"), "events")
+
+
 @pytest.mark.parametrize("data_set", ["sf0.01", "odd"])
 def test_donations_before_posting(spark, data_set):
     root = data_root(data_set)

@@ -4,6 +4,8 @@ properties."""
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -72,6 +74,30 @@ def test_cluster_projects_is_a_stable_partition(spark, data_set):
     _assert_stable(x, np.array([assigned[r.project_id] for r in rows]), 4)
 
 
+@pytest.mark.parametrize("data_set", ["sf0.01", "odd"])
+def test_clusters_of_shared_categories_are_a_stable_partition(spark, data_set):
+    root = data_root(data_set)
+    vectors = {r[0]: np.concatenate(r[1:]) for r in jobs.one_hot_categories(spark, root).collect()}
+    assigned = {r.project_id: r.cluster for r in jobs.cluster_projects_one_hot(spark, root, 5).collect()}
+    assert set(assigned) == set(vectors)
+    labels = np.array(list(assigned.values()))
+    _assert_stable(np.array([vectors[p] for p in assigned]), labels, 5)
+    assert set(labels) == set(range(5))
+
+
+def test_clusters_of_shared_categories_recover_planted_groups(spark):
+    # Made-up projects: three groups of unequal size, each with its own categories.
+    rows = [(f"p{g}-{i}", f"subject {g}", f"part {g}", f"grade {i % 7 // 6}", f"resource {g}")
+            for g in range(3) for i in range(10 * 4**g)] + [("none", None, "part 1", "grade 1", "resource 1")]
+    columns = ["project_id", *features.CATEGORY_CODES]
+    tables = SimpleNamespace(spark=spark, projects=spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns)))
+    found = {(r.project_id.split("-")[0], r.cluster) for r in clustering.cluster_projects_one_hot(tables, 3).collect()}
+    assert len(found) == 3 and {c for _, c in found} == {0, 1, 2}
+    few = clustering.cluster_projects_one_hot(SimpleNamespace(spark=spark, projects=tables.projects.where("project_id like 'p0%'")), 3)
+    assert {r.cluster for r in few.collect()} == {0, 1}
+    assert clustering.cluster_projects_one_hot(SimpleNamespace(spark=spark, projects=tables.projects.limit(0)), 3).count() == 0
+
+
 def test_silhouette_by_grade_matches_pairwise(spark):
     root = data_root("sf0.01")
     dims = ["category_index", "subcategory_index", "resource_index"]
