@@ -4,6 +4,9 @@ Hashes of whole lines miss a passage pasted into the middle of a paragraph. So l
 places that depend only on the words around them: equal passages then fall into equal units wherever
 they stand. Units are grouped by digest over the whole corpus. The earliest occurrence (least doc_id,
 then first in the text) is kept; runs of later ones are reported with their original offsets.
+
+A passage inside other text begins and ends within a unit. Each unit therefore carries short marks of the words before and
+after it. Comparing them with those of the first occurrence extends a run word by word to where the passage ends.
 """
 
 from __future__ import annotations
@@ -12,13 +15,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .shingles import mixed, text_chunks, words
-from .storage import read_documents, stored
+from .storage import read_documents
 
 REACH = 3
+# Marks of the neighbouring words: five bits each, and how many words there are in the bits above.
+NEIGHBOURS, MARK_BITS = 11, 5
+# Digests with a larger share of all units are handled apart; so there are never more than 1000.
+FREQUENT_SHARE = 0.001
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -30,13 +37,23 @@ def _lowered(texts: pa.Array) -> pa.Array:
                                  offset=texts.offset)
 
 
+def _marks(hashes: np.ndarray, at: np.ndarray, step: int, available: np.ndarray) -> np.ndarray:
+    """Marks of the words ``at``, ``at + step`` and so on, the nearest in the lowest bits, as far as they are ``available``."""
+    available = np.clip(available, 0, NEIGHBOURS)
+    marks = available.astype(np.uint64) << np.uint64(NEIGHBOURS * MARK_BITS)
+    for i in range(NEIGHBOURS):
+        word = hashes[np.clip(at + i * step, 0, len(hashes) - 1)] >> np.uint64(64 - MARK_BITS)
+        marks |= np.where(i < available, word, np.uint64(0)) << np.uint64(i * MARK_BITS)
+    return marks.view(np.int64)
+
+
 def text_units(texts: pa.Array) -> dict[str, np.ndarray]:
-    """Units of all texts: row, place in the text, digest, words, and offsets in characters.
+    """Units of all texts: row, digest, first word (counted in the text) and number of words, and marks of the words around.
 
-    A unit ends at a line's end and after each word whose hash is the least of the seven around it. Words beyond
+    A unit ends at a line's end and after each word whose hash is no larger than any of the seven around it. Words beyond
     the own line don't count there, so equal lines have equal units whatever stands around them.
     """
-    hashes, first, end, begins = words(_lowered(texts))
+    hashes, first, _, begins = words(_lowered(texts))
     bounds = np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1, texts.offset * 4).astype(np.int64)
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[bounds[0]:bounds[-1]]
     bounds = bounds - bounds[0]
@@ -48,28 +65,51 @@ def text_units(texts: pa.Array) -> dict[str, np.ndarray]:
     least = np.ones(len(hashes), bool)
     for i in range(1, REACH + 1):
         near = line[i:] == line[:-i]
-        least[i:] &= ~near | (hashes[i:] < hashes[:-i])
-        least[:-i] &= ~near | (hashes[:-i] < hashes[i:])
-    cut = ends | least
-    last = np.flatnonzero(cut)
+        least[i:] &= ~near | (hashes[i:] <= hashes[:-i])
+        least[:-i] &= ~near | (hashes[:-i] <= hashes[i:])
+    last = np.flatnonzero(ends | least)
     start = np.append(0, last[:-1] + 1) if len(last) else last
     order = (np.arange(len(hashes)) - np.repeat(start, last - start + 1)).astype(np.uint64)
     digest = np.add.reduceat(mixed(hashes + order * np.uint64(0x9E3779B97F4A7C15)), start) if len(last) else hashes
-    letters = np.append(0, np.cumsum((data & 0xC0) != 0x80))
-    of, base = row[start], bounds[row[start]]
-    return {"row": of, "unit": np.arange(len(start)) - np.searchsorted(of, of), "digest": mixed(digest).view(np.int64),
-            "words": last - start + 1, "start": letters[first[start] + base] - letters[base],
-            "end": letters[end[last] + base] - letters[base]}
+    of = row[start]
+    return {"row": of, "digest": mixed(digest).view(np.int64), "word": start - begins[of], "words": last - start + 1,
+            "before": _marks(hashes, start - 1, -1, start - begins[of]),
+            "after": _marks(hashes, last + 1, 1, begins[of + 1] - last - 1)}
+
+
+def _alike(own: str, other: str) -> Column:
+    """How many neighbouring words of a unit and of its first occurrence are alike, counted from the unit on. A single one
+    may be so by chance, one time in 32, and doesn't count."""
+    differ = F.col(own).bitwiseXOR(F.col(other))
+    words = lambda marks: F.shiftright(marks, NEIGHBOURS * MARK_BITS)
+    same = F.bit_count(differ.bitwiseAND(-differ) - 1) / MARK_BITS
+    alike = F.least(F.when(differ == 0, NEIGHBOURS).otherwise(F.floor(same)), words(F.col(own)), words(F.col(other))).cast("long")
+    return F.when(alike > 1, alike).otherwise(0)
+
+
+def _later_units(units: DataFrame) -> DataFrame:
+    """Units that are not the first of their digest, with the ``first`` one."""
+    place = F.struct("doc_id", "version", "word")
+    known = F.struct("doc_id", "version", "word", "before", "after")
+    total, top = units.agg(F.count(F.lit(1)), F.expr("approx_top_k(digest, 1000, 20000)")).first()
+    frequent = [item["item"] for item in top or [] if item["count"] > total * FREQUENT_SHARE]
+    # Rows of a frequent digest stay where they are, and only its first occurrence travels.
+    is_frequent = F.col("digest").isin(frequent) if frequent else F.lit(False)
+    firsts = units.where(is_frequent).groupBy("digest").agg(F.min(known).alias("first"))
+    common = units.where(is_frequent).join(F.broadcast(firsts), "digest")
+    others = units.where(~is_frequent).withColumn("first", F.min(known).over(Window.partitionBy("digest")))
+    return common.select(*others.columns).unionByName(others).where(
+        place > F.struct("first.doc_id", "first.version", "first.word"))
 
 
 def repeated_passages(documents: DataFrame, min_words: int = 20) -> DataFrame:
     """``doc_id``, ``start``, ``end`` (characters, end exclusive) and ``words`` of every passage to remove,
     and ``first_doc_id``, the least document that has a part of it.
 
-    Passages are runs of repeated units with at least ``min_words`` words: a passage shared word for word
-    loses a few words at its ends when it stands inside other text. Upper and lower case ASCII letters and
-    white space between words don't matter. Null and blank texts have no units. Rows without a doc_id
-    are left out, since no result could name them; equal rows count as one document.
+    Passages have at least ``min_words`` words. Upper and lower case ASCII letters and white space between words don't
+    matter. Up to 11 words at each end are found by marks of five bits, so a few passages have a word too many or too few.
+    Null and blank texts have no units. Rows without a doc_id are left out, since no result could name them;
+    equal rows count as one document.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,22 +117,44 @@ def repeated_passages(documents: DataFrame, min_words: int = 20) -> DataFrame:
             done = 0
             for chunk in text_chunks(batch["text"]):
                 found = text_units(chunk)
-                owner = batch["doc_id"].slice(done, len(chunk)).take(pa.array(found.pop("row")))
+                row = pa.array(found.pop("row") + done)
                 done += len(chunk)
-                yield pa.RecordBatch.from_arrays([owner, *map(pa.array, found.values())], ["doc_id", *found])
-
-    schema = "doc_id long, unit long, digest long, words long, start long, end long"
-    units = stored(documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-                   .mapInArrow(cut, schema), "units")
-    place = F.struct("doc_id", "unit")
-    firsts = (units.groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first"))
-              .where("n > 1").select("digest", "first"))
-    later = units.join(firsts, "digest").where(place > F.col("first")).dropDuplicates(["doc_id", "unit"])
-    run = F.col("unit") - F.row_number().over(Window.partitionBy("doc_id").orderBy("unit"))
-    return (later.withColumn("run", run).groupBy("doc_id", "run")
-            .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"),
-                 F.min("first.doc_id").alias("first_doc_id"))
-            .where(F.col("words") >= min_words).drop("run"))
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].take(row), batch["version"].take(row), *map(pa.array, found.values())],
+                                                 ["doc_id", "version", *found])
+
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, runs in enumerate(batch["runs"].to_pylist()):
+                text = batch["text"].slice(i, 1)
+                _, first, end, _ = words(text)
+                merged: list[dict] = []
+                for run in sorted(runs, key=lambda r: r["from"]):
+                    if merged and run["from"] < merged[-1]["to"]:
+                        merged[-1] |= {"to": max(merged[-1]["to"], run["to"]), "first": min(merged[-1]["first"], run["first"])}
+                    else:
+                        merged.append(run)
+                data = np.frombuffer(text[0].as_buffer(), np.uint8)
+                letters = np.append(0, np.cumsum((data & 0xC0) != 0x80))
+                start, stop = (np.array([r[c] for r in merged]) for c in ("from", "to"))
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"].take(pa.array([i] * len(merged))), pa.array(letters[first[start]]), pa.array(letters[end[stop - 1]]),
+                     pa.array(stop - start), pa.array([r["first"] for r in merged], pa.int64())],
+                    ["doc_id", "start", "end", "words", "first_doc_id"])
+
+    named = documents.where("doc_id is not null and text is not null").select(
+        F.col("doc_id").cast("long"), F.hash("text").alias("version"), "text")
+    units = named.mapInArrow(cut, "doc_id long, version int, digest long, word long, words long, before long, after long")
+    text = Window.partitionBy("doc_id", "version").orderBy("word")
+    later = (_later_units(units).dropDuplicates(["doc_id", "version", "word"])
+             .select("doc_id", "version", "word", "words", F.col("first.doc_id").alias("first_doc_id"),
+                     _alike("before", "first.before").alias("back"), _alike("after", "first.after").alias("ahead"))
+             .withColumn("run", F.col("word") + F.col("words") - F.sum("words").over(text)))
+    runs = (later.groupBy("doc_id", "version", "run")
+            .agg((F.min("word") - F.min_by("back", "word")).alias("from"), (F.max(F.col("word") + F.col("words")) + F.max_by("ahead", "word")).alias("to"),
+                 F.min("first_doc_id").alias("first")).where(F.col("to") - F.col("from") >= min_words)
+            .groupBy("doc_id", "version").agg(F.collect_list(F.struct("from", "to", "first")).alias("runs")))
+    return named.join(runs, ["doc_id", "version"]).select("doc_id", "text", "runs").mapInArrow(
+        locate, "doc_id long, start long, end long, words long, first_doc_id long").distinct()
 
 
 def document_passages(spark: SparkSession, root: str) -> DataFrame:

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import re
+from collections import Counter, defaultdict
+from itertools import count, groupby
+
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -10,9 +14,10 @@ from classfund.llm.components import components
 from classfund.llm.fingerprints import likeness, with_fingerprint
 from classfund.llm.jaccard_join import least_matches, near_duplicates, pairs_in_cells, without_near_duplicates
 from classfund.llm.line_templates import without_recurring_lines
-from classfund.llm.repeated_passages import repeated_passages
+from classfund.llm.repeated_passages import document_passages, repeated_passages
 from classfund.llm.shingles import shingles
 
+from ..conftest import data_root
 from .texts import ODD_TEXTS, documents, prose
 
 
@@ -113,6 +118,42 @@ def test_later_copies_of_a_passage_are_found(spark):
     assert repeated_passages(documents(spark, [])).count() == 0
 
 
+def test_repeated_runs_of_words_are_those_of_brute_force(spark):
+    """Of every run of 20 and more words that an earlier document has too, and of every word reported."""
+    root = data_root("sf0.01")
+    reported = defaultdict(list)
+    for r in document_passages(spark, root).collect():
+        reported[r.doc_id].append((r.start, r.end))
+    runs = found = wrong = total = 0
+    long, short = set(), set()
+    for doc_id, text in sorted((r.doc_id, r.text) for r in spark.read.parquet(f"{root}/documents.parquet").collect()):
+        places = [m.span() for m in re.finditer(r"[^\x00-\x20]+", text)]
+        words = [text[a:b].lower() for a, b in places]
+        covered = [any(a <= start and end <= b for a, b in reported[doc_id]) for start, end in places]
+        known, own = {}, {}
+        for size, seen in ((20, long), (8, short)):
+            own[size] = [tuple(words[i:i + size]) for i in range(len(words) - size + 1)]
+            known[size] = {j for i, w in enumerate(own[size]) if w in seen for j in range(i, i + size)}
+            seen.update(own[size])
+        here = Counter(own[8])  # a passage may also stand earlier in the same document
+        again = {j for i, w in enumerate(own[8]) if here[w] > 1 for j in range(i, i + 8)}
+        for _, run in groupby(sorted(known[20]), key=lambda j, at=count(): j - next(at)):
+            run = list(run)
+            runs, found = runs + 1, found + (2 * sum(covered[j] for j in run) >= len(run))
+        total += sum(covered)
+        wrong += sum(c and j not in known[8] | again for j, c in enumerate(covered))
+    assert runs > 100 and found >= 0.95 * runs and wrong <= 0.01 * total
+
+
+def test_a_repeated_word_is_a_passage_too(spark):
+    texts = [f"{prose(60, 30)} {'no ' * 400}{prose(61, 30)}", f"{prose(62, 30)} {'no ' * 300}{prose(63, 30)}", prose(60, 30), prose(60, 30)]
+    rows = documents(spark, texts).union(documents(spark, {3: texts[3], 2: prose(64, 50)}))  # a repeated row, and a repeated id
+    found = sorted(tuple(r) for r in repeated_passages(rows).collect())
+    own = [r for r in found if r[0] < 2]
+    assert {r[0] for r in own} == {0, 1} and sum(r[3] for r in own if r[0] == 1) >= 299
+    assert [r for r in found if r[0] > 1] == [(2, 0, len(texts[2]), 30, 0), (3, 0, len(texts[3]), 30, 0)]
+
+
 def test_equal_lines_are_found_whatever_stands_around_them(spark):
     lines = [prose(2000 + i, 22) for i in range(40)]
     texts = [f"{prose(3000 + i, 9)}\n{line}\n{prose(4000 + i, 9)}" for i, line in enumerate([*lines, *lines])]
