@@ -68,9 +68,9 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, min_share: float =
     and benchmark item of which at least ``min_share`` of the windows stand in the document in a row, but for less than eight words put in or left out at a time.
 
     ``word`` is where the item would begin, counted in words from 0. Items of fewer than eight
-    words match nothing, since such phrases are common. Null texts and equal items are left out.
+    words match nothing, since such phrases are common. Null texts are left out; equal items count as the one with the least item_id.
     """
-    items = benchmark.where(F.col("text").isNotNull()).dropDuplicates(["text"]).select("item_id", "text").withColumn(
+    items = benchmark.where(F.col("text").isNotNull()).groupBy("text").agg(F.min("item_id").alias("item_id")).withColumn(
         "item", F.xxhash64("text"))
     # Documents may write the item in lower case, or begin it inside a sentence.
     asked, inner, plain = (_windows(items, "text", "item", name=name) for name in (NAME, INNER_NAME, NO_NAME))
@@ -99,8 +99,10 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, min_share: float =
     enough = F.size("matched") / F.col("windows") >= min_share
     likely = stored(alone.unionByName(joined).where(enough), "benchmark-candidates")
 
-    matched = F.broadcast(likely) if likely.count() <= BROADCAST_ROWS else likely
-    both = (rows.select("document", "doc_id", _words(F.col("text")).alias("words")).join(matched, "document")
+    # Only hashes of documents are broadcast, 8 bytes each. The few documents left by them meet their matches in a shuffle.
+    wanted = likely.select("document").distinct()
+    found = rows.join(F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted, "document", "left_semi")
+    both = (found.select("document", "doc_id", _words(F.col("text")).alias("words")).join(likely, "document")
             .join(items.select("item", "item_id", _words(F.col("text")).alias("asked"), template_words(F.col("text")).alias("template"),
                                template_words(F.col("text"), INNER_NAME).alias("inner")), "item"))
     # A word that opens a sentence may be a name with another value, or any word, which then has to be the same.
