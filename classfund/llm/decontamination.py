@@ -102,7 +102,7 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, min_share: float =
     # Only hashes of documents are broadcast, 8 bytes each. The few documents left by them meet their matches in a shuffle.
     wanted = likely.select("document").distinct()
     found = rows.join(F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted, "document", "left_semi")
-    both = (found.select("document", "doc_id", _words(F.col("text")).alias("words")).join(likely, "document")
+    both = (found.select("document", "doc_id", _words(F.col("text")).alias("words")).join(likely.hint("merge"), "document")
             .join(items.select("item", "item_id", _words(F.col("text")).alias("asked"), template_words(F.col("text")).alias("template"),
                                template_words(F.col("text"), INNER_NAME).alias("inner")), "item"))
     # A word that opens a sentence may be a name with another value, or any word, which then has to be the same.
