@@ -145,9 +145,11 @@ def repeated_passages(documents: DataFrame, min_words: int = 20) -> DataFrame:
         F.col("doc_id").cast("long"), F.hash("text").alias("version"), "text")
     units = named.mapInArrow(cut, "doc_id long, version int, digest long, word long, words long, before long, after long")
     text = Window.partitionBy("doc_id", "version").orderBy("word")
-    later = (_later_units(units).dropDuplicates(["doc_id", "version", "word"])
-             .select("doc_id", "version", "word", "words", F.col("first.doc_id").alias("first_doc_id"),
-                     _alike("before", "first.before").alias("back"), _alike("after", "first.after").alias("ahead"))
+    # Rows are as narrow as can be when they move, and move once: all that follows is within a text.
+    later = (_later_units(units)
+             .select("doc_id", "version", F.col("word").cast("int"), F.col("words").cast("int"), F.col("first.doc_id").alias("first_doc_id"),
+                     _alike("before", "first.before").cast("byte").alias("back"), _alike("after", "first.after").cast("byte").alias("ahead"))
+             .repartition("doc_id", "version").dropDuplicates(["doc_id", "version", "word"])
              .withColumn("run", F.col("word") + F.col("words") - F.sum("words").over(text)))
     runs = (later.groupBy("doc_id", "version", "run")
             .agg((F.min("word") - F.min_by("back", "word")).alias("from"), (F.max(F.col("word") + F.col("words")) + F.max_by("ahead", "word")).alias("to"),
