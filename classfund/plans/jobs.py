@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.validation import validate_donation_requests, validate_project_requests
 from ..operators import (approximate, cleaning, clustering, features, funding, lookups, profiling, project_status,
-                         rankings, recommendations, reports, rollups, writes)
+                         rankings, recommendations, reports, rollups, similar_projects, writes)
 from ..session import fresh_dir
 from ..sources import exports, files, merges, warehouse
 from ..sources.sinks import write_snapshot
@@ -366,6 +366,10 @@ def find_similar(spark: SparkSession, root: str, project_id: str = lookups.DEFAU
     return clustering.find_similar(load_tables(spark, root), project_id, k, clusters=saved)
 
 
+def rank_similar_projects(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    return similar_projects.rank_similar_projects(load_tables(spark, root), k)
+
+
 def find_similar_saved(spark: SparkSession, root: str, project_id: str = lookups.DEFAULT_PROJECT, k: int = 4,
                        clusters: str | None = None) -> DataFrame:
     """Projects like one, looked up in the clustering saved in folder ``clusters``, or in one saved now."""
