@@ -15,8 +15,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.validation import validate_donation_requests, validate_project_requests
-from ..operators import (approximate, cleaning, clustering, features, funding, lookups, profiling, project_status,
-                         rankings, recommendations, reports, rollups, similar_projects, writes)
+from ..operators import (approximate, cleaning, clustering, features, funding, live_funding, lookups, profiling,
+                         project_status, rankings, recommendations, reports, rollups, similar_projects, writes)
 from ..session import fresh_dir
 from ..sources import exports, files, merges, warehouse
 from ..sources.sinks import write_snapshot
@@ -422,6 +422,10 @@ def evaluate_funding_model(spark: SparkSession, root: str, split: dt.date = dt.d
     return funding.evaluate_funding_model(load_tables(spark, root), split)
 
 
+def predict_live_funding(spark: SparkSession, root: str, split: dt.date = dt.date(2017, 1, 1)) -> DataFrame:
+    return live_funding.predict_live_funding(load_tables(spark, root), split)
+
+
 # Projects and donors -------------------------------------------------------
 
 def update_project_status(spark: SparkSession, root: str, as_of: dt.date = project_status.DEFAULT_AS_OF,
