@@ -144,3 +144,29 @@ def approx_profile_distinct(t: Tables, tables: tuple[str, ...] = DOMAIN_TABLES,
             .select("table_name", F.col("_c.column_name").alias("column_name"), "rows",
                     F.col("_c.nulls").alias("nulls"), F.col("_c.distinct_estimate").alias("distinct_estimate")))
     return reduce(DataFrame.unionByName, parts)
+
+
+# Columns of free text, in which hardly any value occurs twice.
+FREE_TEXT = {"project_essay", "project_short_description", "project_need_statement"}
+TRACKED_VALUES = 10_000
+
+
+def frequent_values(t: Tables, k: int = 20, tracked: int = TRACKED_VALUES) -> DataFrame:
+    """The ``k`` most frequent values of every column of the six tables, with estimated counts.
+
+    Sketches of at most ``tracked`` values per column are merged, so nothing is shuffled by value and an id column with a
+    different value in each row costs no more than a status. A count is off by at most 3.5 / ``tracked`` of the rows, and is
+    exact in columns of fewer than three quarters of ``tracked`` different values. Values too rare to be told from that
+    error are left out, and so are nulls.
+    """
+    reports = []
+    for name in DOMAIN_TABLES:
+        columns = [c for c in t.table(name).columns if c not in FREE_TEXT]
+        # The sketch counts nulls like a value, so one more is asked for.
+        top = [F.slice(F.filter(F.expr(f"approx_top_k(cast({c} as string), {k + 1}, {tracked})"), lambda v: v["item"].isNotNull()), 1, k)
+               .alias(c) for c in columns]
+        rows = t.table(name).agg(*top).unpivot([], columns, "column_name", "top")
+        reports.append(rows.select(F.lit(name).alias("table_name"), "column_name", F.posexplode("top").alias("place", "found"))
+                       .select("table_name", "column_name", (F.col("place") + 1).alias("rank"), F.col("found.item").alias("value"),
+                               F.col("found.count").alias("count_estimate")))
+    return reduce(DataFrame.unionByName, reports)

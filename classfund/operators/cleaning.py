@@ -114,6 +114,42 @@ FROM s LEFT JOIN m ON s.school_state = m.school_state AND s.school_county = m.sc
 """
 
 
+def impute_lunch_by_place(t: Tables) -> DataFrame:
+    """Each school's lunch percentage, missing ones filled with the mean of the smallest place that has any.
+
+    ``source`` names where the figure comes from: school, county, state or country; null if no school has one.
+    One aggregation over grouping sets gives the means of all places. It leaves a row per county, state and country,
+    so a state with a large share of the schools is no burden.
+    """
+    lunch, place = "school_percentage_free_lunch", ["school_state", "school_county"]
+    schools = one_per(t.schools.select("school_id", *place, lunch), "school_id")
+    means = (schools.where(F.col(lunch).isNotNull()).groupingSets([place, place[:1], []], *place)
+             .agg(F.avg(lunch).alias("mean"), F.grouping_id(*place).alias("level")))
+    # A missing state or county is no place, though its schools count for the larger one.
+    county = means.where("level = 0 and school_state is not null and school_county is not null").select(*place, F.col("mean").alias("county"))
+    state = means.where("level = 1 and school_state is not null").select("school_state", F.col("mean").alias("state"))
+    country = means.where("level = 3").select(F.col("mean").alias("country"))  # one row
+    rows = schools.withColumn("school", F.col(lunch).cast("double")).join(county, place, "left").join(state, "school_state", "left").join(
+        F.broadcast(country), F.lit(True), "left")
+    levels = ["school", "county", "state", "country"]
+    return rows.select("school_id", *place, F.coalesce(*levels).alias("lunch_filled"),
+                       F.coalesce(*[F.when(F.col(c).isNotNull(), c) for c in levels]).alias("source"))
+
+
+IMPUTE_LUNCH_BY_PLACE_SQL = """
+WITH s AS (SELECT DISTINCT school_id, school_state, school_county, school_percentage_free_lunch AS lunch FROM schools),
+     filled AS (SELECT *, lunch::DOUBLE AS school,
+                       CASE WHEN school_state IS NOT NULL AND school_county IS NOT NULL
+                            THEN avg(lunch) OVER (PARTITION BY school_state, school_county) END AS county,
+                       CASE WHEN school_state IS NOT NULL THEN avg(lunch) OVER (PARTITION BY school_state) END AS state,
+                       avg(lunch) OVER () AS country FROM s)
+SELECT school_id, school_state, school_county, coalesce(school, county, state, country) AS lunch_filled,
+       CASE WHEN school IS NOT NULL THEN 'school' WHEN county IS NOT NULL THEN 'county' WHEN state IS NOT NULL THEN 'state'
+            WHEN country IS NOT NULL THEN 'country' END AS source
+FROM filled
+"""
+
+
 ORPHAN_COLUMNS = ["donation_id", "project_id", "donor_id", "donation_amount", "donation_received_date"]
 
 

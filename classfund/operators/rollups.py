@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import percentage_funded, share
@@ -445,3 +445,42 @@ SELECT CAST(year(donation_received_date) AS INTEGER) AS year, count(*)::BIGINT A
 FROM d WHERE make_date(year(donation_received_date), 12, 31) <= DATE '2018-05-31'
 GROUP BY 1
 """
+
+
+def funding_time_curve(t: Tables, as_of: dt.date = dt.date(2018, 5, 31)) -> DataFrame:
+    """Per subject category, the share of projects fully funded within each number of days after posting.
+
+    Projects posted shortly before ``as_of`` have had little time, so a plain share would make recent years look bad. Each project
+    therefore counts only for the days on which it was watched (the Kaplan-Meier estimate). Categories shrink to a row for
+    each day before they are sorted.
+    """
+    status, posted, funded_on = (F.col(f"project_{c}") for c in ("current_status", "posted_date", "fully_funded_date"))
+    category = "project_subject_category_tree"
+    rows = one_per(t.projects.select("project_id", category, "project_current_status", "project_posted_date", "project_fully_funded_date"),
+                   "project_id").where(F.col(category).isNotNull() & posted.between(dt.date(2000, 1, 1), as_of)
+                                       & (status.isin("Live", "Expired") | (status == "Fully Funded") & (funded_on >= posted)))
+    funded = F.coalesce((status == "Fully Funded") & (funded_on <= F.lit(as_of)), F.lit(False))
+    days = rows.groupBy(category, F.datediff(F.when(funded, funded_on).otherwise(F.lit(as_of)), posted).alias("day")).agg(
+        F.count(F.lit(1)).alias("projects"), F.count_if(funded).alias("funded"))
+    later = Window.partitionBy(category).orderBy(F.desc("day"))
+    until = Window.partitionBy(category).orderBy("day")
+    return (days.withColumn("at_risk", F.sum("projects").over(later)).where("funded > 0")
+            .withColumn("funded_share", 1 - F.product(1 - F.col("funded") / F.col("at_risk")).over(until))
+            .select(category, "day", "at_risk", "funded", "funded_share"))
+
+
+# The curve as of 2018-05-31.
+FUNDING_TIME_CURVE_SQL = """
+WITH p AS (SELECT DISTINCT project_id, project_subject_category_tree, project_current_status AS status,
+                  project_posted_date AS posted, project_fully_funded_date AS funded_on FROM projects),
+     watched AS (SELECT project_subject_category_tree, coalesce(status = 'Fully Funded' AND funded_on <= DATE '2018-05-31', false) AS done,
+                        CASE WHEN done THEN funded_on ELSE DATE '2018-05-31' END - posted AS day
+                 FROM p WHERE project_subject_category_tree IS NOT NULL AND posted BETWEEN DATE '2000-01-01' AND DATE '2018-05-31'
+                          AND (status IN ('Live', 'Expired') OR status = 'Fully Funded' AND funded_on >= posted)),
+     days AS (SELECT project_subject_category_tree, CAST(day AS INTEGER) AS day, count(*) AS n, count(*) FILTER (done) AS funded
+              FROM watched GROUP BY ALL),
+     risk AS (SELECT *, CAST(sum(n) OVER (PARTITION BY project_subject_category_tree ORDER BY day DESC) AS BIGINT) AS at_risk FROM days)
+SELECT project_subject_category_tree, day, at_risk, funded,
+       1 - product(1 - funded / at_risk) OVER (PARTITION BY project_subject_category_tree ORDER BY day) AS funded_share
+FROM risk WHERE funded > 0
+"""

@@ -116,6 +116,10 @@ def donations_by_year(spark: SparkSession, root: str) -> DataFrame:
     return rollups.donations_by_year(load_tables(spark, root))
 
 
+def funding_time_curve(spark: SparkSession, root: str, as_of: dt.date = dt.date(2018, 5, 31)) -> DataFrame:
+    return rollups.funding_time_curve(load_tables(spark, root), as_of)
+
+
 def donations_by_complete_year(spark: SparkSession, root: str, cutoff: dt.date = dt.date(2018, 5, 31)) -> DataFrame:
     return rollups.donations_by_complete_year(load_tables(spark, root), cutoff)
 
@@ -218,6 +222,10 @@ def impute_lunch_by_county(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.impute_lunch_by_county(load_tables(spark, root))
 
 
+def impute_lunch_by_place(spark: SparkSession, root: str) -> DataFrame:
+    return cleaning.impute_lunch_by_place(load_tables(spark, root))
+
+
 def orphan_donations(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.orphan_donations(load_tables(spark, root))
 
@@ -267,6 +275,10 @@ def approx_profile_distinct(spark: SparkSession, root: str) -> DataFrame:
     return approximate.approx_profile_distinct(load_tables(spark, root))
 
 
+def frequent_values(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    return approximate.frequent_values(load_tables(spark, root), k)
+
+
 def donation_delay_by_state(spark: SparkSession, root: str) -> DataFrame:
     return approximate.donation_delay_by_state(load_tables(spark, root))
 

@@ -5,8 +5,12 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
+from classfund.operators import approximate
 from classfund.plans import jobs
+from classfund.schemas import DOMAIN_TABLES
+from classfund.tables import load_tables
 
 from .conftest import data_root, duck_rows
 
@@ -81,3 +85,18 @@ def test_donation_delay_by_state(spark, data_set):
         for q, v in [(0.5, r.p50_delay_days), (0.9, r.p90_delay_days)]:
             ranks = [i + 1 for i, x in enumerate(delays) if x == v]
             assert ranks and min(abs(k - math.ceil(q * len(delays))) for k in ranks) <= 0.01 * len(delays) + 1
+
+
+@pytest.mark.parametrize("data_set", ["sf0.01", "odd"])
+def test_frequent_values_are_within_their_error(spark, data_set):
+    t, tracked, k = load_tables(spark, data_root(data_set)), 200, 10
+    found = {}
+    for r in approximate.frequent_values(t, k, tracked).collect():
+        found.setdefault((r.table_name, r.column_name), {})[r.value] = r.count_estimate
+    assert {name for name, _ in found} == set(DOMAIN_TABLES)
+    for (name, column), values in found.items():
+        exact = {r[0]: r[1] for r in t.table(name).where(F.col(column).isNotNull()).groupBy(F.col(column).cast("string")).count().collect()}
+        error = 3.5 / tracked * sum(exact.values()) if len(exact) >= 0.75 * tracked else 0
+        assert all(abs(n - exact[value]) <= error for value, n in values.items())
+        missed = max((n for value, n in exact.items() if value not in values), default=0)
+        assert missed <= (min(values.values()) if len(values) == k else 0) + 2 * error and len(values) <= k

@@ -54,6 +54,8 @@ CASES = [
     (jobs.fill_resource_text_nulls, cleaning.FILL_RESOURCE_TEXT_NULLS_SQL),
     (jobs.mask_resource_rows, cleaning.MASK_RESOURCE_ROWS_SQL),
     (jobs.impute_lunch_by_county, cleaning.IMPUTE_LUNCH_BY_COUNTY_SQL),
+    (jobs.impute_lunch_by_place, cleaning.IMPUTE_LUNCH_BY_PLACE_SQL),
+    (jobs.funding_time_curve, rollups.FUNDING_TIME_CURVE_SQL),
     (jobs.orphan_donations, cleaning.ORPHAN_DONATIONS_SQL),
     (jobs.projects_missing_refs, cleaning.PROJECTS_MISSING_REFS_SQL),
 ]
