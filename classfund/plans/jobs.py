@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.validation import validate_donation_requests, validate_project_requests
 from ..operators import (approximate, cleaning, clustering, features, funding, live_funding, lookups, profiling,
-                         project_status, rankings, recommendations, reports, rollups, similar_projects, writes)
+                         project_status, rankings, recommendations, reports, rollups, search, similar_projects, writes)
 from ..session import fresh_dir
 from ..sources import exports, files, merges, warehouse
 from ..sources.sinks import write_snapshot
@@ -447,6 +447,15 @@ def update_project_status(spark: SparkSession, root: str, as_of: dt.date = proje
     return project_status.update_project_status(t.projects, t.donations, out or fresh_dir(spark, "projects"), as_of)
 
 
+def search_projects(spark: SparkSession, root: str, words: str = search.DEFAULT_WORDS, k: int = 10,
+                    index: str | None = None) -> DataFrame:
+    """The projects that match search words best, from the word index saved in folder ``index``, or in one saved now."""
+    if index is None:
+        index = fresh_dir(spark, "word-index")
+        search.save_word_index(load_tables(spark, root), index)
+    return search.search_projects(spark, index, words, k)
+
+
 def recommend_projects(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     return recommendations.recommend_projects(load_tables(spark, root), k)
 
