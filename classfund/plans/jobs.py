@@ -20,7 +20,7 @@ from ..operators import (approximate, cleaning, clustering, features, funding, l
 from ..session import fresh_dir
 from ..sources import exports, files, merges, warehouse
 from ..sources.sinks import write_snapshot
-from ..streaming import funded
+from ..streaming import funded, repeats
 from ..streaming import requests as streams
 from ..tables import load_tables, read_table
 
@@ -467,6 +467,13 @@ def stream_funded_projects(spark: SparkSession, root: str, folder: str | None =
     return funded.stream_funded_projects(spark, source, t.projects, t.donations, folder or fresh_dir(spark, "funded"))
 
 
+def stream_repeated_donations(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Book first donation requests as they stream in, and return those that repeat an earlier one."""
+    folder = folder or fresh_dir(spark, "repeated-donations")
+    repeats.stream_repeated_donations(spark, streams.read_request_stream(spark, root, "donation_requests"), folder)
+    return repeats.repeated_donations(spark, folder)
+
+
 # Raw CSV exports -----------------------------------------------------------
 
 def _ingest(spark: SparkSession, root: str, parse, columns: list[str], name: str, out: str | None) -> DataFrame:
