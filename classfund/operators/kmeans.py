@@ -145,7 +145,12 @@ def fit(tuples: DataFrame, dims: list[str], ks: list[int], seed: int = 1, encode
     if not rows:
         return {k: Fit(np.zeros((0, 0)), np.zeros(0), np.zeros(0)) for k in ks}
     tuples = tuples.coalesce(rows // ROWS_PER_TASK + 1)
-    moving, done, seen = _first_centres(tuples, dims, encode, ks, seed), {}, set()
+    return refined(tuples, dims, _first_centres(tuples, dims, encode, ks, seed), encode)
+
+
+def refined(tuples: DataFrame, dims: list[str], first: dict[int, np.ndarray], encode: Encode = as_numbers) -> dict[int, Fit]:
+    """The stable clusterings that moving each centre to the mean of its points leads to, from the ``first`` centres of every k."""
+    moving, done, seen = dict(first), {}, set()
     while moving:
         for (k, centres), sums in zip(list(moving.items()), _sums(tuples, dims, encode, list(moving.values())), strict=True):
             weights, filled, means = sums[:, 0], sums[:, 0] > 0, _means(sums, centres)

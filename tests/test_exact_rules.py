@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from classfund.functions.columns import rounded_share
 from classfund.functions.validation import optional_date, parsed_count
 from classfund.operators.approximate import approx_distinct
-from classfund.operators.clustering import stable_centres
+from classfund.operators.kmeans import refined
 from classfund.operators.lookups import preview_projects
 from classfund.operators.profiling import ROW_AS_JSON
 from classfund.operators.writes import clean_donations
@@ -60,7 +61,7 @@ def test_clean_donations_may_be_none(spark, tmp_path):
 def test_refinement_goes_on_until_nothing_moves(spark):
     # Points with growing gaps make one tuple change sides in each of many steps.
     points = spark.createDataFrame([(float(1.02**i), 1.0) for i in range(400)], "x double, weight double").repartition(1).cache()
-    centres = stable_centres(points, ["x"], {0: [1.0], 1: [1.02]})
+    centres = refined(points, ["x"], {2: np.array([[1.0], [1.02]])})[2].centres
     middle = (centres[0][0] + centres[1][0]) / 2
     low, high = [p.x for p in points.collect() if p.x <= middle], [p.x for p in points.collect() if p.x > middle]
     assert centres[0][0] == pytest.approx(sum(low) / len(low)) and centres[1][0] == pytest.approx(sum(high) / len(high))
