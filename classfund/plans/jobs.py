@@ -460,6 +460,10 @@ def recommend_projects(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     return recommendations.recommend_projects(load_tables(spark, root), k)
 
 
+def evaluate_recommendations(spark: SparkSession, root: str, split: dt.date = dt.date(2018, 1, 1), k: int = 5) -> DataFrame:
+    return recommendations.evaluate_recommendations(load_tables(spark, root), split, k)
+
+
 def stream_funded_projects(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Report each Live project at the streamed donation request that completes its cost."""
     t = load_tables(spark, root)

@@ -21,12 +21,19 @@ from .conftest import assert_same_result, data_root
 @pytest.mark.parametrize(("job", "sql"), [
     (jobs.update_project_status, project_status.UPDATE_PROJECT_STATUS_SQL),
     (jobs.recommend_projects, recommendations.RECOMMEND_PROJECTS_SQL),
+    (jobs.evaluate_recommendations, recommendations.EVALUATE_RECOMMENDATIONS_SQL),
     (jobs.stream_funded_projects, funded.STREAM_FUNDED_PROJECTS_SQL),
 ], ids=lambda value: getattr(value, "__name__", ""))
 def test_result_equals_sql(spark, name, job, sql):
     assert_same_result(job(spark, data_root(name)), data_root(name), sql)
 
 
+def test_later_gifts_to_suggested_projects_are_counted(spark):
+    root = data_root("sf0.01")
+    assert_same_result(jobs.evaluate_recommendations(spark, root), root, recommendations.EVALUATE_RECOMMENDATIONS_SQL)
+    assert jobs.evaluate_recommendations(spark, root, dt.date(1900, 1, 1)).count() == 0
+
+
 def test_status_updates_in_steps_end_alike(spark):
     t = load_tables(spark, data_root("sf0.001"))
     first, second = fresh_dir(spark, "projects"), fresh_dir(spark, "projects")
