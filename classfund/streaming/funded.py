@@ -2,7 +2,8 @@
 
 Running totals lie in a log beside the stream's checkpoint, each row tagged with its micro-batch. A
 batch reads only the totals of earlier batches, so one that is run again after a failure
-writes the same rows again, and reading keeps one of them.
+writes the same rows again, and reading keeps one of them. The log is cut into epochs of some batches. The first
+batch of each copies the latest totals into it, so no batch reads more than one row per project and one epoch.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ from ..sources.sinks import folder_exists, write_snapshot
 from ..tables import one_per
 from .requests import BATCH, run_until_caught_up
 
-TOTALS = "project_id string, total_donated decimal(28,2), batch_id bigint"
+BATCHES_PER_EPOCH = 50
+TOTALS = "project_id string, total_donated decimal(28,2), batch_id bigint, epoch bigint"
 REPORTS = ("project_id string, request_id bigint, arrived_at timestamp_ntz, project_cost decimal(18,2), "
            "total_donated decimal(28,2)")
 
@@ -50,6 +52,17 @@ def completed(requests: DataFrame, standing: DataFrame) -> DataFrame:
             .select("project_id", "first.*"))
 
 
+def _totals_before(spark: SparkSession, folder: str, epoch: int, batch_id: int) -> DataFrame:
+    """(project_id, before): the latest totals in an epoch of the log from batches before ``batch_id``."""
+    return (spark.read.schema(TOTALS).parquet(f"{folder}/totals").where((F.col("epoch") == epoch) & (F.col(BATCH) < batch_id))
+            .groupBy("project_id").agg(F.max_by("total_donated", BATCH).alias("before")))
+
+
+def _log_totals(totals: DataFrame, folder: str, epoch: int, batch_id: int) -> None:
+    (totals.withColumns({BATCH: F.lit(batch_id).cast("bigint"), "epoch": F.lit(epoch).cast("bigint")})
+     .write.mode("append").partitionBy("epoch").parquet(f"{folder}/totals"))
+
+
 def stream_funded_projects(spark: SparkSession, source: DataFrame, projects: DataFrame, donations: DataFrame,
                            folder: str) -> DataFrame:
     """Follow streamed donation requests and report each project that they complete.
@@ -61,19 +74,21 @@ def stream_funded_projects(spark: SparkSession, source: DataFrame, projects: Dat
     if not folder_exists(spark, f"{folder}/watched"):
         write_snapshot(watched_projects(projects, donations), f"{folder}/watched")
     watched = spark.read.parquet(f"{folder}/watched")
-    for name, schema in (("totals", TOTALS), ("reports", REPORTS)):
-        spark.createDataFrame([], schema).write.mode("append").parquet(f"{folder}/{name}")
+    spark.createDataFrame([], TOTALS).write.mode("append").partitionBy("epoch").parquet(f"{folder}/totals")
+    spark.createDataFrame([], REPORTS).write.mode("append").parquet(f"{folder}/reports")
 
     def follow(batch: DataFrame, batch_id: int) -> None:
+        epoch = batch_id // BATCHES_PER_EPOCH
+        if epoch and batch_id % BATCHES_PER_EPOCH == 0:
+            latest = _totals_before(spark, folder, epoch - 1, batch_id).withColumnRenamed("before", "total_donated")
+            _log_totals(latest, folder, epoch, batch_id - 1)
         requests = batch.join(watched.select("project_id"), "project_id", "left_semi").persist()
         own = requests.groupBy("project_id").agg(F.sum("donation_amount").alias("amount"))
-        earlier = (spark.read.schema(TOTALS).parquet(f"{folder}/totals").where(F.col(BATCH) < batch_id)
-                   .groupBy("project_id").agg(F.max_by("total_donated", BATCH).alias("before")))
-        standing = (watched.join(own, "project_id").join(earlier, "project_id", "left")
+        standing = (watched.join(own, "project_id").join(_totals_before(spark, folder, epoch, batch_id), "project_id", "left")
                     .select("project_id", "project_cost", "amount", F.coalesce("before", "starting_total").alias("total")))
         completed(requests, standing.drop("amount")).write.mode("append").parquet(f"{folder}/reports")
-        standing.select("project_id", (F.col("total") + F.col("amount")).cast("decimal(28,2)").alias("total_donated"),
-                        F.lit(batch_id).cast("bigint").alias(BATCH)).write.mode("append").parquet(f"{folder}/totals")
+        after = (F.col("total") + F.col("amount")).cast("decimal(28,2)")
+        _log_totals(standing.select("project_id", after.alias("total_donated")), folder, epoch, batch_id)
         requests.unpersist()
 
     accepted = donation_rows(validate_donation_requests(source)).select(

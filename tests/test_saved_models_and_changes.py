@@ -88,11 +88,13 @@ def test_similar_projects_share_their_lookup(spark):
     assert found == sorted(map(tuple, jobs.find_similar_saved(spark, root, found[-1][0], clusters=folder).collect()))
 
 
-def test_stream_stopped_and_resumed_reports_once(spark):
+@pytest.mark.parametrize("batches_per_epoch", [1, 2, 50])
+def test_stream_stopped_and_resumed_reports_once(spark, monkeypatch, batches_per_epoch):
     """Requests and projects are made up for the test."""
+    monkeypatch.setattr(funded, "BATCHES_PER_EPOCH", batches_per_epoch)
     folder, source = fresh_dir(spark, "funded"), fresh_dir(spark, "requests")
     t = load_tables(spark, data_root("sf0.001"))
-    projects = t.projects.limit(1).withColumns({"project_id": F.lit("p"), "project_cost": F.lit(10).cast("decimal(18,2)"),
+    projects = t.projects.limit(1).withColumns({"project_id": F.lit("p"), "project_cost": F.lit(17).cast("decimal(18,2)"),
                                                 "project_current_status": F.lit("Live")})
     request = t.donation_requests.limit(1).withColumns({"project_id": F.lit("p"), "amount": F.lit("4"),
                                                         "donor_opt": F.lit("yes"), "cart_seq": F.lit("1")})
@@ -103,4 +105,4 @@ def test_stream_stopped_and_resumed_reports_once(spark):
         stream = spark.readStream.schema(t.donation_requests.schema).parquet(source)
         found = funded.stream_funded_projects(spark, stream, projects, t.donations.limit(0), folder)
         reports.append([(r["request_id"], int(r["total_donated"])) for r in found.collect()])
-    assert reports == [[], [(3, 12)], [(3, 12)]]
+    assert reports == [[], [], [(5, 20)]]
