@@ -13,6 +13,7 @@ import pyarrow as pa
 
 SHINGLE_WORDS = 5
 CHUNK_BYTES = 1 << 18
+WINDOW_BYTES = 1 << 22  # of a long text hashed at a time
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _powers = np.ones((2, 1), np.uint64)
 
@@ -48,12 +49,19 @@ def text_chunks(texts: pa.Array) -> Iterator[pa.Array]:
         yield texts.slice(start)
 
 
-def words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all words of a string array, their first and end byte within their text, and at which word
-    each text begins (one entry more than texts). A null text has no words."""
-    bounds = np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1, texts.offset * 4).astype(np.int64)
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[bounds[0]:bounds[-1]]
-    bounds = bounds - bounds[0]
+def _window_end(data: np.ndarray, start: int) -> int:
+    """Where a window from ``start`` can end without cutting a word."""
+    end = start + WINDOW_BYTES
+    while end < len(data):
+        space = np.flatnonzero(data[end:end + CHUNK_BYTES] <= 32)
+        if len(space):
+            return end + int(space[0])
+        end += CHUNK_BYTES
+    return len(data)
+
+
+def _words_of(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, first and end byte of every word; words also end at ``bounds``."""
     solid = np.zeros(len(data) + 2, bool)
     solid[1:-1] = data > 32
     cut = np.zeros(len(data) + 1, bool)
@@ -63,7 +71,23 @@ def words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     powers = _powers_to(len(data) + 1)
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[0, :len(data)], out=total[1:])
-    hashes = mixed((total[end] - total[first]) * powers[1, first])
+    return mixed((total[end] - total[first]) * powers[1, first]), first, end
+
+
+def words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words of a string array, their first and end byte within their text, and at which word
+    each text begins (one entry more than texts). A null text has no words."""
+    bounds = np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1, texts.offset * 4).astype(np.int64)
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[bounds[0]:bounds[-1]]
+    bounds = bounds - bounds[0]
+    found, start = [], 0
+    while start < len(data) or not found:
+        stop = _window_end(data, start)
+        inside = bounds[slice(*np.searchsorted(bounds, [start, stop + 1]))] - start
+        hashes, first, end = _words_of(data[start:stop], inside)
+        found.append((hashes, first + start, end + start))
+        start = stop
+    hashes, first, end = found[0] if len(found) == 1 else map(np.concatenate, zip(*found, strict=True))
     begins = np.searchsorted(first, bounds)
     shift = np.repeat(bounds[:-1], np.diff(begins))
     return hashes, first - shift, end - shift, begins

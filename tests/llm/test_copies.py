@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 from itertools import count, groupby
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from classfund.llm.fingerprints import likeness, with_fingerprint
 from classfund.llm.jaccard_join import least_matches, near_duplicates, pairs_in_cells, without_near_duplicates
 from classfund.llm.line_templates import without_recurring_lines
 from classfund.llm.repeated_passages import document_passages, repeated_passages
-from classfund.llm.shingles import shingles
+from classfund.llm.shingles import shingles, words
 
 from ..conftest import data_root
 from .texts import ODD_TEXTS, documents, prose
@@ -81,7 +82,6 @@ def test_pruning_keeps_what_could_still_be_similar():
 
 
 def test_pairs_of_cells():
-    import numpy as np
     found = {(int(a), int(b)) for left, right in pairs_in_cells(np.array([1, 1, 1, 2, 3, 3, 3]), np.array([0, 0, 0, 0, 0, 1, 1]),
                                                                 np.array([True] * 4 + [False] * 3)) for a, b in zip(left, right)}
     assert found == {(0, 1), (0, 2), (1, 2), (4, 5), (4, 6)}
@@ -92,6 +92,15 @@ def test_shingles_ignore_kind_of_white_space():
     assert starts.tolist() == [0, 2, 4, 4, 4, 5, 6] and hashes[:2].tolist() == hashes[2:4].tolist() and hashes[4] != hashes[5]
 
 
+def test_long_texts_are_hashed_in_windows_alike(monkeypatch):
+    texts = pa.array([*ODD_TEXTS, prose(70, 900), "x" * 700, f"{'y' * 500} {prose(71, 300)}\n", "", None, prose(72, 2)])
+    whole = words(texts)
+    for size in (1, 7, 64, 1000):
+        monkeypatch.setattr("classfund.llm.shingles.WINDOW_BYTES", size)
+        monkeypatch.setattr("classfund.llm.shingles.CHUNK_BYTES", 16)
+        assert all(np.array_equal(a, b) for a, b in zip(whole, words(texts), strict=True))
+
+
 def test_components_of_a_long_chain(spark):
     chain = [(i, i + 1) for i in range(60)] + [(100, 101), (5, 5), (200, 200)]
     assert sorted(components(spark.createDataFrame(chain, "a long, b long")).collect()) == [
