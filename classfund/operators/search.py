@@ -30,16 +30,27 @@ def part_of(word: Column) -> Column:
     return F.pmod(F.xxhash64(word), F.lit(PARTS)).cast("int")
 
 
+def word_counts(projects: DataFrame) -> DataFrame:
+    """A row for each project and each different word of its array ``words``: the array's ``length`` and the word's ``times``.
+
+    The words of a row are sorted and counted within it. Grouping them instead would hold all words of a task in memory.
+    """
+    words = projects.select("project_id", F.size("words").alias("length"), F.array_sort("words").alias("words"))
+    placed = F.transform("words", lambda word, at: F.struct(word.alias("word"), at.alias("at")))
+    first = F.filter(placed, lambda one: (one["at"] == 0) | (one["word"] != F.get("words", one["at"] - 1)))
+    counted = F.transform("first", lambda one, i: F.struct(
+        one["word"].alias("word"), (F.coalesce(F.get("first", i + 1)["at"], "length") - one["at"]).cast("long").alias("times")))
+    return words.select("project_id", "length", first.alias("first")).select("project_id", "length", F.inline(counted))
+
+
 def save_word_index(t: Tables, folder: str) -> None:
     """Write the index of all distinct projects to the new folder ``folder``."""
     text = F.concat_ws(" ", "project_title", "project_need_statement", "project_essay")
     projects = one_per(t.projects, "project_id").select("project_id", "project_title", "project_current_status", words_of(text).alias("words"))
     write_snapshot(projects.select("project_id", "project_title", "project_current_status", F.size("words").alias("length")), f"{folder}/projects")
-    found = (projects.select("project_id", F.size("words").alias("length"), F.explode("words").alias("word"))
-             .groupBy("project_id", "length", "word").agg(F.count(F.lit(1)).alias("times")))
-    # Frequent words have a row for nearly every project, so each part is spread over several files.
-    (found.withColumn("part", part_of(F.col("word"))).repartition("part", F.pmod(F.xxhash64("project_id"), F.lit(4)))
-     .sortWithinPartitions("part", "word").write.mode("errorifexists").partitionBy("part").parquet(f"{folder}/words"))
+    # Frequent words have a row for nearly every project; rebalancing spreads a large part over several tasks and files.
+    (word_counts(projects).withColumn("part", part_of(F.col("word"))).hint("rebalance", "part").sortWithinPartitions("part", "word")
+     .write.mode("errorifexists").partitionBy("part").parquet(f"{folder}/words"))
 
 
 def search_projects(spark: SparkSession, folder: str, words: str = DEFAULT_WORDS, k: int = 10) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
 from classfund.operators import search
@@ -28,3 +30,13 @@ def test_saved_index_answers_alone(spark, tmp_path, capsys):
     assert "PartitionFilters: [part" in plan and "project_essay" not in plan
     for words in ("", "?!", "nosuchword"):
         assert jobs.search_projects(spark, "no-such-folder", words, 5, index).count() == 0
+
+
+def test_words_are_counted_without_grouping(spark, capsys):
+    texts = {"a": ["to", "be", "or", "not", "to", "be", "to"], "b": ["be"], "c": [], "d": ["é", "e", "é"]}
+    counts = search.word_counts(spark.createDataFrame(list(texts.items()), "project_id string, words array<string>"))
+    assert sorted(map(tuple, counts.collect())) == sorted(
+        (name, len(words), word, times) for name, words in texts.items() for word, times in Counter(words).items())
+    counts.explain()
+    plan = capsys.readouterr().out
+    assert "Aggregate" not in plan and "Exchange" not in plan
