@@ -37,21 +37,34 @@ class WordEncoder(dict):
         self.special = tuple(t["content"] for t in json.loads(vocabulary)["added_tokens"])
         split = json.loads(vocabulary)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.parts = regex.compile(split)
-        self.to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        # The characters that stand for each Latin-1 character's UTF-8 bytes in the vocabulary.
+        self.to_bytes = {c: to_bytes.pre_tokenize_str(chr(c))[0][0] for c in range(256)}
+        self.known_parts: dict[str, bytes] = {}
 
     def part(self, part: str) -> bytes:
-        """Ids of one run of letters, digit or run of signs, in lower case."""
-        mapped = part if part.isascii() else self.to_bytes.pre_tokenize_str(part)[0][0]
-        return array("I", [t.id for t in self.model.tokenize(mapped)]).tobytes()
+        """Ids of one run of letters, digit or run of signs, in lower case.
+
+        Words that differ in case or in the signs around them share their parts.
+        """
+        encoded = self.known_parts.get(part)
+        if encoded is None:
+            mapped = part if part.isascii() and part.isprintable() else part.translate(self.to_bytes)
+            encoded = array("I", [t.id for t in self.model.tokenize(mapped)]).tobytes()
+            if len(self.known_parts) < MAX_KNOWN_WORDS:
+                self.known_parts[part] = encoded
+        return encoded
 
     def __missing__(self, word: str) -> bytes:
         # Latin-1 letters have one lower-case form each and are composed already; other words
         # and those with a special token go through the library's own normaliser.
         if word.isascii() and word.isalpha():
             encoded = self.part(word.lower())
+        elif word.isascii() and word[:-1].isalpha():  # a word before a comma or full stop
+            encoded = self.part(word[:-1].lower()) + self.part(word[-1])
         elif max(word) < "Ā" and not any(s in word for s in self.special):
             parts = self.parts.findall(word.lower())
-            encoded = b"".join([self.get(p) or self.part(p) for p in parts])
+            encoded = b"".join(map(self.part, parts))
         else:
             encoded = self.encode_whole(word)
         if len(self) < MAX_KNOWN_WORDS:  # frequent words come early; later rare ones aren't kept

@@ -27,6 +27,20 @@ def test_word_by_word_ids_are_those_of_the_whole_text(encoder):
         assert encoder.encode(text) == (encoder.encode_whole(text) if text else b"")
 
 
+def test_words_share_the_ids_of_their_parts(monkeypatch):
+    encoder, asked = WordEncoder(read_vocabulary()), []
+
+    class Model:
+        def tokenize(self, part, model=encoder.model):
+            asked.append(part)
+            return model.tokenize(part)
+
+    monkeypatch.setattr(encoder, "model", Model())
+    text = "Class class, CLASS. class! (class) Class, été Été, ÉTÉ."
+    assert encoder.encode(text) == encoder.encode_whole(text)
+    assert len(asked) == len(set(asked)) == 7
+
+
 @given(st.lists(st.one_of(st.integers(0, 50), st.integers(0, 2**32 - 1)), max_size=400))
 def test_blocks_come_back_unchanged(ids):
     assert decode_ids(encode_ids(np.array(ids, np.uint32))).tolist() == ids
