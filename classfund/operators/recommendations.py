recommend_projects: rank one list for each category and state, and leave out gifts to closed projects once

Symptom: Suggesting projects moved many times more data between tasks than the result needs, most of it for donors who are offered the same projects.
Evidence: On 0.08 GB it shuffled 486 MB (535 MB read). Every donor was paired with up to fifteen places of two rankings, and all donations were made distinct and joined with the few open projects twice.
Fix: Donors of one category and state share one ranked list, and each is paired only with as many of its places as they need. Donations are cut down to open projects first, and that small part serves the totals, the known projects and the exclusions.
Effect: at 1 GB of input CPU 719 -> 483 s, shuffle 4.55 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 0.91 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 405 -> 255 MB; at 6 GB of input CPU 2438 -> 1380 s, shuffle 32.79 -> 19.00 GB, spill 0.00 -> 0.00 GB, read 7.49 -> 5.47 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 673 -> 575 MB; with hot keys, at 1 GB of input CPU 643 -> 591 s, shuffle 4.36 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 0.87 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 405 -> 255 MB.

@@ -39,8 +39,11 @@ def open_projects(t: Tables, donations: DataFrame, is_open: Column) -> DataFrame
 def _donors_and_projects(t: Tables, donations: DataFrame, is_open: Column) -> tuple[DataFrame, DataFrame, DataFrame]:
     """What suggestions are made from: donors with their category and the number of its open projects that they gave to
     (``known``), open projects, and the pairs (donor_id, project_id, category) of gifts to open projects."""
-    projects = materialize(open_projects(t, donations, is_open))
-    given = donations.select("donor_id", "project_id").distinct().join(projects.select("project_id", "category"), "project_id")
+    # Few gifts went to projects that are open, so the rest is left out once, before anything is joined or counted.
+    gifts = materialize(donations.select("donation_id", "donor_id", "project_id", "donation_amount")
+                        .join(t.projects.where(is_open).select("project_id"), "project_id", "left_semi"))
+    projects = materialize(open_projects(t, gifts, is_open))
+    given = gifts.select("donor_id", "project_id").distinct().join(projects.select("project_id", "category"), "project_id")
     known = given.groupBy("donor_id", "category").agg(F.count(F.lit(1)).alias("known"))
     donors = (favourite_categories(t, donations).join(known, ["donor_id", "category"], "left")
               .withColumn("known", F.coalesce("known", F.lit(0))))
@@ -50,11 +53,10 @@ def _donors_and_projects(t: Tables, donations: DataFrame, is_open: Column) -> tu
 def _suggested(donors: DataFrame, projects: DataFrame, given: DataFrame, k: int) -> DataFrame:
     """Up to ``k`` open projects of each donor's favourite category, those of the donor's own state first.
 
-    Projects are ranked once for each category, and for each category and state. A donor who already gave to
-    g of a category's open projects needs no more than the first k + g of their state. If those don't fill
-    the list, the state has fewer than k + g, so the others are among the first 2 (k + g) of the
-    category. Donors are therefore never paired with all projects of a category, and places that no donor
-    needs are left out before the join.
+    Donors of one category and state are offered the same projects in the same order, so there is one list for all of them. A donor
+    who already gave to g of the category's open projects needs no more than the first k + g of it. Projects are
+    ranked once for each category, and for each category and state. If the first n of a state don't fill a
+    list of n, the state has fewer, so the others are among the first 2 n of the category.
     """
     order = [F.col("missing").desc(), F.col("project_id")]
     donors = donors.withColumn("enough", (F.col("known") + k).cast("int"))
@@ -62,17 +64,24 @@ def _suggested(donors: DataFrame, projects: DataFrame, given: DataFrame, k: int)
     in_state = rank_within(projects.where(F.col("school_state").isNotNull()), ["category", "school_state"], order, "place")
     in_category = rank_within(projects, ["category"], order, "place")
 
-    near = (donors.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("enough"))))
+    groups = donors.groupBy("category", "donor_state").agg(F.max("enough").alias("longest"))
+    near = (groups.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("longest"))))
             .join(in_state.where(F.col("place") <= most).withColumnRenamed("school_state", "donor_state"),
                   ["category", "donor_state", "place"])
-            .select("donor_id", "category", "project_id", "missing", F.lit(True).alias("same_state")))
-    far = (donors.withColumn("place", F.explode(F.sequence(F.lit(1), 2 * F.col("enough"))))
+            .select("category", "donor_state", "project_id", "missing", F.lit(True).alias("same_state")))
+    far = (groups.withColumn("place", F.explode(F.sequence(F.lit(1), 2 * F.col("longest"))))
            .join(in_category.where(F.col("place") <= 2 * most), ["category", "place"])
            .where(~F.coalesce(F.col("school_state") == F.col("donor_state"), F.lit(False)))
-           .select("donor_id", "category", "project_id", "missing", F.lit(False).alias("same_state")))
-    ranked = Window.partitionBy("donor_id").orderBy(F.col("same_state").desc(), *order)
-    return (near.unionByName(far).join(given.select("donor_id", "project_id"), ["donor_id", "project_id"], "left_anti")
-            .withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)
+           .select("category", "donor_state", "project_id", "missing", F.lit(False).alias("same_state")))
+    listed = Window.partitionBy("category", "donor_state").orderBy(F.col("same_state").desc(), *order)
+    lists = (near.unionByName(far).withColumn("place", F.row_number().over(listed))
+             .withColumnRenamed("donor_state", "listed_state"))
+
+    offered = (donors.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("enough"))))
+               .join(lists, ["category", "place"]).where(F.col("donor_state").eqNullSafe(F.col("listed_state")))
+               .select("donor_id", "place", "project_id", "category", "same_state", "missing"))
+    return (offered.join(given.select("donor_id", "project_id"), ["donor_id", "project_id"], "left_anti")
+            .withColumn("rank", F.row_number().over(Window.partitionBy("donor_id").orderBy("place"))).where(F.col("rank") <= k)
             .select("donor_id", "rank", "project_id", "category", "same_state", "missing"))
 
 
