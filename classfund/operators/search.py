search_projects: name projects by numbers in the word index, and measure texts before moving rows

Symptom: Saving the word index moved many times more data between tasks than it read from the projects table.
Evidence: On 0.03 GB it shuffled 245 MB. 162 MB were index rows, each with a long project id, and the whole texts were shuffled twice, once only to learn their lengths.
Fix: Index rows hold a project's number, in the order of the ids, and the list of projects has both. Text lengths are taken while reading, so that only titles and lengths are moved for that list.
Effect: at 1 GB of input CPU 753 -> 660 s, shuffle 2.99 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.57 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 403 -> 470 MB; at 6 GB of input CPU 2776 -> 2570 s, shuffle 17.90 -> 9.22 GB, spill 0.00 -> 0.00 GB, read 3.54 -> 3.39 GB, longest task 37 -> 38 s, peak JVM execution memory of a task 470 -> 671 MB; with hot keys, at 1 GB of input CPU 767 -> 620 s, shuffle 2.99 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.57 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 403 -> 470 MB.

@@ -2,7 +2,8 @@
 
 The index holds a row for each project and each different word of its title, need statement and essay, with what scoring
 needs. Its files are laid out by word, so a search reads those of its own words and never an essay. Scores are BM25: rare
-words count most, repeats count less and less, and long texts have no advantage.
+words count most, repeats count less and less, and long texts have no advantage. The many rows of words name a project by a
+short number instead of its id. Numbers are in the order of the ids, and the index's list of projects has both.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from ..sources.sinks import write_snapshot
 from ..tables import Tables, one_per
 from .common import ranked_top
@@ -32,22 +34,29 @@ def part_of(word: Column) -> Column:
 
 def word_counts(projects: DataFrame) -> DataFrame:
     """A row for each project and each different word of its array ``words``: the array's ``length`` and the word's ``times``.
+    Other columns are kept.
 
     The words of a row are sorted and counted within it. Grouping them instead would hold all words of a task in memory.
     """
-    words = projects.select("project_id", F.size("words").alias("length"), F.array_sort("words").alias("words"))
+    named = [c for c in projects.columns if c != "words"]
+    words = projects.select(*named, F.size("words").alias("length"), F.array_sort("words").alias("words"))
     placed = F.transform("words", lambda word, at: F.struct(word.alias("word"), at.alias("at")))
     first = F.filter(placed, lambda one: (one["at"] == 0) | (one["word"] != F.get("words", one["at"] - 1)))
     counted = F.transform("first", lambda one, i: F.struct(
         one["word"].alias("word"), (F.coalesce(F.get("first", i + 1)["at"], "length") - one["at"]).cast("long").alias("times")))
-    return words.select("project_id", "length", first.alias("first")).select("project_id", "length", F.inline(counted))
+    return words.select(*named, "length", first.alias("first")).select(*named, "length", F.inline(counted))
 
 
 def save_word_index(t: Tables, folder: str) -> None:
     """Write the index of all distinct projects to the new folder ``folder``."""
-    text = F.concat_ws(" ", "project_title", "project_need_statement", "project_essay")
-    projects = one_per(t.projects, "project_id").select("project_id", "project_title", "project_current_status", words_of(text).alias("words"))
-    write_snapshot(projects.select("project_id", "project_title", "project_current_status", F.size("words").alias("length")), f"{folder}/projects")
+    words = words_of(F.concat_ws(" ", "project_title", "project_need_statement", "project_essay"))
+    # Texts are long, so they are measured before the repeated rows are brought together.
+    titles = materialize(one_per(t.projects.select("project_id", "project_title", "project_current_status", F.size(words).alias("length")), "project_id"))
+    write_snapshot(titles.repartitionByRange("project_id").sortWithinPartitions("project_id")
+                   .withColumn("number", F.monotonically_increasing_id()), f"{folder}/projects")
+    numbers = t.spark.read.parquet(f"{folder}/projects").select("project_id", "number")
+    projects = (one_per(t.projects, "project_id").select("project_id", words.alias("words"))
+                .join(numbers, "project_id", "left").select("number", "words"))
     # Frequent words have a row for nearly every project; rebalancing spreads a large part over several tasks and files.
     (word_counts(projects).withColumn("part", part_of(F.col("word"))).hint("rebalance", "part").sortWithinPartitions("part", "word")
      .write.mode("errorifexists").partitionBy("part").parquet(f"{folder}/words"))
@@ -60,7 +69,7 @@ def search_projects(spark: SparkSession, folder: str, words: str = DEFAULT_WORDS
     """
     asked = spark.range(1).select(F.explode(F.array_distinct(words_of(F.lit(words)))).alias("word")).select("word", part_of(F.col("word")).alias("part")).collect()
     projects = spark.read.parquet(f"{folder}/projects")
-    index = spark.read.schema("project_id string, length int, word string, times long, part int").parquet(f"{folder}/words")
+    index = spark.read.schema("number long, length int, word string, times long, part int").parquet(f"{folder}/words")
     hits = index.where(F.col("part").isin([r.part for r in asked]) & F.col("word").isin([r.word for r in asked]))
     # One row for all projects, and one for each search word.
     total = projects.agg(F.count(F.lit(1)).alias("projects"), F.avg("length").alias("mean_length"))
@@ -68,10 +77,10 @@ def search_projects(spark: SparkSession, folder: str, words: str = DEFAULT_WORDS
     rarity = F.log(1 + (F.col("projects") - F.col("having") + 0.5) / (F.col("having") + 0.5))
     length = 1 - LENGTH_SHARE + LENGTH_SHARE * F.col("length") / F.col("mean_length")
     weight = rarity * (SATURATION + 1) * F.col("times") / (F.col("times") + SATURATION * length)
-    scored = (hits.join(F.broadcast(having), "word").crossJoin(F.broadcast(total)).groupBy("project_id")
+    scored = (hits.join(F.broadcast(having), "word").crossJoin(F.broadcast(total)).groupBy("number")
               .agg(F.round(F.sum(weight), 6).alias("score"), F.array_sort(F.collect_list("word")).alias("matched_words")))
-    best = ranked_top(scored, [F.desc("score"), F.col("project_id")], k)
-    return projects.join(F.broadcast(best), "project_id").select(
+    best = ranked_top(scored, [F.desc("score"), F.col("number")], k)
+    return projects.join(F.broadcast(best), "number").select(
         "rank", "project_id", "project_title", "project_current_status", "score", "matched_words")
 
 

@@ -32,6 +32,21 @@ def test_saved_index_answers_alone(spark, tmp_path, capsys):
         assert jobs.search_projects(spark, "no-such-folder", words, 5, index).count() == 0
 
 
+def test_index_names_projects_by_numbers(spark, tmp_path):
+    # Made-up projects: most with the same text, in no order and twice, and some with missing or empty texts.
+    rows = [(f"p{i * 7 % 20:02}", "Robots", None if i % 2 else "", "for a class", "Live") for i in range(20)]
+    rows += [("q1", None, None, None, "Live"), ("q2", "", "", "", None), ("q3", None, "robots, ROBOTS", None, None)]
+    columns = ["project_id", "project_title", "project_need_statement", "project_essay", "project_current_status"]
+    spark.createDataFrame(rows * 2, columns).write.parquet(str(tmp_path / "projects.parquet"))
+    index = str(tmp_path / "index")
+    found = jobs.search_projects(spark, str(tmp_path))
+    assert_same_result(found, str(tmp_path), search.SEARCH_PROJECTS_SQL)
+    search.save_word_index(load_tables(spark, str(tmp_path)), index)
+    assert "project_id" not in spark.read.parquet(f"{index}/words").columns
+    listed = spark.read.parquet(f"{index}/projects").orderBy("number").collect()
+    assert [r.project_id for r in listed] == sorted({r[0] for r in rows})
+
+
 def test_words_are_counted_without_grouping(spark, capsys):
     texts = {"a": ["to", "be", "or", "not", "to", "be", "to"], "b": ["be"], "c": [], "d": ["é", "e", "é"]}
     counts = search.word_counts(spark.createDataFrame(list(texts.items()), "project_id string, words array<string>"))
